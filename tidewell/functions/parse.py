@@ -29,7 +29,7 @@ def parse_date(c: ColumnOrName, formats: tuple[str, ...] = CATALOGUE_DATE_FORMAT
     2/30/2023) gives NULL in lenient mode and raises in strict mode.
     """
     text = F.trim(_col(c))
-    parsed = F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    parsed = F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
     if not strict:
         return parsed
     bad = text.isNotNull() & (text != "") & parsed.isNull()
