@@ -19,11 +19,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tidewell-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    yield session
+    yield build_session("local[8]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")

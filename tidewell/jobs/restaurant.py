@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.plans import restaurant as plan
 from tidewell.session import table_dir
 from tidewell.sources.sinks import write_replace
-from tidewell.sources.tables import read_table
+from tidewell.sources.tables import read_table, table_path
+from tidewell.streaming.order_stream import read_lines, read_summary, run_order_stream, stream_dir
 
 
 def _menu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +140,24 @@ def restaurant_top_orders_drilldown(spark: SparkSession, data_dir: str, k: int =
     mix = plan.orders_category_mix(lines, top)
     stored = write_replace(mix, where("top_orders_category_mix"))
     return stored.orderBy("order_id", "category")
+
+
+def _run_stream(spark: SparkSession, data_dir: str) -> str:
+    source = table_path(data_dir, "order_details")
+    out = stream_dir(spark, source)
+    run_order_stream(spark, source, out, menu_path=table_path(data_dir, "menu_items"))
+    return out
+
+
+def order_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest ``order_details`` as a stream into the clean lines table and return that table.
+
+    The stream resumes from its checkpoint, so running the job again only processes files that
+    arrived since, and the table never holds a line twice.
+    """
+    return read_lines(spark, _run_stream(spark, data_dir))
+
+
+def daily_order_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order stream and return its running daily summary."""
+    return read_summary(spark, _run_stream(spark, data_dir))

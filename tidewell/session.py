@@ -38,25 +38,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for written tables and checkpoints.
 
     The folder comes from ``spark.checkpoint.dir``, which a cluster sets to shared storage that
     survives the loss of any executor. Only a local session without that setting gets a fresh
-    private folder of its own; a cluster session without it is an error, because a
-    machine-local folder would lose data when an executor goes away.
+    private folder of its own (one per application); a cluster session without it is an error,
+    because a machine-local folder would lose data when an executor goes away.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tidewell jobs")
-    folder = tempfile.mkdtemp(prefix="tidewell-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = _LOCAL_FOLDERS.get(sc.applicationId)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="tidewell-")
+        _LOCAL_FOLDERS[sc.applicationId] = folder
+        sc.setCheckpointDir(folder)
     return folder
 
 
