@@ -120,3 +120,7 @@ def layoffs_top_companies_per_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def layoffs_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.layoffs_monthly_running_total(_intended(spark, data_dir))
+
+
+def layoffs_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.layoffs_company_name_clusters(_trimmed(spark, data_dir))

@@ -203,3 +203,11 @@ def titles_catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | No
     write_replace(plan.title_cast(raw), where("title_cast"))
     write_replace(plan.title_countries_imputed(raw), where("title_countries"))
     return write_replace(plan.titles_stage(raw), where("titles_stage"))
+
+
+def director_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.director_collaboration_components(plan.title_directors(_raw(spark, data_dir)))
+
+
+def title_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.title_fuzzy_duplicates(_raw(spark, data_dir))

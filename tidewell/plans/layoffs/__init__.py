@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.parse import LAYOFF_DATE_FORMATS, parse_date
 from tidewell.functions.text import fold, is_blank, starts_with_folded, trim_spaces, trim_trailing
 from tidewell.operators.dedup import keep_first, surplus_rows
+from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names
 from tidewell.operators.reports import folded_group, running_total, top_per_group
 from tidewell.operators.rows import (
     canonicalize_prefix,
@@ -206,3 +207,25 @@ def _missing(c: str) -> Column:
 def _check_mode(mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+
+
+def layoffs_company_name_clusters(df: DataFrame, min_typo_length: int = 6) -> DataFrame:
+    """Company spellings grouped with the spellings they probably mean, and a canonical name.
+
+    Input: rows with trimmed company names. Names cluster when they share a normal form (case,
+    punctuation, accents, spacing and legal suffixes such as Inc or Ltd ignored), or when a rare
+    spelling is one typo away from a much more common one (see ``operators.fuzzy``). The canonical name of a cluster is its most frequent
+    spelling, ties to the smallest. One row per distinct spelling; ``changed`` marks spellings
+    that canonicalisation would rewrite.
+    """
+    spellings = (df.where(F.col("company").isNotNull()).groupBy("company")
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    clusters = cluster_names(spellings, [], "company", "rows", COMPANY_SUFFIXES, min_typo_length)
+    with_rows = clusters.join(spellings, "company")
+    best = with_rows.groupBy("cluster").agg(
+        F.min(F.struct((-F.col("rows")).alias("r"), F.col("company").alias("c")))["c"].alias("canonical_company"),
+        F.count(F.lit(1)).alias("cluster_spellings"),
+        F.sum("rows").alias("cluster_rows"))
+    out = with_rows.join(best, "cluster")
+    return out.select("company", "canonical_company", "rows", "cluster_rows", "cluster_spellings",
+                      (F.col("company") != F.col("canonical_company")).alias("changed"))

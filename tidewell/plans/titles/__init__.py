@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tidewell.functions.parse import CATALOGUE_DATE_FORMATS, parse_date
 from tidewell.functions.text import fold, folded_equals, folded_isin, replace_text
 from tidewell.operators.dedup import duplicate_keys, keep_first
+from tidewell.operators.fuzzy import cluster_names
+from tidewell.operators.graph import connected_components
 from tidewell.operators.lists import split_to_bridge
 from tidewell.operators.reports import folded_group, int_mean, top_per_group
 
@@ -261,3 +263,37 @@ def approx_distinct_directors_per_country(countries: DataFrame, directors: DataF
     named = directors.where(fold("director") != "")
     joined = countries.join(named, "show_id")
     return folded_group(joined, ["country"], [F.approx_count_distinct(fold("director"), rsd).alias("approx_directors")])
+
+
+def director_collaboration_components(directors: DataFrame) -> DataFrame:
+    """Connected components of co-direction: directors are linked when listed on the same title.
+
+    Built on the director-title incidence (see ``operators.graph``), never on director pairs.
+    """
+    named = directors.where(fold("director") != "").select(
+        fold("director").alias("director_key"), "show_id", "director")
+    out = connected_components(named, "director_key", "show_id", "director")
+    return out.select("director", "component", "component_size")
+
+
+def title_fuzzy_duplicates(titles: DataFrame, min_typo_length: int = 6) -> DataFrame:
+    """Titles of the same type that probably name the same work under different spellings.
+
+    Titles cluster when their normal forms match (case, punctuation, accents, spacing), or when a
+    rare spelling is one typo away from a much more common one (see ``operators.fuzzy``). Listed: every title of a cluster that holds at
+    least two spellings that the exact deduplication (case and trailing spaces) keeps apart, with
+    the cluster's most common spelling and its size in titles.
+    """
+    rows = unique_titles(titles.select("show_id", "type", "title")).withColumn("type_key", fold("type"))
+    counts = rows.groupBy("type_key", "title").agg(F.count(F.lit(1)).alias("__ids"))
+    clusters = cluster_names(counts, ["type_key"], "title", "__ids", (), min_typo_length)
+    members = rows.join(clusters.select("type_key", "title", "cluster"), ["type_key", "title"])
+    spellings = members.groupBy("type_key", "cluster", fold("title").alias("__t")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("title").alias("__spelling"))
+    summary = spellings.groupBy("type_key", "cluster").agg(
+        F.count(F.lit(1)).alias("__variants"),
+        F.sum("__n").alias("cluster_size"),
+        F.min(F.struct((-F.col("__n")).alias("n"), F.col("__spelling").alias("s")))["s"].alias("cluster_title"))
+    chosen = summary.where(F.col("__variants") >= 2)
+    out = members.join(chosen, ["type_key", "cluster"])
+    return out.select("show_id", "type", "title", "cluster_title", "cluster_size").orderBy("cluster_title", "show_id")
