@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans import restaurant as plan
+from tidewell.plans.restaurant import forecast
 from tidewell.session import table_dir
 from tidewell.sources.sinks import write_replace
 from tidewell.sources.tables import read_table, table_path
@@ -161,3 +162,9 @@ def order_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order stream and return its running daily summary."""
     return read_summary(spark, _run_stream(spark, data_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
+    lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
+                             line_columns=["order_date", "item_id"], menu_columns=["category"])
+    return forecast.daily_demand_forecast(lines, horizon)

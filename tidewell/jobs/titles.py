@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import profile
 from tidewell.plans import titles as plan
+from tidewell.plans.titles import predict
 from tidewell.session import table_dir
 from tidewell.sources.constraints import constraint_violations
 from tidewell.sources.sinks import write_replace
@@ -211,3 +212,7 @@ def director_collaboration_components(spark: SparkSession, data_dir: str) -> Dat
 
 def title_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.title_fuzzy_duplicates(_raw(spark, data_dir))
+
+
+def title_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict.title_country_predictor(plan.unique_titles(_raw(spark, data_dir)))

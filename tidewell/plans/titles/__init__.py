@@ -284,7 +284,9 @@ def title_fuzzy_duplicates(titles: DataFrame, min_typo_length: int = 6) -> DataF
     least two spellings that the exact deduplication (case and trailing spaces) keeps apart, with
     the cluster's most common spelling and its size in titles.
     """
-    rows = unique_titles(titles.select("show_id", "type", "title")).withColumn("type_key", fold("type"))
+    # A NULL type is its own group; the sentinel keeps it joinable.
+    rows = (unique_titles(titles.select("show_id", "type", "title"))
+            .withColumn("type_key", F.coalesce(fold("type"), F.lit("\u0000"))))
     counts = rows.groupBy("type_key", "title").agg(F.count(F.lit(1)).alias("__ids"))
     clusters = cluster_names(counts, ["type_key"], "title", "__ids", (), min_typo_length)
     members = rows.join(clusters.select("type_key", "title", "cluster"), ["type_key", "title"])
