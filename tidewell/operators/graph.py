@@ -27,26 +27,39 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
     the number of members in it.
     """
     shared_dir(incidence.sparkSession)
-    members = (incidence.groupBy(member).agg(F.min(label).alias(label))
-               .withColumn("__id", F.monotonically_increasing_id()).checkpoint())
-    links = (incidence.select(member, group).distinct()
-             .join(members.select(member, "__id"), member).select("__id", group).checkpoint())
+    incidence = incidence.persist()
+    members = _materialise(incidence.groupBy(member).agg(F.min(label).alias(label))
+                           .withColumn("__id", F.monotonically_increasing_id()))
+    links = _materialise(incidence.select(member, group).distinct()
+                         .join(members.select(member, "__id"), member).select("__id", group))
+    incidence.unpersist()
     labels = members.select("__id", F.col("__id").alias("__root"))
     while True:
         per_group = links.join(labels, "__id").groupBy(group).agg(F.min("__root").alias("__g"))
         offered = links.join(per_group, group).groupBy("__id").agg(F.min("__g").alias("__offer"))
         stepped = (labels.join(offered, "__id", "left")
-                   .select("__id", F.least("__root", F.coalesce("__offer", "__root")).alias("__root")))
+                   .select("__id", F.col("__root").alias("__old"),
+                           F.least("__root", F.coalesce("__offer", "__root")).alias("__root")))
         parent = stepped.select(F.col("__id").alias("__pid"), F.col("__root").alias("__plabel"))
-        jumped = (stepped.join(parent, stepped["__root"] == parent["__pid"], "left")
-                  .select("__id", F.least("__root", F.coalesce("__plabel", "__root")).alias("__root"))
-                  .checkpoint())
-        changed = (jumped.withColumnRenamed("__root", "__new").join(labels, "__id")
-                   .where(F.col("__new") != F.col("__root")).limit(1).count())
-        labels = jumped
+        jumped = _materialise(stepped.join(parent, stepped["__root"] == parent["__pid"], "left")
+                              .select("__id", "__old",
+                                      F.least("__root", F.coalesce("__plabel", "__root")).alias("__root")))
+        changed = jumped.where(F.col("__root") != F.col("__old")).limit(1).count()
+        labels.unpersist()
+        labels = jumped.drop("__old")
         if changed == 0:
             break
+    links.unpersist()
     named = members.join(labels, "__id")
     sizes = named.groupBy("__root").agg(F.min(label).alias("component"),
                                          F.count(F.lit(1)).alias("component_size"))
     return named.join(sizes, "__root").select(member, label, "component", "component_size")
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Compute once, write a reliable checkpoint to the shared folder, keep the rows cached.
+
+    Persisting first means the checkpoint job writes the cached rows instead of recomputing
+    them, which also keeps the generated ids of the first round stable.
+    """
+    return df.persist().checkpoint()

@@ -119,13 +119,12 @@ def item_popularity(lines: DataFrame) -> DataFrame:
 def most_and_least_ordered_items(popularity: DataFrame) -> DataFrame:
     """Every dish tied for the most purchases and every dish tied for the fewest.
 
-    The extremes are a one-row global aggregate, read back as scalar subqueries, so no row moves
+    The extremes are a one-row global aggregate, read back as one scalar subquery, so no row moves
     to a single task.
     """
     dishes = popularity.where(F.col("item_name").isNotNull())
-    extremes = dishes.agg(F.max("num_purchases").alias("hi"), F.min("num_purchases").alias("lo"))
-    hi = extremes.select("hi").scalar()
-    lo = extremes.select("lo").scalar()
+    extremes = dishes.agg(F.struct(F.max("num_purchases").alias("hi"), F.min("num_purchases").alias("lo"))).scalar()
+    hi, lo = extremes["hi"], extremes["lo"]
     cols = ["item_name", "category", "num_purchases"]
     most = dishes.where(F.col("num_purchases") == hi).select(F.lit("most").alias("which"), *cols)
     least = dishes.where(F.col("num_purchases") == lo).select(F.lit("least").alias("which"), *cols)
