@@ -35,12 +35,15 @@ from tidewell.sources.tables import MENU_SCHEMA, ORDER_DETAILS_SCHEMA
 LINE_COLUMNS = [f.name for f in ORDER_DETAILS_SCHEMA.fields]
 ORDER_DETAILS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_DETAILS_SCHEMA.fields)
 SUMMARY_COLUMNS = ["order_date", "orders", "lines", "items", "spend"]
+# Version of the stored layout (lines table, delta log, checkpoint). It is part of the output folder
+# name, so a stream never resumes from state written in another layout.
+LAYOUT_VERSION = 2
 
 
 def stream_dir(spark: SparkSession, source_path: str) -> str:
     """Output folder of the stream reading ``source_path``, under the shared folder."""
     digest = hashlib.sha1(os.path.abspath(source_path).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "tidewell-streams", f"order-lines-{digest}")
+    return os.path.join(shared_dir(spark), "tidewell-streams", f"order-lines-v{LAYOUT_VERSION}-{digest}")
 
 
 def _ensure_table(spark: SparkSession, path: str, schema: str, partition_by: list[str]) -> None:
