@@ -1,4 +1,5 @@
-"""Director components checked against a plain union-find over the same bridge rows."""
+"""Director components checked against a plain union-find over the same bridge rows, and forest
+roots against walking up the parent links."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import os
 import pytest
 
 from tidewell.jobs import titles as jobs
-from tidewell.operators.graph import connected_components
+from tidewell.operators.graph import connected_components, forest_roots
 
 
 def _union_find(rows):
@@ -58,3 +59,33 @@ def test_matches_union_find(spark, request, folder):
     got = sorted(tuple(r) for r in jobs.director_collaboration_components(spark, data_dir).collect())
     assert got == expected
     assert any(size > 1 for _, _, size in got)
+
+
+def _walk_up(parents):
+    roots = {}
+    for node in parents:
+        x = node
+        while parents[x] is not None:
+            x = parents[x]
+        roots[node] = x
+    return roots
+
+
+def test_forest_roots_match_walking_up(spark):
+    # A long chain, a wide star, a chain hanging off a star, a lone root and a string key.
+    parents = {i: i + 1 for i in range(1, 40)}
+    parents[40] = None
+    parents.update({100 + i: 100 for i in range(1, 30)})
+    parents[100] = None
+    parents.update({200: 101, 201: 200, 202: 201})
+    parents[300] = None
+    df = spark.createDataFrame([(str(k), None if v is None else str(v)) for k, v in parents.items()],
+                               "node string, up string")
+    got = {r.node: r.root for r in forest_roots(df, "node", "up").collect()}
+    assert got == {str(k): str(v) for k, v in _walk_up(parents).items()}
+
+
+def test_forest_roots_reject_a_cycle(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "node string, up string")
+    with pytest.raises(ValueError):
+        forest_roots(df, "node", "up", max_rounds=4)

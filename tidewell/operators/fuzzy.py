@@ -12,7 +12,10 @@ Two stages, both expressed as grouping:
    other share a neighbour. In every neighbourhood group the most frequent form is the anchor,
    and a form links to an anchor that is at least ``typo_ratio`` times as frequent. The anchor
    is found by an aggregate per neighbour, not by comparing members, so no pair of names is ever
-   formed; the links are then resolved into clusters by connected components.
+   formed. Each form keeps its most frequent anchor, which is strictly more frequent than the
+   form, so the links form a forest: every cluster is a tree whose root is its most frequent
+   form. Roots are found by pointer jumping; since the weight at least triples at every step up,
+   a path is at most log(total weight) / log(``typo_ratio``) links long.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.graph import connected_components
+from tidewell.operators.graph import forest_roots
 
 # Accented lower-case letters and the plain letters they fold to, position by position.
 ACCENTED = "àáâãäåāăąçćčďèéêëēėęěìíîïīįłñńňòóôõöøōőŕřśšşťùúûüūůűųýÿźżž"
@@ -76,13 +79,9 @@ def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weig
     offers = (variants.join(anchors, "__nb")
               .where((F.col("__a.m") != F.col("__m")) & (F.col("__w") * typo_ratio <= F.col("__a.w")))
               .groupBy("__m").agg(F.max("__a").alias("__best")))
-    edges = offers.select(F.col("__m").alias("__edge"), "__m").unionByName(
-        offers.select(F.col("__m").alias("__edge"), F.col("__best.m").alias("__m")))
-    labels = forms.select("__m", F.struct((-F.col("__w")).alias("w"), F.col("name_key").alias("k")).alias("__rank"))
-    incidence = (edges.unionByName(forms.select(F.col("__m").alias("__edge"), "__m"))
-                 .join(labels, "__m"))
-    comps = connected_components(incidence, "__m", "__edge", "__rank").select(
-        "__m", F.col("component.k").alias("cluster"))
-    linked = forms.join(comps, "__m").select(*key_cols, "name_key", "cluster")
+    parents = forms.select("__m").join(offers.select("__m", F.col("__best.m").alias("__up")), "__m", "left")
+    roots = forest_roots(parents, "__m", "__up")
+    root_keys = forms.select(F.col("__m").alias("root"), F.col("name_key").alias("cluster"))
+    linked = forms.join(roots, "__m").join(root_keys, "root").select(*key_cols, "name_key", "cluster")
     out = keyed.join(linked, [*key_cols, "name_key"], "left")
     return out.select(*key_cols, name_col, "name_key", F.coalesce("cluster", "name_key").alias("cluster"))

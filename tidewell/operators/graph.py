@@ -56,6 +56,30 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
     return named.join(sizes, "__root").select(member, label, "component", "component_size")
 
 
+def forest_roots(parents: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+    """Root of every node of a forest given as ``(node, parent)`` rows: ``(node, root)``.
+
+    ``parent`` is NULL at a root, and parent links must not form a cycle. Each round every node
+    replaces its parent by its parent's parent (pointer jumping), one self-join per round, which
+    halves every remaining path, so a path of length d is resolved in about log2(d) rounds.
+    A parent with very many children is one row on the build side of the join, so a hot parent
+    costs no more than a cold one once AQE splits the skewed side.
+    """
+    shared_dir(parents.sparkSession)
+    pointers = _materialise(parents.select(F.col(node).alias("__n"),
+                                           F.coalesce(F.col(parent), F.col(node)).alias("__p")))
+    for _ in range(max_rounds):
+        up = pointers.select(F.col("__n").alias("__pn"), F.col("__p").alias("__pp"))
+        jumped = _materialise(pointers.join(up, pointers["__p"] == up["__pn"], "left")
+                              .select("__n", F.coalesce("__pp", "__p").alias("__p"), F.col("__p").alias("__old")))
+        changed = jumped.where(F.col("__p") != F.col("__old")).limit(1).count()
+        pointers.unpersist()
+        pointers = jumped.drop("__old")
+        if changed == 0:
+            return pointers.select(F.col("__n").alias(node), F.col("__p").alias("root"))
+    raise ValueError(f"parent links did not reach a root in {max_rounds} rounds; they may form a cycle")
+
+
 def _materialise(df: DataFrame) -> DataFrame:
     """Compute once, write a reliable checkpoint to the shared folder, keep the rows cached.
 
