@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.plans import restaurant as plan
 from tidewell.plans.restaurant import forecast
@@ -82,12 +83,17 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir)
 
 
+def _counts(spark: SparkSession, data_dir: str, keys=(), line_columns=(),
+            menu_columns=("item_name", "category")) -> DataFrame:
+    return plan.item_line_counts(_details(spark, data_dir), _menu(spark, data_dir), keys, line_columns, menu_columns)
+
+
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.item_popularity(_lines(spark, data_dir))
+    return plan.item_popularity(_counts(spark, data_dir))
 
 
 def most_and_least_ordered_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.most_and_least_ordered_items(plan.item_popularity(_lines(spark, data_dir)))
+    return plan.most_and_least_ordered_items(plan.item_popularity(_counts(spark, data_dir)))
 
 
 def top_orders_by_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -96,25 +102,34 @@ def top_orders_by_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return plan.top_orders_by_spend(lines, k)
 
 
+def _mix_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
+                            line_columns=["order_id", "item_id"], menu_columns=["category"])
+
+
 def order_category_mix(spark: SparkSession, data_dir: str, order_id: int = 440) -> DataFrame:
-    return plan.order_category_mix(_lines(spark, data_dir), order_id)
+    return plan.order_category_mix(_mix_lines(spark, data_dir), order_id)
 
 
 def orders_category_mix(spark: SparkSession, data_dir: str,
                         order_ids: Sequence[int] = plan.DEFAULT_DRILLDOWN_ORDERS) -> DataFrame:
-    return plan.orders_category_mix(_lines(spark, data_dir), order_ids)
+    return plan.orders_category_mix(_mix_lines(spark, data_dir), order_ids)
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.category_revenue_share(_lines(spark, data_dir))
+    return plan.category_revenue_share(_counts(spark, data_dir, menu_columns=["category", "price"]))
 
 
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.daily_revenue_running_total(_lines(spark, data_dir))
+    lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
+                             line_columns=["order_date", "item_id"], menu_columns=["price"])
+    return plan.daily_revenue_running_total(lines)
 
 
 def hourly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.hourly_category_demand(_lines(spark, data_dir))
+    counted = _counts(spark, data_dir, keys=[F.col("order_date"), plan.order_hour()],
+                      line_columns=["order_date", "order_time"], menu_columns=["category"])
+    return plan.hourly_category_demand(counted)
 
 
 def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +137,9 @@ def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_order_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.approx_order_spend_quantiles(_lines(spark, data_dir))
+    lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
+                             line_columns=["order_id", "order_date", "item_id"], menu_columns=["price"])
+    return plan.approx_order_spend_quantiles(lines)
 
 
 def restaurant_top_orders_drilldown(spark: SparkSession, data_dir: str, k: int = 5,

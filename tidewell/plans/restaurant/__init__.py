@@ -9,14 +9,17 @@ left to Spark's size-checked join selection: the menu is broadcast while its sca
 ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks the real size at run time); above it
 the join falls back to a sort-merge join, where AQE's skew handling splits the best-selling dish,
 which alone sits on about a tenth of all lines. All per-order and per-day aggregates are
-algebraic, so their map-side partial aggregation absorbs hot keys before any shuffle.
+algebraic, so their map-side partial aggregation absorbs hot keys before any shuffle. Reports
+that only count lines or sum prices per dish attribute first count the lines per item id (and
+day or hour), then join those counts to the menu: the join and the grouping by dish name see one
+row per item id and key instead of one row per line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import folded_equals
@@ -111,9 +114,34 @@ def large_order_count(order_details: DataFrame, threshold: int = 12) -> DataFram
 
 # Reports over the enriched lines
 
-def item_popularity(lines: DataFrame) -> DataFrame:
-    """Purchases per dish name and category; lines with no menu match form the NULL group."""
-    return folded_group(lines, ["item_name", "category"], [F.count(F.lit(1)).alias("num_purchases")])
+def item_line_counts(order_details: DataFrame, menu_items: DataFrame, keys: Sequence[Column] = (),
+                     line_columns: Sequence[str] = (), menu_columns: Sequence[str] = ("item_name", "category")) -> DataFrame:
+    """Distinct lines counted per item id and ``keys``, with the dish's menu columns attached.
+
+    ``keys`` are expressions over ``line_columns``. The count (``line_count``) is taken before the
+    join to the menu. Every line of an item id matches the same menu row (menu ids are unique), so
+    summing ``line_count`` or ``price * line_count`` afterwards gives exactly what counting or
+    summing the joined lines gives. Lines with a NULL or unknown item id keep NULL menu columns.
+    """
+    lines = unique_lines(order_details, [*line_columns, "item_id"])
+    counted = lines.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("line_count"))
+    menu = menu_items.select(*dict.fromkeys(["menu_item_id", *menu_columns]))
+    joined = counted.join(menu, counted["item_id"] == menu["menu_item_id"], "left")
+    return joined.select(*[counted[c] for c in counted.columns], *[menu[c] for c in menu_columns])
+
+
+def _line_price_sum(counted: DataFrame) -> Column:
+    """Sum of the prices of the counted lines, typed as a plain ``sum(price)`` over lines is."""
+    result_type = counted.select(F.sum("price")).schema[0].dataType
+    return F.sum(F.col("price") * F.col("line_count")).cast(result_type)
+
+
+def item_popularity(counted: DataFrame) -> DataFrame:
+    """Purchases per dish name and category; lines with no menu match form the NULL group.
+
+    ``counted`` is :func:`item_line_counts` output.
+    """
+    return folded_group(counted, ["item_name", "category"], [F.sum("line_count").alias("num_purchases")])
 
 
 def most_and_least_ordered_items(popularity: DataFrame) -> DataFrame:
@@ -161,25 +189,40 @@ def orders_category_mix(lines: DataFrame, order_ids: Sequence[int] | DataFrame =
     return mix.select("order_id", "category", "item_count").orderBy("order_id", F.asc_nulls_first("category"))
 
 
-def category_revenue_share(lines: DataFrame) -> DataFrame:
-    priced = lines.where(F.col("price").isNotNull())
-    per_category = folded_group(priced, ["category"], [F.count(F.lit(1)).alias("lines"),
-                                                       F.sum("price").alias("revenue")])
-    total = priced.agg(F.sum("price").alias("total")).scalar()
+def category_revenue_share(counted: DataFrame) -> DataFrame:
+    """Priced lines and revenue per category, with the category's share of all revenue.
+
+    ``counted`` is :func:`item_line_counts` output with ``price`` and ``category``.
+    """
+    priced = counted.where(F.col("price").isNotNull())
+    revenue = _line_price_sum(priced)
+    per_category = folded_group(priced, ["category"], [F.sum("line_count").alias("lines"),
+                                                       revenue.alias("revenue")])
+    total = priced.agg(revenue.alias("total")).scalar()
     return per_category.withColumn("share", (F.col("revenue") / total).cast("double"))
 
 
 def daily_revenue_running_total(lines: DataFrame) -> DataFrame:
+    """Revenue per order date and its running total.
+
+    The menu join is a map-side broadcast and the daily sum a hash aggregate with map-side partial
+    sums, so counting lines per item first would only add a shuffle here.
+    """
     daily = (lines.groupBy("order_date")
              .agg(F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
     return running_total(daily, "order_date", "revenue", "running_revenue", F.year("order_date"))
 
 
-def hourly_category_demand(lines: DataFrame) -> DataFrame:
-    named = lines.where(F.col("item_id").isNotNull())
-    hour = F.substring_index("order_time", ":", 1).try_cast("int").alias("order_hour")
-    out = folded_group(named, ["category"], [F.count(F.lit(1)).alias("items")],
-                       plain=["order_date", hour])
+def order_hour(order_time: str = "order_time") -> Column:
+    """Hour of an ``HH:MM:SS`` order time, NULL when it is not a number."""
+    return F.substring_index(order_time, ":", 1).try_cast("int").alias("order_hour")
+
+
+def hourly_category_demand(counted: DataFrame) -> DataFrame:
+    """Named lines per order date, hour and category; ``counted`` is keyed by date and hour."""
+    named = counted.where(F.col("item_id").isNotNull())
+    out = folded_group(named, ["category"], [F.sum("line_count").alias("items")],
+                       plain=["order_date", "order_hour"])
     return out.select("order_date", "order_hour", "category", "items")
 
 
