@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.compare import duckdb_rows
 from tidewell.jobs import restaurant as r_jobs
@@ -86,3 +87,26 @@ def test_demand_forecast_backtest_and_shape(spark, sf001):
     score = forecast.demand_forecast_backtest(lines).collect()[0]
     assert score.held_out_days == 7 * categories
     assert score.seasonal_mae <= score.last_day_mae * 1.25
+
+
+def test_top_countries_match_sorting_each_vector(spark):
+    # Small made-up titles; three countries, so every rank of k=3 is filled.
+    rows = [("a", "France", ["word=wine", "word=paris"]), ("b", "France", ["word=wine"]),
+            ("c", "Japan", ["word=tokyo", "word=sushi"]), ("d", "Japan", ["word=sushi"]),
+            ("e", "Brazil", ["word=samba"]), ("f", "Brazil,Japan", ["word=samba", "word=sushi"])]
+    train = predict.training_rows(spark.createDataFrame(rows, "show_id string, country string, tokens array<string>"))
+    model = predict.fit_country_model(train, num_features=64)
+    query = spark.createDataFrame([("x", None, ["word=wine"]), ("y", None, ["word=sushi", "word=samba"]),
+                                   ("z", None, []), ("w", None, ["word=unseen"])],
+                                  "show_id string, country string, tokens array<string>")
+    got = {(r.show_id, r.rank): (r.country, r.probability) for r in predict.top_countries(model, query, 3).collect()}
+    labels = model.stages[0].labels
+    scored = PipelineModel(stages=model.stages[1:]).transform(query).select("show_id", "probability").collect()
+    want = {}
+    for r in scored:
+        order = sorted(zip(r.probability.toArray(), labels), key=lambda pc: (-pc[0], pc[1]))[:3]
+        for rank, (prob, country) in enumerate(order, start=1):
+            want[(r.show_id, rank)] = (country, prob)
+    assert got.keys() == want.keys()
+    for key, (country, prob) in want.items():
+        assert got[key][0] == country and abs(got[key][1] - prob) < 1e-12

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import fold
@@ -48,19 +48,28 @@ def fit_country_model(train: DataFrame, num_features: int = NUM_FEATURES, smooth
     indexer = StringIndexer(inputCol="country_label", outputCol="label", handleInvalid="skip")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     bayes = NaiveBayes(modelType="multinomial", smoothing=smoothing)
-    return Pipeline(stages=[indexer, hashing, bayes]).fit(train)
+    # The indexer and the model each pass over the rows; keep them cached (spilling to disk when
+    # large) so the tokenising and dedup run once.
+    train = train.persist()
+    try:
+        return Pipeline(stages=[indexer, hashing, bayes]).fit(train)
+    finally:
+        train.unpersist()
 
 
 def top_countries(model: PipelineModel, tokens: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` most probable countries per title: ``(show_id, rank, country, probability)``."""
-    labels = model.stages[0].labels
+    """The ``k`` most probable countries per title: ``(show_id, rank, country, probability)``.
+
+    Ranking happens inside each row: the probability vector (one entry per country) becomes an
+    array of ``(-probability, country)`` structs, sorted and cut to ``k``, so ties go to the
+    smaller country name and no row per title and country is ever shuffled.
+    """
+    labels = F.array(*[F.lit(label) for label in model.stages[0].labels])
     scored = PipelineModel(stages=model.stages[1:]).transform(tokens)
-    probs = scored.select("show_id", F.posexplode(vector_to_array("probability")).alias("idx", "probability"))
-    named = IndexToString(inputCol="idx_d", outputCol="country", labels=labels).transform(
-        probs.withColumn("idx_d", F.col("idx").cast("double")))
-    w = Window.partitionBy("show_id").orderBy(F.desc("probability"), F.asc("country"))
-    ranked = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("show_id", F.col("rank").cast("int"), "country", "probability")
+    ranked = F.transform(vector_to_array("probability"), lambda p, i: F.struct(
+        (-p).alias("neg"), F.element_at(labels, i + 1).alias("country"), p.alias("probability")))
+    best = scored.select("show_id", F.posexplode(F.slice(F.array_sort(ranked), 1, k)).alias("pos", "c"))
+    return best.select("show_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.country", "c.probability")
 
 
 def title_country_predictor(titles: DataFrame, k: int = 3) -> DataFrame:
