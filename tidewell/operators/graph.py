@@ -33,7 +33,13 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
     links = _materialise(incidence.select(member, group).distinct()
                          .join(members.select(member, "__id"), member).select("__id", group))
     incidence.unpersist()
-    labels = members.select("__id", F.col("__id").alias("__root"))
+    # A group with one member links nothing, so members of no larger group are components of
+    # their own and skip the rounds; usually most members are such loners.
+    shared = links.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(group)
+    active = _materialise(links.join(shared, group, "left_semi"))
+    links.unpersist()
+    links = active
+    labels = links.select("__id").distinct().select("__id", F.col("__id").alias("__root"))
     while True:
         per_group = links.join(labels, "__id").groupBy(group).agg(F.min("__root").alias("__g"))
         offered = links.join(per_group, group).groupBy("__id").agg(F.min("__g").alias("__offer"))
@@ -50,7 +56,8 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
         if changed == 0:
             break
     links.unpersist()
-    named = members.join(labels, "__id")
+    named = (members.join(labels, "__id", "left")
+             .withColumn("__root", F.coalesce(F.col("__root"), F.col("__id"))))
     sizes = named.groupBy("__root").agg(F.min(label).alias("component"),
                                          F.count(F.lit(1)).alias("component_size"))
     return named.join(sizes, "__root").select(member, label, "component", "component_size")
