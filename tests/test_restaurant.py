@@ -13,7 +13,7 @@ EXACT = [
     "category_price_range", "items_per_category", "avg_price_per_category", "order_listing",
     "order_date_range", "order_count", "ordered_item_count", "items_per_order", "large_order_count",
     "order_lines", "item_popularity", "top_orders_by_spend", "order_category_mix",
-    "orders_category_mix", "most_and_least_ordered_items", "category_revenue_share",
+    "orders_category_mix", "item_pair_affinity", "most_and_least_ordered_items", "category_revenue_share",
     "daily_revenue_running_total", "hourly_category_demand", "restaurant_top_orders_drilldown",
 ]
 ORDERED = {"items_per_order": "item_count", "top_orders_by_spend": "order_id",

@@ -75,6 +75,10 @@ def items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.items_per_order(_details(spark, data_dir))
 
 
+def item_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
+    return plan.item_pair_affinity(_details(spark, data_dir), min_orders)
+
+
 def large_order_count(spark: SparkSession, data_dir: str, threshold: int = 12) -> DataFrame:
     return plan.large_order_count(_details(spark, data_dir), threshold)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import folded_equals
+from tidewell.operators.cooccurrence import pair_cooccurrence
 from tidewell.operators.reports import folded_group, running_total, top_k
 
 LINE_COLUMNS = ("order_details_id", "order_id", "order_date", "order_time", "item_id")
@@ -240,3 +241,15 @@ def approx_order_spend_quantiles(lines: DataFrame, accuracy: int = 10000) -> Dat
     q = F.percentile_approx("total_spend", [0.5, 0.9], accuracy)
     monthly = spend.groupBy(F.trunc("order_date", "month").alias("month")).agg(q.alias("q"))
     return monthly.select("month", F.col("q")[0].alias("median_spend"), F.col("q")[1].alias("p90_spend"))
+
+
+def item_pair_affinity(order_details: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Pairs of dishes (item_a < item_b) found together in at least ``min_orders`` distinct orders.
+
+    A dish twice in one order counts once; lines without a dish are left out. The counts come
+    from the order-by-dish incidence multiplied by itself in blocks, so no pair list is ever
+    built per order and a very large order costs no more than its own lines.
+    """
+    lines = unique_lines(order_details, ("order_id", "item_id"))
+    return (pair_cooccurrence(lines, "order_id", "item_id", min_orders)
+            .select("item_a", "item_b", F.col("together").alias("orders_together")))
