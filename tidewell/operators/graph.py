@@ -7,8 +7,8 @@ of its groups. After each round, pointer jumping (a member adopts the label of i
 the distance labels still have to travel, so long chains converge in a logarithmic number of
 rounds. Labels are integer ids, so all aggregates are hash aggregates with map-side partial
 aggregation, and a member of very many groups is handled like any other. The labels of every
-round are checkpointed to the shared folder, which cuts the lineage and lets a lost executor
-recompute only the last round.
+round are written to the shared folder, which cuts the lineage, so a lost executor costs only the
+last round, and no round leaves anything in executor memory.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.session import shared_dir
+from tidewell.session import stored
 
 
 def connected_components(incidence: DataFrame, member: str, group: str, label: str) -> DataFrame:
@@ -26,19 +26,14 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
     label. ``component`` is the smallest label in the member's component and ``component_size``
     the number of members in it.
     """
-    shared_dir(incidence.sparkSession)
-    incidence = incidence.persist()
-    members = _materialise(incidence.groupBy(member).agg(F.min(label).alias(label))
+    members = stored(incidence.groupBy(member).agg(F.min(label).alias(label))
                            .withColumn("__id", F.monotonically_increasing_id()))
-    links = _materialise(incidence.select(member, group).distinct()
+    links = stored(incidence.select(member, group).distinct()
                          .join(members.select(member, "__id"), member).select("__id", group))
-    incidence.unpersist()
     # A group with one member links nothing, so members of no larger group are components of
     # their own and skip the rounds; usually most members are such loners.
     shared = links.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(group)
-    active = _materialise(links.join(shared, group, "left_semi"))
-    links.unpersist()
-    links = active
+    links = stored(links.join(shared, group, "left_semi"))
     labels = links.select("__id").distinct().select("__id", F.col("__id").alias("__root"))
     while True:
         per_group = links.join(labels, "__id").groupBy(group).agg(F.min("__root").alias("__g"))
@@ -47,15 +42,13 @@ def connected_components(incidence: DataFrame, member: str, group: str, label: s
                    .select("__id", F.col("__root").alias("__old"),
                            F.least("__root", F.coalesce("__offer", "__root")).alias("__root")))
         parent = stepped.select(F.col("__id").alias("__pid"), F.col("__root").alias("__plabel"))
-        jumped = _materialise(stepped.join(parent, stepped["__root"] == parent["__pid"], "left")
+        jumped = stored(stepped.join(parent, stepped["__root"] == parent["__pid"], "left")
                               .select("__id", "__old",
                                       F.least("__root", F.coalesce("__plabel", "__root")).alias("__root")))
         changed = jumped.where(F.col("__root") != F.col("__old")).limit(1).count()
-        labels.unpersist()
         labels = jumped.drop("__old")
         if changed == 0:
             break
-    links.unpersist()
     named = (members.join(labels, "__id", "left")
              .withColumn("__root", F.coalesce(F.col("__root"), F.col("__id"))))
     sizes = named.groupBy("__root").agg(F.min(label).alias("component"),
@@ -72,25 +65,14 @@ def forest_roots(parents: DataFrame, node: str, parent: str, max_rounds: int = 6
     A parent with very many children is one row on the build side of the join, so a hot parent
     costs no more than a cold one once AQE splits the skewed side.
     """
-    shared_dir(parents.sparkSession)
-    pointers = _materialise(parents.select(F.col(node).alias("__n"),
+    pointers = stored(parents.select(F.col(node).alias("__n"),
                                            F.coalesce(F.col(parent), F.col(node)).alias("__p")))
     for _ in range(max_rounds):
         up = pointers.select(F.col("__n").alias("__pn"), F.col("__p").alias("__pp"))
-        jumped = _materialise(pointers.join(up, pointers["__p"] == up["__pn"], "left")
+        jumped = stored(pointers.join(up, pointers["__p"] == up["__pn"], "left")
                               .select("__n", F.coalesce("__pp", "__p").alias("__p"), F.col("__p").alias("__old")))
         changed = jumped.where(F.col("__p") != F.col("__old")).limit(1).count()
-        pointers.unpersist()
         pointers = jumped.drop("__old")
         if changed == 0:
             return pointers.select(F.col("__n").alias(node), F.col("__p").alias("root"))
     raise ValueError(f"parent links did not reach a root in {max_rounds} rounds; they may form a cycle")
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute once, write a reliable checkpoint to the shared folder, keep the rows cached.
-
-    Persisting first means the checkpoint job writes the cached rows instead of recomputing
-    them, which also keeps the generated ids of the first round stable.
-    """
-    return df.persist().checkpoint()

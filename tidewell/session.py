@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tidewell job is written against. They are applied only when this module builds
 # the session; a session handed in from outside keeps its own settings.
@@ -73,3 +73,14 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that belongs to this run only."""
     return os.path.join(shared_dir(spark), "tidewell-runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Compute a DataFrame once, write it to the shared folder, and continue from the written table.
+
+    This cuts the lineage of iterative jobs. The rows survive the loss of any executor, hold no
+    executor memory, and have a known size, from which Spark picks join strategies.
+    """
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
