@@ -8,15 +8,14 @@ shingle's count. Every position keeps the earliest time that reaches it. Two tex
 position with a probability equal to their weighted Jaccard similarity. Late points can't matter,
 so most are never drawn, however long the text is.
 
-Texts whose signatures agree in a whole band are candidates, and the overlap of their multisets
-decides. Candidates are never listed as all pairs of a band's bucket. In each round the members
-of a bucket are compared with a few chosen ones, and classes found so far need no comparison.
+Texts whose signatures agree in a whole band are candidates, and chains of candidates form
+clusters. Each candidate's text travels once, to the task of its cluster, where the exact overlap
+of all multisets decides. Only links leave the task, never pairs. A large cluster is split into
+blocks, and every two blocks meet in a task of their own, which bounds memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 21
 BAND_ROWS = 6
-_MORE_PIVOTS = 8
+BLOCK_TEXTS = 1024
+BLOCK_TEXT_BYTES = 32 << 20
+_COLUMNS = 4096
 _SLACK = 3.0
 _ID_BITS = 44  # of a shingle's hash, next to the number of its text in a sort key
 
@@ -104,36 +105,46 @@ def _bands_of(text: Column, bands: int, band_rows: int) -> Column:
     return keys(text)
 
 
-def _pair_blocks(left: pa.Array, right: pa.Array, most_bytes: int = 1 << 20) -> Iterator[TextBlock]:
-    """Blocks that hold the left texts of some pairs and then their right ones."""
-    left, right = left.cast(pa.large_binary()), right.cast(pa.large_binary())
-    total = np.cumsum(np.asarray(pa.compute.binary_length(left)) + np.asarray(pa.compute.binary_length(right)))
-    start = 0
-    while start < len(left):
-        before = total[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(total, before + most_bytes, "right")))
-        both = pa.concat_arrays([left.slice(start, end - start), right.slice(start, end - start)])
-        yield next(text_blocks(both, int(total[-1]) + 1))
-        start = end
-
-
-def similarity(left: Column, right: Column) -> Column:
-    """Weighted Jaccard similarity of the shingle multisets of two texts; 0 if both have no word."""
-    @F.arrow_udf("double")
-    def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = [np.zeros(0)]
-        for block in _pair_blocks(a, b):
-            row, shingle, count = shingle_counts(block)
-            pairs = block.rows // 2
-            key = ((row % pairs).astype(np.uint64) << np.uint64(_ID_BITS)) | shingle
-            first = np.searchsorted(row, pairs)
-            _, i, j = np.intersect1d(key[:first], key[first:], assume_unique=True, return_indices=True)
-            common = np.bincount(row[i], np.minimum(count[i], count[first + j]), pairs)
-            every = np.bincount(row % pairs, count, pairs)
-            out.append(common / np.maximum(every - common, 1))
-        return pa.array(np.concatenate(out))
+def similarities(texts: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the shingle multisets of every two texts.
 
-    return overlap(left, right)
+    The n-th occurrence of a shingle counts as a feature of its own, so that the overlap of two
+    multisets is the number of features they share: a product of 0-1 matrices, summed over slices
+    of the features. Features of a single text are left out.
+    """
+    parts, rows = [], 0
+    for block in text_blocks(texts):
+        row, shingle, count = shingle_counts(block)
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        parts.append((np.repeat(row, count) + rows, mix(np.repeat(shingle, count) + (nth.astype(np.uint64) << np.uint64(_ID_BITS)))))
+        rows += block.rows
+    row, feature = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    size = np.bincount(row, minlength=rows)
+    _, column, spread = np.unique(feature, return_inverse=True, return_counts=True)
+    common = spread[column] > 1
+    row, (_, column) = row[common], np.unique(column[common], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((rows, rows), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        first, last = np.searchsorted(column, (start, start + _COLUMNS))
+        holds = np.zeros((rows, _COLUMNS), np.float32)
+        holds[row[first:last], column[first:last] - start] = 1
+        shared += holds @ holds.T
+    return shared / np.maximum(size[:, None] + size[None] - shared, 1)
+
+
+def connected(linked: np.ndarray) -> np.ndarray:
+    """Smallest member of every row's component in a symmetric 0-1 matrix."""
+    label = np.arange(len(linked))
+    a, b = np.nonzero(linked)
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, a, label[b])
+        lower = lower[lower]
+        if np.array_equal(lower, label):
+            return label
+        label = lower
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -147,7 +158,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     keys count as versions of one document and get one class. A null key has a null class.
 
     The default bands find a pair at similarity 0.8 with probability 0.998, and closer pairs
-    almost surely. A candidate pair is left uncompared only if both are in one class already.
+    almost surely. All texts of a cluster are compared, candidates or not.
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = stored(rows.where(F.col("id").isNotNull()).select(
@@ -155,18 +166,15 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     firsts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("first"))
     buckets = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
                .select("id", F.explode("bands").alias("bucket")))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where(
-        F.col("pivot") < F.col("last"))
-    members = stored(buckets.join(shared.select("bucket", "pivot"), "bucket").distinct(), "buckets")
-    texts = stored(rows.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-
-    # First, every text is compared with the smallest one of all its buckets. That settles most.
-    nearest = members.groupBy("id").agg(F.min("pivot").alias("pivot"))
-    links = _similar(nearest.where(F.col("pivot") < F.col("id")).select(F.col("pivot").alias("a"), F.col("id").alias("b")),
-                     texts, threshold)
-    parents = nearest.join(links.select(F.col("b").alias("id"), F.col("a").alias("parent")).distinct(), "id", "left")
-    classes = forest_roots(parents.select("id", "parent"), "id", "parent")
-    classes = _compare_the_rest(members.select("bucket", "id"), classes, texts, threshold)
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where(F.col("a") < F.col("b"))
+    candidates = stored(buckets.join(shared.select("bucket", "a"), "bucket").select("a", F.col("id").alias("b")).distinct(),
+                        "candidates")
+    members = stored(candidates.select(F.col("b").alias("id")).distinct(), "candidate-ids")
+    clusters = join_linked(members.select("id", F.col("id").alias("root")), candidates.where(F.col("a") < F.col("b")))
+    # The list of ids is narrow, so Spark can broadcast it longest, and only candidates' texts move.
+    texts = rows.join(members, "id", "left_semi")
+    links = stored(_links_in_clusters(texts.join(clusters, "id"), threshold), "links")
+    classes = join_linked(members.select("id", F.col("id").alias("root")), links)
 
     of_text = firsts.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
         "digest", F.coalesce("root", "first").alias("class_id"))
@@ -175,39 +183,31 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
             .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough."""
-    left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return stored(pairs.join(right, "b").join(left, "a")
-                  .where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b"), "links")
+def _links_in_clusters(texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that connect the similar texts of every cluster; ``a`` is the smaller id.
 
-
-def _compare_the_rest(members: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Compare all members of a bucket that are in different classes, and join classes that touch.
-
-    Each round picks some members of every bucket, compares them with all members of other
-    classes, and takes them out. Their number grows, so a bucket is done after few rounds.
+    ``texts`` holds ``id``, ``text`` and ``root``, the name of the cluster.
     """
-    pivots = 1
-    while True:
-        marked = members.join(classes, "id")
-        mixed = marked.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-            F.col("low") < F.col("high")).select("bucket")
-        members = stored(marked.join(mixed, "bucket", "left_semi"), "open-buckets")
-        if members.isEmpty():
-            return classes
-        chosen = members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part")).agg(F.min("id").alias("id"))
-        chosen = members.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_semi")
-        other = chosen.select("bucket", F.col("id").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = (members.join(other, "bucket").where(F.col("root") != F.col("pivot_root"))
-                 .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        classes = _merge(classes, _similar(pairs, texts, threshold))
-        members = members.join(chosen.select("bucket", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
-        pivots *= _MORE_PIVOTS
-
-
-def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Join the classes that links connect; the smallest id names the result.
+    size = F.octet_length("text")
+    blocks = texts.groupBy("root").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum(size) / BLOCK_TEXT_BYTES)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)).otherwise(F.array(own))
+    dealt = (texts.join(blocks, "root").select("root", "id", "text", own.alias("own"), F.explode(others).alias("other"))
+             .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        label = connected(similarities(group["text"].combine_chunks()) >= threshold - 1e-6)
+        tied = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": group["id"].take(pa.array(label[tied])), "b": group["id"].take(pa.array(tied))})
+
+    return dealt.groupBy("root", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
+def join_linked(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the classes ``(id, root)`` that links ``(a, b)`` connect; the smallest id names the result.
 
     Every class hooks on to its smallest linked class, and the resulting trees are resolved to
     their roots, until no link connects two classes.
