@@ -100,3 +100,10 @@ def test_neighbours_of_equal_and_odd_vectors(spark):
     rows = nearest_neighbours(vectors, vectors.where("vec_id in (3, 100, 101)"), 5).orderBy("rank").collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in rows] == [(3, 1, 0), (3, 2, 1), (3, 3, 2), (3, 4, 4), (3, 5, 5)]
     assert nearest_neighbours(vectors.where("false"), vectors).count() == 0
+
+
+def test_few_vectors_far_apart_are_all_found(spark):
+    rows = [(i, [float(j == i % 4) * (1 if i < 4 else -1) for j in range(4)]) for i in range(5)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 5, probes=1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 0.0), (2, 0.0), (3, 0.0), (4, -1.0)]

@@ -30,6 +30,7 @@ DIRECTIONS = 8
 CELL_WIDTH = 3.0
 PROBES = 40
 BUCKET_ROWS = 4096
+BUCKET_QUERIES = 1024
 
 
 @dataclass(frozen=True)
@@ -137,29 +138,54 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score`` (the exact cosine). A row with
     the query's own id is no candidate. Ties go to the smaller id. Vectors that are null or zero,
-    hold a null or non-finite component, or have another length than the longest take no part.
-    More ``probes`` or ``tables`` find more of the true neighbours and cost more comparisons.
+    hold a null or non-finite component, or have another length than most take no part. More
+    ``probes`` or ``tables`` find more of the true neighbours and cost more comparisons.
+
+    A query whose buckets hold fewer than ``k`` candidates is compared with every row instead, so
+    fewer come back only if there are no more.
     """
-    dimension = vectors.agg(F.max(F.size(vector))).first()[0] or 0
-    if dimension < 1:
+    length = F.size(vector)
+    dimension = vectors.agg(F.mode(F.when(F.col(vector).isNotNull() & (length > 0), length), True)).first()[0]
+    if dimension is None:
         id_type = vectors.schema[key].dataType.simpleString()
         return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, {key} {id_type}, score double")
     hashing = Hashing(dimension, tables, directions, width, probes)
-    usable = _usable(vectors, key, vector, dimension)
     # Of equal vectors only the k + 1 smallest ids can be answers (one may be the query itself).
     first = Window.partitionBy("v").orderBy("id")
-    distinct = (usable.distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    distinct = (_usable(vectors, key, vector, dimension).distinct()
+                .withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
                 .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     index = stored(distinct.select("ids", "v", F.explode(_hash_column(F.col("v"), hashing, False)).alias("bucket")),
                    "vector-index")
-    # A crowded bucket is split into parts of bounded size, and its queries visit each part.
-    sizes = index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).cast("int").alias("parts"))
-    left = (index.join(sizes, "bucket")
-            .select("bucket", F.pmod(F.xxhash64("ids"), "parts").cast("int").alias("part"), "ids", "v"))
     asked = _usable(queries, key, vector, dimension).dropDuplicates(["id"])
-    right = (asked.select("id", "v", F.explode(_hash_column(F.col("v"), hashing, True)).alias("bucket"))
-             .join(sizes, "bucket")
-             .select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v"))
+    visits = asked.select("id", "v", F.explode(_hash_column(F.col("v"), hashing, True)).alias("bucket"))
+    found = stored(_best_of_buckets(index, visits, k), "neighbours")
+    unfinished = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti")
+    if not unfinished.isEmpty():
+        first_table = index.where(F.col("bucket") % tables == 0).withColumn("bucket", F.lit(0))
+        rest = _best_of_buckets(first_table, unfinished.withColumn("bucket", F.lit(0)), k)
+        found = found.join(unfinished.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
+    return found.withColumnRenamed("id", key)
+
+
+def _best_of_buckets(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """Nearest ``k`` ids among the rows of all buckets that a query visits: ``(query_id, rank, id, score)``.
+
+    ``index`` holds ``ids``, ``v`` and ``bucket``; ``visits`` holds ``id``, ``v`` and ``bucket``.
+    The rows and the visits of a crowded bucket are both split into parts of bounded size, and
+    every two parts meet in a group of their own.
+    """
+    parts = stored(index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).cast("int").alias("row_parts"))
+                   .join(visits.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_QUERIES).cast("int").alias("query_parts")),
+                         "bucket"), "bucket-parts")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = index.join(parts, "bucket").select(
+        "bucket", F.pmod(F.xxhash64("ids"), "row_parts").cast("int").alias("i"), each("query_parts").alias("j"), "ids", "v")
+    right = visits.join(parts, "bucket").select(
+        "bucket", each("row_parts").alias("i"), F.pmod(F.xxhash64("id"), "query_parts").cast("int").alias("j"), "id", "v")
 
     def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
         schema = pa.schema([("query_id", asking.schema.field("id").type), ("ids", rows.schema.field("ids").type),
@@ -176,11 +202,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
         score = np.einsum("ij,ij->i", q[who], x[hit]) / (q_norm[who] * x_norm[hit])
         return pa.table([asking["id"].take(pa.array(who)), rows["ids"].take(pa.array(hit)), pa.array(score)], schema)
 
-    id_type = vectors.schema[key].dataType.simpleString()
-    found = (left.groupBy("bucket", "part").cogroup(right.groupBy("bucket", "part"))
-             .applyInArrow(compare, f"query_id {id_type}, ids array<{id_type}>, score double"))
-    merged = found.groupBy("query_id", "ids").agg(F.max("score").alias("score"))
+    id_type = visits.schema["id"].dataType.simpleString()
+    near = (left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j"))
+            .applyInArrow(compare, f"query_id {id_type}, ids array<{id_type}>, score double"))
+    merged = near.groupBy("query_id", "ids").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (merged.select("query_id", F.explode("ids").alias("id"), "score").where(F.col("id") != F.col("query_id"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(key), "score"))
+            .select("query_id", "rank", "id", "score"))
