@@ -5,6 +5,7 @@ from __future__ import annotations
 from tidewell.jobs import layoffs as layoff_jobs
 from tidewell.jobs import titles as title_jobs
 from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names
+from tidewell.plans.titles import title_fuzzy_duplicates
 
 
 def _clusters(spark, rows):
@@ -46,3 +47,22 @@ def test_title_clusters_span_distinct_spellings(spark, odd):
     for r in out:
         by_cluster.setdefault((r.type, r.cluster_title), set()).add(r.title.rstrip(" ").lower())
     assert all(len(v) >= 2 for v in by_cluster.values())
+
+
+def test_one_typo_links_and_two_do_not(spark):
+    got = _clusters(spark, [
+        ("abcdefgh", 30), ("bcdefghi", 1),                   # two edits apart
+        ("Rocky 2", 30), ("Rocky 3", 1),                     # another number
+        ("Northwind", 9), ("Nortwhind", 1), ("Northwynd", 1), ("Northwindd", 1),
+        ("Meta", 50), ("Mtea", 1), ("Beta", 20),             # short names need more evidence
+    ])
+    assert got["abcdefgh"] != got["bcdefghi"] and got["Rocky 2"] != got["Rocky 3"]
+    assert {got[n] for n in ("Northwind", "Nortwhind", "Northwynd", "Northwindd")} == {"northwind"}
+    assert got["Meta"] == got["Mtea"] == "meta" != got["Beta"]
+
+
+def test_titles_that_occur_once_are_compared(spark):
+    rows = [("s1", "Movie", "The Silent Harbour"), ("s2", "Movie", "The Silent Harbor"), ("s3", "TV Show", "The Silent Harbor"),
+            ("s4", "Movie", "Another Film 2"), ("s5", "Movie", "Another Film 3")]
+    found = title_fuzzy_duplicates(spark.createDataFrame(rows, "show_id string, type string, title string")).collect()
+    assert sorted(r.show_id for r in found) == ["s1", "s2"]

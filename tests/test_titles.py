@@ -111,3 +111,11 @@ def test_catalogue_build_rerun_replaces(spark, sf0001, scratch):
     bridge = spark.read.parquet(f"{scratch}/title_countries").count()
     assert first == second
     assert bridge == plan.title_countries_imputed(spark.read.parquet(f"{sf0001}/titles.parquet")).count()
+
+
+def test_every_wanted_genre_has_a_count(spark):
+    rows = [("s1", "Comedies"), ("s1", "TV Dramas"), ("s2", "Horror Movies"), ("s3", "Comedies")]
+    in_genres = spark.createDataFrame(rows, "show_id string, listed_in string")
+    directors = spark.createDataFrame([("s1", "A"), ("s2", "A"), ("s3", "B")], "show_id string, director string")
+    got = plan.directors_in_all_genres(in_genres, directors, ("Comedies", "Horror Movies", "TV Dramas")).collect()
+    assert [r.asDict() for r in got] == [{"director": "A", "no_of_comedy_movies": 1, "no_of_horror_movies": 1, "no_of_tv_dramas": 1}]

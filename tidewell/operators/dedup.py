@@ -31,14 +31,18 @@ def full_order(df: DataFrame, order: Sequence[Column]) -> list[Column]:
 
 
 def keep_first(df: DataFrame, keys: Sequence[KeySpec], order: Sequence[Column],
-               folded: bool = True, rank_col: str | None = None) -> DataFrame:
+               folded: bool = True, rank_col: str | None = None, total_order: bool = False) -> DataFrame:
     """Keep the first row of every key under ``order``; NULL keys are equal to each other.
 
+    Other columns break ties. Set ``total_order`` if rows equal in ``order`` are exact copies:
+    then no other column is compared, and the scan reads only what the caller uses.
+
     Planned as ``row_number() = 1``, which Spark turns into a WindowGroupLimit that already cuts
     every key to one row per map partition before the shuffle, so a hot key costs no more than a
     cold one.
     """
-    w = Window.partitionBy(*key_columns(keys, folded)).orderBy(*full_order(df, order))
+    ranking = list(order) if total_order else full_order(df, order)
+    w = Window.partitionBy(*key_columns(keys, folded)).orderBy(*ranking)
     ranked = df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
     if rank_col:
         return ranked.withColumnRenamed("__rn", rank_col)

@@ -6,16 +6,13 @@ Two stages, both expressed as grouping:
    and runs of white space turned into single spaces, optional noise words (such as legal
    suffixes) dropped. Word order is kept, since reordered words usually name a different thing.
    Names with the same normal form differ only in case, accents, spacing, punctuation or suffixes.
-2. Typo links. A typo is a rare spelling close to a common one. Normal forms at least
-   ``min_typo_length`` characters long are expanded into their one-character deletions (the
-   deletion neighbourhood): two forms within one insertion, deletion or substitution of each
-   other share a neighbour. In every neighbourhood group the most frequent form is the anchor,
-   and a form links to an anchor that is at least ``typo_ratio`` times as frequent. The anchor
-   is found by an aggregate per neighbour, not by comparing members, so no pair of names is ever
-   formed. Each form keeps its most frequent anchor, which is strictly more frequent than the
-   form, so the links form a forest: every cluster is a tree whose root is its most frequent
-   form. Roots are found by pointer jumping; since the weight at least triples at every step up,
-   a path is at most log(total weight) / log(``typo_ratio``) links long.
+2. Typo links. A typo is one character added, missing or replaced, or two neighbours swapped, and
+   never changes a number. Every normal form is listed under all keys that such an edit leaves
+   unchanged, so two forms share a key exactly if one typo separates them. Under each key a form
+   links to the most frequent one it can be a typo of, found by an aggregate, so no pair of names
+   is ever formed. That one must be ``typo_ratio`` times as frequent, and more for short names,
+   where one letter often makes another name. Each form keeps its most frequent anchor, and
+   anchors always rank higher, so the links form a forest. Its roots are found by pointer jumping.
 """
 
 from __future__ import annotations
@@ -34,6 +31,8 @@ PLAIN = "aaaaaaaaacccdeeeeeeeeiiiiiilnnnoooooooorrssstuuuuuuuuyyzzz"
 COMPANY_SUFFIXES = ("inc", "incorporated", "ltd", "limited", "llc", "llp", "plc", "corp", "corporation",
                     "co", "company", "gmbh", "ag", "sa", "sas", "bv", "nv", "srl", "spa", "pty", "oy", "ab",
                     "group", "holdings", "holding")
+# Names under this length count as typos only of names this many times as frequent.
+SHORT_NAME, SHORT_NAME_RATIO = 6, 10
 
 
 def fingerprint(c: Column, noise_words: Sequence[str] = ()) -> Column:
@@ -48,16 +47,34 @@ def fingerprint(c: Column, noise_words: Sequence[str] = ()) -> Column:
     return F.array_join(tokens, " ")
 
 
-def deletion_neighbours(key: Column, min_length: int) -> Column:
-    """The key itself plus, when long enough, every string with one character removed."""
-    n = F.length(key)
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    drops = F.transform(positions, lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, n)))
-    return F.when(n >= min_length, F.array_union(F.array(key), drops)).otherwise(F.array(key))
+def typo_keys(name: Column) -> Column:
+    """Keys that names one typo apart share: an array of ``key`` and ``whole``.
+
+    Names share a key with a null ``whole`` if one replaced or swapped character separates them.
+    Otherwise the key is the shorter name itself (``whole``), or a name without one character.
+    """
+    n = F.length(name)
+    places = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+
+    def entry(mark: str, text: Column, whole: bool | None) -> Column:
+        return F.struct(F.concat(F.lit(mark), text).alias("key"), F.lit(whole).cast("boolean").alias("whole"))
+
+    def around(i: Column, middle: Column, width: int) -> Column:
+        return F.concat(F.substring(name, F.lit(1), i - 1), middle, F.substring(name, i + width, n))
+
+    def swapped(i: Column) -> Column:
+        a, b = F.substring(name, i, F.lit(1)), F.substring(name, i + 1, F.lit(1))
+        return around(i, F.concat(F.lit("\u0004"), F.least(a, b), F.greatest(a, b)), 2)
+
+    return F.concat(
+        F.array(entry("-", name, True)),
+        F.transform(places, lambda i: entry("-", around(i, F.lit(""), 1), False)),
+        F.transform(places, lambda i: entry("=", around(i, F.lit("\u0004"), 1), None)),
+        F.transform(F.filter(places, lambda i: i < n), lambda i: entry("~", swapped(i), None)))
 
 
 def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weight_col: str,
-                  noise_words: Sequence[str] = (), min_typo_length: int = 6, typo_ratio: int = 3) -> DataFrame:
+                  noise_words: Sequence[str] = (), typo_ratio: int = 3) -> DataFrame:
     """Cluster label for every distinct ``(key_cols, name)`` of ``names``.
 
     ``weight_col`` says how often each name occurs. ``key_cols`` (possibly empty) must match
@@ -71,13 +88,21 @@ def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weig
     forms = (keyed.where(F.col("name_key") != "").groupBy(*key_cols, "name_key")
              .agg(F.sum(weight_col).alias("__w"))
              .withColumn("__m", F.concat(scope, F.col("name_key"))))
-    variants = forms.select("__m", "name_key", "__w", F.concat(scope, F.lit("\u0003")).alias("__scope"),
-                            F.explode(deletion_neighbours(F.col("name_key"), min_typo_length)).alias("__d"))
-    variants = variants.select("__m", "name_key", "__w", F.concat("__scope", "__d").alias("__nb"))
-    anchors = variants.groupBy("__nb").agg(
-        F.max(F.struct(F.col("__w").alias("w"), (-F.length("name_key")).alias("l"), F.col("__m").alias("m"))).alias("__a"))
-    offers = (variants.join(anchors, "__nb")
-              .where((F.col("__a.m") != F.col("__m")) & (F.col("__w") * typo_ratio <= F.col("__a.w")))
+    digits = F.regexp_replace("name_key", r"[^\p{N}]", "")
+    rank = F.struct(F.col("__w").alias("w"), (-F.length("name_key")).alias("l"), F.col("__m").alias("m"))
+    needed = F.when(F.length("name_key") < SHORT_NAME, F.greatest(F.lit(typo_ratio), F.lit(SHORT_NAME_RATIO))).otherwise(typo_ratio)
+    variants = forms.select("__m", rank.alias("__own"), (F.col("__w") * needed).alias("__least"),
+                            F.concat(scope, digits, F.lit("\u0003")).alias("__scope"),
+                            F.explode(typo_keys(F.col("name_key"))).alias("__t"))
+    variants = variants.select("__m", "__own", "__least", F.concat("__scope", "__t.key").alias("__key"), "__t.whole")
+    anchors = variants.groupBy("__key").agg(
+        F.max(F.when(F.col("whole"), F.col("__own"))).alias("__whole"),
+        F.max(F.when(~F.col("whole"), F.col("__own"))).alias("__cut"),
+        F.max(F.when(F.col("whole").isNull(), F.col("__own"))).alias("__same_length"))
+    anchor = (F.when(F.col("whole").isNull(), F.col("__same_length")).when(F.col("whole"), F.col("__cut"))
+              .otherwise(F.col("__whole")))
+    offers = (variants.join(anchors, "__key").withColumn("__a", anchor)
+              .where((F.col("__own") < F.col("__a")) & (F.col("__least") <= F.col("__a.w")))
               .groupBy("__m").agg(F.max("__a").alias("__best")))
     parents = forms.select("__m").join(offers.select("__m", F.col("__best.m").alias("__up")), "__m", "left")
     roots = forest_roots(parents, "__m", "__up")

@@ -209,7 +209,7 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
-def layoffs_company_name_clusters(df: DataFrame, min_typo_length: int = 6) -> DataFrame:
+def layoffs_company_name_clusters(df: DataFrame) -> DataFrame:
     """Company spellings grouped with the spellings they probably mean, and a canonical name.
 
     Input: rows with trimmed company names. Names cluster when they share a normal form (case,
@@ -220,7 +220,7 @@ def layoffs_company_name_clusters(df: DataFrame, min_typo_length: int = 6) -> Da
     """
     spellings = (df.where(F.col("company").isNotNull()).groupBy("company")
                  .agg(F.count(F.lit(1)).alias("rows")))
-    clusters = cluster_names(spellings, [], "company", "rows", COMPANY_SUFFIXES, min_typo_length)
+    clusters = cluster_names(spellings, [], "company", "rows", COMPANY_SUFFIXES)
     with_rows = clusters.join(spellings, "company")
     best = with_rows.groupBy("cluster").agg(
         F.min(F.struct((-F.col("rows")).alias("r"), F.col("company").alias("c")))["c"].alias("canonical_company"),

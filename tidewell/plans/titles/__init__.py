@@ -18,6 +18,7 @@ keys are skewed, and grouped counts on them use partial aggregation before any s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,7 @@ from tidewell.operators.reports import folded_group, int_mean, top_per_group
 
 STAGE_COLUMNS = ("show_id", "type", "title", "date_added", "release_year", "rating", "duration", "description")
 DEFAULT_GENRES = ("Comedies", "Horror Movies")
+GENRE_COUNTS = {"Comedies": "no_of_comedy_movies", "Horror Movies": "no_of_horror_movies"}
 DURATION_PATTERN = r"(?i)^[0-9]+ (min|seasons?)$"
 
 
@@ -73,8 +75,11 @@ def title_duplicate_pairs(titles: DataFrame) -> DataFrame:
 
 
 def titles_deduplicated(titles: DataFrame) -> DataFrame:
-    """One row per folded (title, type): the lowest ``show_id`` compared as text, with ``rnk = 1``."""
-    kept = keep_first(unique_titles(titles), ["title", "type"], [F.col("show_id").asc()], rank_col="rnk")
+    """One row per folded (title, type): the lowest ``show_id`` compared as text, with ``rnk = 1``.
+
+    Copies of a delivered row share its key, so this step removes them too.
+    """
+    kept = keep_first(titles, ["title", "type"], [F.col("show_id").asc()], rank_col="rnk", total_order=True)
     return kept.withColumn("rnk", F.col("rnk").cast("int"))
 
 
@@ -165,12 +170,18 @@ def movies_in_genres(movie_rows: DataFrame, genres: DataFrame,
 
 def directors_in_all_genres(in_genres: DataFrame, directors: DataFrame,
                             wanted: Sequence[str] = DEFAULT_GENRES,
-                            count_names: Sequence[str] = ("no_of_comedy_movies", "no_of_horror_movies")) -> DataFrame:
-    """Directors whose movies cover every wanted genre, with a row count per genre."""
+                            count_names: Sequence[str] | None = None) -> DataFrame:
+    """Directors whose movies cover every wanted genre, with a row count per genre.
+
+    ``count_names`` names the count of each genre. By default the count of ``TV Dramas`` is called
+    ``no_of_tv_dramas``, and those of the default genres have names of their own.
+    """
+    if count_names is None:
+        count_names = [GENRE_COUNTS.get(w, "no_of_" + re.sub(r"\W+", "_", w.strip().lower())) for w in wanted]
     joined = in_genres.select("show_id", "listed_in").join(directors, "show_id")
     g = fold("listed_in")
     counts = [F.count(F.when(g == w.rstrip(" ").lower(), F.lit(1))).alias(name)
-              for w, name in zip(wanted, count_names)]
+              for w, name in zip(wanted, count_names, strict=True)]
     covered = F.count_distinct(g).alias("__covered")
     out = folded_group(joined, ["director"], [*counts, covered])
     return out.where(F.col("__covered") == len({w.rstrip(' ').lower() for w in wanted})).select(
@@ -245,11 +256,17 @@ def director_type_counts(directors: DataFrame, stage: DataFrame) -> DataFrame:
     return out.where(F.col("__types") > 1).select("director", "no_of_movies", "no_of_tvshows")
 
 
-def director_movies_by_year(directors: DataFrame, stage: DataFrame) -> DataFrame:
+def director_year_counts(directors: DataFrame, stage: DataFrame) -> DataFrame:
+    """Movies per director and year added."""
     joined = _directors_with_stage(directors, movies(stage))
     out = folded_group(joined, ["director"], [F.count(F.lit(1)).alias("no_of_movies")],
                        plain=[F.year("date_added").alias("date_year")])
-    return out.select("director", "date_year", "no_of_movies").orderBy(F.desc("no_of_movies"), "director", "date_year")
+    return out.select("director", "date_year", "no_of_movies")
+
+
+def director_movies_by_year(directors: DataFrame, stage: DataFrame) -> DataFrame:
+    """Movies per director and year added, largest counts first."""
+    return director_year_counts(directors, stage).orderBy(F.desc("no_of_movies"), "director", "date_year")
 
 
 def top_director_per_year(by_year: DataFrame) -> DataFrame:
@@ -276,11 +293,12 @@ def director_collaboration_components(directors: DataFrame) -> DataFrame:
     return out.select("director", "component", "component_size")
 
 
-def title_fuzzy_duplicates(titles: DataFrame, min_typo_length: int = 6) -> DataFrame:
+def title_fuzzy_duplicates(titles: DataFrame) -> DataFrame:
     """Titles of the same type that probably name the same work under different spellings.
 
-    Titles cluster when their normal forms match (case, punctuation, accents, spacing), or when a
-    rare spelling is one typo away from a much more common one (see ``operators.fuzzy``). Listed: every title of a cluster that holds at
+    Titles cluster when their normal forms match (case, punctuation, accents, spacing), or when one
+    spelling is one typo away from one at least as common (see ``operators.fuzzy``): most titles occur
+    only once, so a typo can't be told by its rarity. Listed: every title of a cluster that holds at
     least two spellings that the exact deduplication (case and trailing spaces) keeps apart, with
     the cluster's most common spelling and its size in titles.
     """
@@ -288,7 +306,7 @@ def title_fuzzy_duplicates(titles: DataFrame, min_typo_length: int = 6) -> DataF
     rows = (unique_titles(titles.select("show_id", "type", "title"))
             .withColumn("type_key", F.coalesce(fold("type"), F.lit("\u0000"))))
     counts = rows.groupBy("type_key", "title").agg(F.count(F.lit(1)).alias("__ids"))
-    clusters = cluster_names(counts, ["type_key"], "title", "__ids", (), min_typo_length)
+    clusters = cluster_names(counts, ["type_key"], "title", "__ids", typo_ratio=1)
     members = rows.join(clusters.select("type_key", "title", "cluster"), ["type_key", "title"])
     spellings = members.groupBy("type_key", "cluster", fold("title").alias("__t")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("title").alias("__spelling"))
