@@ -3,6 +3,7 @@ predictor on held-out titles, and the demand forecast on held-out days."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -110,3 +111,17 @@ def test_top_countries_match_sorting_each_vector(spark):
     assert got.keys() == want.keys()
     for key, (country, prob) in want.items():
         assert got[key][0] == country and abs(got[key][1] - prob) < 1e-12
+
+
+def test_demand_forecast_of_made_up_orders(spark):
+    # A weekly pattern for one cuisine, one that ended early, and one that is ten days old.
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(n) for n in range(56)]
+    rows = [("weekly", d) for d in days for _ in range(2 + 10 * (d.weekday() >= 5))]
+    rows += [("ended", days[0])] + [("new", d) for d in days[-10:]]
+    lines = spark.createDataFrame([(c, d, 1) for c, d in rows], "category string, order_date date, item_id long")
+    found = {(r.category, r.forecast_date): r.forecast_items for r in forecast.daily_demand_forecast(lines).collect()}
+    ahead = [days[-1] + dt.timedelta(n) for n in range(1, 8)]
+    assert found == {(c, d): v for d in ahead for c, v in (("weekly", 2 + 10 * (d.weekday() >= 5)), ("ended", 0), ("new", 1))}
+    score = forecast.demand_forecast_backtest(lines.where("category = 'weekly'")).first()
+    assert score.seasonal_mae < score.last_day_mae

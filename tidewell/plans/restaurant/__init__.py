@@ -191,7 +191,7 @@ def orders_category_mix(lines: DataFrame, order_ids: Sequence[int] | DataFrame =
 
 
 def category_revenue_share(counted: DataFrame) -> DataFrame:
-    """Priced lines and revenue per category, with the category's share of all revenue.
+    """Priced lines and revenue per category, with the category's share of all revenue (null if there is none).
 
     ``counted`` is :func:`item_line_counts` output with ``price`` and ``category``.
     """
@@ -200,7 +200,7 @@ def category_revenue_share(counted: DataFrame) -> DataFrame:
     per_category = folded_group(priced, ["category"], [F.sum("line_count").alias("lines"),
                                                        revenue.alias("revenue")])
     total = priced.agg(revenue.alias("total")).scalar()
-    return per_category.withColumn("share", (F.col("revenue") / total).cast("double"))
+    return per_category.withColumn("share", (F.try_divide("revenue", total)).cast("double"))
 
 
 def daily_revenue_running_total(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Daily dish demand per cuisine: history, a seasonal forecast and its backtest.
 
 Demand is the number of order lines naming a dish, per cuisine and day. Days without any line of
-a cuisine count as zero: every cuisine gets a calendar from its first to its last day, generated
-per cuisine row (no cross join), and left-joined to the observed counts.
+a cuisine count as zero: every cuisine gets a calendar from its first day to the last day of all
+data, generated per cuisine row (no cross join), and left-joined to the observed counts.
 
 The forecast for a future day is the mean demand of the same weekday over the last ``weeks``
 weeks of history: restaurant demand is dominated by the weekly cycle, and the mean over several
-weeks smooths single unusual days. Every step is an equi-join or an aggregate over
+weeks smooths single unusual days. Weeks before a cuisine's first day don't count, and a weekday
+without any history takes the cuisine's mean over all days. Every step is an equi-join or an aggregate over
 (cuisine, day) rows, so the cost grows with cuisines times days, not with the order lines.
 """
 
@@ -26,31 +27,28 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
-    """``(category, order_date, items)`` with zero-filled days inside each cuisine's active span."""
+    """``(category, order_date, items)`` with zero-filled days since each cuisine's first one."""
     named = lines.where(F.col("item_id").isNotNull())
     observed = folded_group(named, ["category"], [F.count(F.lit(1)).alias("items")], plain=["order_date"])
-    spans = observed.groupBy("category").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    spans = observed.groupBy("category").agg(F.min("order_date").alias("first"))
+    spans = spans.withColumn("last", observed.agg(F.max("order_date").alias("last")).scalar())
     calendar = spans.select("category", F.explode(F.sequence("first", "last")).alias("order_date"))
     return (_join(calendar, observed, ["category", "order_date"], "left")
             .select("category", "order_date", F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
 
 
-def seasonal_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4, cutoff=None) -> DataFrame:
-    """Forecast ``horizon`` days after ``cutoff`` (default: each cuisine's last day) per cuisine."""
-    ends = history.groupBy("category").agg(F.max("order_date").alias("last"))
-    if cutoff is not None:
-        ends = ends.select("category", F.least("last", F.lit(cutoff).cast("date")).alias("last"))
-        history = _join(history, ends, ["category"]).where(F.col("order_date") <= F.col("last")).drop("last")
-    future = ends.select("category", "last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
+def seasonal_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+    """Forecast the ``horizon`` days after each cuisine's history; ``weeks_used`` days were averaged."""
+    ends = history.groupBy("category").agg(F.max("order_date").alias("last"), F.avg("items").alias("usual"))
+    future = ends.select("category", "last", "usual", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
     future = future.withColumn("forecast_date", F.date_add("last", F.col("ahead")))
-    lags = future.select("category", "forecast_date", "last",
-                         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k"))
-    lags = lags.withColumn("order_date", F.date_sub("forecast_date", F.col("k") * 7)).where(
-        F.col("order_date") <= F.col("last"))
+    past = F.transform(F.sequence(F.lit(1), F.lit(weeks + (horizon - 1) // 7)), lambda k: F.date_sub("forecast_date", k * 7))
+    seen = F.slice(F.filter(past, lambda day: day <= F.col("last")), 1, weeks)
+    lags = future.select("category", "forecast_date", "usual", F.explode(seen).alias("order_date"))
     joined = _join(lags, history, ["category", "order_date"], "left")
     return (joined.groupBy("category", "forecast_date")
-            .agg(F.avg(F.coalesce("items", F.lit(0))).alias("forecast_items"),
-                 F.count(F.lit(1)).alias("weeks_used")))
+            .agg(F.coalesce(F.avg("items"), F.first("usual")).alias("forecast_items"),
+                 F.count("items").alias("weeks_used")))
 
 
 def daily_demand_forecast(lines: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
