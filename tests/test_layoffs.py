@@ -10,6 +10,7 @@ from tests.compare import assert_same
 from tidewell.jobs import layoffs as jobs
 from tidewell.plans import layoffs as plan
 from tidewell.plans import reference_sql
+from tidewell.sources.sinks import write_replace
 from tidewell.sources.tables import LAYOFFS_SCHEMA
 
 EXACT = [
@@ -18,7 +19,7 @@ EXACT = [
     "layoffs_clean_country", "layoffs_parsed_dates", "layoffs_industries", "layoffs_null_sentinels",
     "layoffs_blank_null_pairs", "layoffs_fill_industry", "layoffs_drop_unusable", "layoffs_clean",
     "layoffs_clean_intended", "layoffs_by_country_year", "layoffs_top_companies_per_year",
-    "layoffs_monthly_running_total",
+    "layoffs_monthly_running_total", "layoffs_staging",
 ]
 
 
@@ -111,3 +112,36 @@ def test_clean_job_rerun_gives_same_rows(spark, sf0001, scratch):
     first = jobs.layoffs_clean(spark, sf0001, out_dir=scratch).collect()
     second = jobs.layoffs_clean(spark, sf0001, out_dir=scratch).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_only_the_delete_depends_on_the_mode(spark, odd):
+    before = jobs.layoffs_fill_industry(spark, odd)
+    for mode in ("as_written", "intended"):
+        kept = jobs.layoffs_drop_unusable(spark, odd, mode)
+        assert kept.exceptAll(before).count() == 0
+    empty = "coalesce(total_laid_off, 'NULL') = 'NULL' AND coalesce(percentage_laid_off, 'NULL') = 'NULL'"
+    assert before.count() - kept.count() == before.where(empty).count() > 0
+
+
+def test_existing_working_copy_is_left_alone(spark, odd, scratch):
+    path = f"{scratch}/copy"
+    stored = jobs.layoffs_staging(spark, odd, path).count()
+    with pytest.raises(Exception, match="exist"):
+        jobs.layoffs_staging(spark, odd, path)
+    assert spark.read.parquet(path).count() == stored
+
+
+def test_runs_keep_their_own_results(spark, odd, sf0001):
+    first = jobs.layoffs_clean(spark, odd)
+    rows = first.count()
+    jobs.layoffs_clean(spark, sf0001)
+    assert first.count() == rows
+
+
+def test_failed_replace_keeps_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    write_replace(spark.range(5), path)
+    with pytest.raises(Exception, match="broken on purpose"):
+        write_replace(spark.range(5).selectExpr("if(id < 4, id, raise_error('broken on purpose')) AS id"), path)
+    assert spark.read.parquet(path).count() == 5
+    assert write_replace(spark.read.parquet(path).where("id > 1"), path).count() == 3

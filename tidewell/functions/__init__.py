@@ -4,8 +4,6 @@ from tidewell.functions.parse import (
     CATALOGUE_DATE_FORMATS,
     LAYOFF_DATE_FORMATS,
     parse_date,
-    parse_int,
-    year_of,
 )
 from tidewell.functions.text import (
     fold,
@@ -26,10 +24,8 @@ __all__ = [
     "folded_isin",
     "is_blank",
     "parse_date",
-    "parse_int",
     "replace_text",
     "starts_with_folded",
     "trim_spaces",
     "trim_trailing",
-    "year_of",
 ]

@@ -15,12 +15,6 @@ CATALOGUE_DATE_FORMATS = (LONG_ENGLISH_DATE, US_SHORT_DATE, ISO_DATE)
 LAYOFF_DATE_FORMATS = (US_SHORT_DATE, ISO_DATE)
 
 
-def parse_int(c: ColumnOrName, strict: bool = False, type_name: str = "int") -> Column:
-    """Read text as a whole number. Lenient mode gives NULL for text that is not one."""
-    col = _col(c)
-    return col.cast(type_name) if strict else col.try_cast(type_name)
-
-
 def parse_date(c: ColumnOrName, formats: tuple[str, ...] = CATALOGUE_DATE_FORMATS,
                strict: bool = False) -> Column:
     """Read trimmed text as a date, trying each layout in turn.
@@ -34,8 +28,3 @@ def parse_date(c: ColumnOrName, formats: tuple[str, ...] = CATALOGUE_DATE_FORMAT
         return parsed
     bad = text.isNotNull() & (text != "") & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit("unparseable date: "), text))).otherwise(parsed)
-
-
-def year_of(c: ColumnOrName) -> Column:
-    """Calendar year of a date; NULL for NULL."""
-    return F.year(_col(c))

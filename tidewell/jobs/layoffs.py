@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.plans import layoffs as plan
-from tidewell.session import table_dir
-from tidewell.sources.sinks import write_replace
+from tidewell.session import run_dir
+from tidewell.sources.sinks import save_table, snapshot_table
 from tidewell.sources.tables import read_table
 
 
@@ -83,8 +83,17 @@ def layoffs_fill_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layoffs_drop_unusable(spark: SparkSession, data_dir: str, mode: str = "as_written") -> DataFrame:
-    sentinels = plan.layoffs_null_sentinels(_countries(spark, data_dir), mode)
-    return plan.layoffs_drop_unusable(plan.layoffs_fill_industry(sentinels, mode), mode)
+    """Rows left after the delete; ``mode`` decides only which rows that deletes."""
+    return plan.layoffs_drop_unusable(layoffs_fill_industry(spark, data_dir), mode)
+
+
+def layoffs_staging(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store an unchanged working copy of the raw layoffs as a new table, and read it back.
+
+    Fails if a table exists at ``path``, which stays as it was. Without a path, each run takes a
+    new folder.
+    """
+    return snapshot_table(_raw(spark, data_dir), path or run_dir(spark, "layoffs-staging"))
 
 
 def layoffs_clean(spark: SparkSession, data_dir: str, mode: str = "as_written",
@@ -94,12 +103,9 @@ def layoffs_clean(spark: SparkSession, data_dir: str, mode: str = "as_written",
     The staging copy is the input exactly as delivered; the cleaning plan reads the stored copy,
     so reruns start from the same rows and give the same result.
     """
-    def where(name: str) -> str:
-        return f"{out_dir}/{name}" if out_dir else table_dir(spark, name)
-
     suffix = "" if mode == "as_written" else "_intended"
-    staging = write_replace(_raw(spark, data_dir), where(f"layoff_staging{suffix}"))
-    return write_replace(plan.layoffs_clean(staging, mode), where(f"layoffs_clean{suffix}"))
+    staging = save_table(_raw(spark, data_dir), f"layoff_staging{suffix}", out_dir)
+    return save_table(plan.layoffs_clean(staging, mode), f"layoffs_clean{suffix}", out_dir)
 
 
 def layoffs_clean_intended(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

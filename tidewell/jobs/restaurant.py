@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewell.plans import restaurant as plan
 from tidewell.plans.restaurant import forecast
-from tidewell.session import table_dir
-from tidewell.sources.sinks import write_replace
+from tidewell.sources.sinks import save_table
 from tidewell.sources.tables import read_table, table_path
 from tidewell.streaming.order_stream import read_lines, read_summary, run_order_stream, stream_dir
 
@@ -154,13 +153,10 @@ def restaurant_top_orders_drilldown(spark: SparkSession, data_dir: str, k: int =
     runs once and the stored table cuts the lineage of the later steps. The top-order ids reach
     the breakdown as a semi-join, never through the driver.
     """
-    def where(name: str) -> str:
-        return f"{out_dir}/{name}" if out_dir else table_dir(spark, name)
-
-    lines = write_replace(_lines(spark, data_dir), where("order_lines"))
-    top = write_replace(plan.top_orders_by_spend(lines, k), where("top_orders_by_spend"))
+    lines = save_table(_lines(spark, data_dir), "order_lines", out_dir)
+    top = save_table(plan.top_orders_by_spend(lines, k), "top_orders_by_spend", out_dir)
     mix = plan.orders_category_mix(lines, top)
-    stored = write_replace(mix, where("top_orders_category_mix"))
+    stored = save_table(mix, "top_orders_category_mix", out_dir)
     return stored.orderBy("order_id", "category")
 
 

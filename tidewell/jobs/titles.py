@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.operators import profile
 from tidewell.plans import titles as plan
 from tidewell.plans.titles import predict
-from tidewell.session import table_dir
 from tidewell.sources.constraints import constraint_violations
-from tidewell.sources.sinks import write_replace
+from tidewell.sources.sinks import save_table
 from tidewell.sources.tables import TITLES_SCHEMA, TITLES_WIDTHS, read_table, table_path
 
 
@@ -135,7 +134,8 @@ def director_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_director_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.top_director_per_year(director_movies_by_year(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    return plan.top_director_per_year(plan.director_year_counts(plan.title_directors(raw), plan.titles_stage(raw)))
 
 
 def approx_distinct_directors_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,12 +180,9 @@ def titles_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Violations are written beside the table for review; rows are stored even when a value is
     wider than declared. A row delivered twice is stored once.
     """
-    def where(name: str) -> str:
-        return f"{out_dir}/{name}" if out_dir else table_dir(spark, name)
-
     raw = spark.read.schema(TITLES_SCHEMA).parquet(table_path(data_dir, "titles"))
-    write_replace(constraint_violations(raw, "show_id", TITLES_WIDTHS), where("titles_violations"))
-    return write_replace(raw.distinct(), where("titles_raw"))
+    save_table(constraint_violations(raw, "show_id", TITLES_WIDTHS), "titles_violations", out_dir)
+    return save_table(raw.distinct(), "titles_raw", out_dir)
 
 
 def titles_catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,15 +192,12 @@ def titles_catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | No
     a rerun gives the same rows and never adds imputed countries twice. The raw rows are stored
     once as a typed table first and every output is built from that stored copy.
     """
-    def where(name: str) -> str:
-        return f"{out_dir}/{name}" if out_dir else table_dir(spark, name)
-
     raw = titles_load(spark, data_dir, out_dir)
-    write_replace(plan.title_directors(raw), where("title_directors"))
-    write_replace(plan.title_genres(raw), where("title_genres"))
-    write_replace(plan.title_cast(raw), where("title_cast"))
-    write_replace(plan.title_countries_imputed(raw), where("title_countries"))
-    return write_replace(plan.titles_stage(raw), where("titles_stage"))
+    save_table(plan.title_directors(raw), "title_directors", out_dir)
+    save_table(plan.title_genres(raw), "title_genres", out_dir)
+    save_table(plan.title_cast(raw), "title_cast", out_dir)
+    save_table(plan.title_countries_imputed(raw), "title_countries", out_dir)
+    return save_table(plan.titles_stage(raw), "titles_stage", out_dir)
 
 
 def director_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:

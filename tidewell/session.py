@@ -65,11 +65,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the shared folder."""
-    return os.path.join(shared_dir(spark), "tidewell-tables", name)
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that belongs to this run only."""
     return os.path.join(shared_dir(spark), "tidewell-runs", f"{name}-{uuid.uuid4().hex}")

@@ -2,7 +2,7 @@
 
 Tables are Parquet folders. Spark's commit protocol writes each task's files to a staging area and
 publishes them only when the job commits, so a lost executor makes its tasks rerun instead of
-leaving partial output, and a replaced table is never half old and half new to later readers.
+leaving partial output.
 """
 
 from __future__ import annotations
@@ -11,16 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewell.session import stored
+
 
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` (schema and rows) and return a reader of what was stored."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` (schema and rows) and return a reader of what was stored.
+
+    The rows are first written in full to the shared folder. So a job that fails on the way leaves
+    the old table as it was, and a table can be replaced by rows computed from itself.
+    """
+    writer = stored(df, "replacement").write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def save_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Store a job's output and return what was stored.
+
+    With ``out_dir`` it replaces the table ``name`` there. Otherwise it goes to a new folder under
+    the shared folder, so runs never touch each other's results.
+    """
+    return write_replace(df, f"{out_dir}/{name}") if out_dir else stored(df, name)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema``, matched by name and cast to the target types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -44,11 +59,6 @@ def snapshot_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def insert_select(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """``INSERT INTO target SELECT ...``: the target's rows plus the new rows, duplicates kept."""
-    return target.unionByName(rows.select(*target.columns))
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                properties: dict[str, str] | None = None, num_partitions: int | None = None) -> None:
     """Load rows into a table of an external relational database through JDBC.
