@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidewell.jobs import goods
@@ -13,3 +14,14 @@ from tidewell.plans import reference_sql
 def test_top_products_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(goods.goods_top_products(spark, data_dir), data_dir, reference_sql("goods", "goods_top_products")) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_market_report_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    report = goods.goods_market_report(spark, data_dir)
+    # Sums of fractions depend on their order in the last digits.
+    sql = f"SELECT * REPLACE (round(net_sales) AS net_sales) FROM (\n{reference_sql('goods', 'goods_market_report')})"
+    assert assert_same(report.withColumn("net_sales", F.round("net_sales")), data_dir, sql) > 0
+    sold = spark.read.parquet(f"{data_dir}/lineitem.parquet").agg(F.sum("l_quantity")).first()[0]
+    assert report.agg(F.sum("units")).first()[0] == sold

@@ -19,7 +19,7 @@ EXACT = [
     "layoffs_clean_country", "layoffs_parsed_dates", "layoffs_industries", "layoffs_null_sentinels",
     "layoffs_blank_null_pairs", "layoffs_fill_industry", "layoffs_drop_unusable", "layoffs_clean",
     "layoffs_clean_intended", "layoffs_by_country_year", "layoffs_top_companies_per_year",
-    "layoffs_monthly_running_total", "layoffs_staging",
+    "layoffs_monthly_running_total", "layoffs_staging", "layoffs_company_waves",
 ]
 
 
@@ -145,3 +145,14 @@ def test_failed_replace_keeps_the_old_table(spark, scratch):
         write_replace(spark.range(5).selectExpr("if(id < 4, id, raise_error('broken on purpose')) AS id"), path)
     assert spark.read.parquet(path).count() == 5
     assert write_replace(spark.read.parquet(path).where("id > 1"), path).count() == 3
+
+
+def test_waves_split_only_at_long_gaps(spark):
+    days = [("Acme", dt.date(2022, 1, 1)), ("ACME ", dt.date(2022, 4, 1)), ("Acme", dt.date(2022, 6, 30)),
+            ("Acme", dt.date(2022, 9, 29)), ("Acme", dt.date(2022, 9, 29)), ("Birch", dt.date(2022, 1, 1))]
+    clean = spark.createDataFrame([(c, d, n) for (c, d), n in zip(days, ["5", None, "x", None, None, "7"], strict=True)],
+                                  "company string, date date, total_laid_off string")
+    got = sorted(tuple(r) for r in plan.layoffs_company_waves(clean).collect())
+    assert got == [("ACME ", 1, dt.date(2022, 1, 1), dt.date(2022, 6, 30), 3, 5),
+                   ("ACME ", 2, dt.date(2022, 9, 29), dt.date(2022, 9, 29), 2, None),
+                   ("Birch", 1, dt.date(2022, 1, 1), dt.date(2022, 1, 1), 1, 7)]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_same
 from tidewell.jobs import titles as jobs
+from tidewell.operators.repair import copy_differences, repaired_copy
 from tidewell.plans import reference_sql
 from tidewell.plans import titles as plan
 from tidewell.sources.tables import TITLES_SCHEMA
@@ -22,7 +23,7 @@ EXACT = [
     "director_type_counts", "director_movies_by_year", "top_director_per_year",
     "titles_column_list", "titles_profile_max_lengths", "titles_profile_null_counts",
     "titles_null_mask", "titles_constraint_violations", "titles_load_reconcile",
-    "titles_load_damaged_text", "titles_load", "titles_catalogue_build",
+    "titles_load_damaged_text", "titles_load", "titles_load_repair", "titles_catalogue_build",
 ]
 MAY_BE_EMPTY = {"title_lookup", "title_duplicate_ids", "titles_constraint_violations"}
 ORDERED = {"top_director_per_year": "date_year", "title_shared_names": "title",
@@ -119,3 +120,27 @@ def test_every_wanted_genre_has_a_count(spark):
     directors = spark.createDataFrame([("s1", "A"), ("s2", "A"), ("s3", "B")], "show_id string, director string")
     got = plan.directors_in_all_genres(in_genres, directors, ("Comedies", "Horror Movies", "TV Dramas")).collect()
     assert [r.asDict() for r in got] == [{"director": "A", "no_of_comedy_movies": 1, "no_of_horror_movies": 1, "no_of_tv_dramas": 1}]
+
+
+def test_repair_names_every_kind_of_difference(spark):
+    source = spark.createDataFrame([("a", "x", 1), ("a", "x", 1), ("b", None, 2), ("c", "é", 3), ("d", "", 4)], "k string, t string, n int")
+    copy = spark.createDataFrame([("a", "x", 1), ("c", "?", 9), ("d", None, 4), ("e", "x", 5)], "k string, t string, n long")
+    found = copy_differences(source, copy, "k")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("b", "insert", None), ("c", "update", "t,n"), ("d", "update", "t"), ("e", "delete", None)]
+    repaired = repaired_copy(source, copy, found, "k")
+    assert repaired.schema == source.schema
+    assert sorted(map(tuple, repaired.collect())) == sorted(map(tuple, source.distinct().collect()))
+
+
+def test_csv_delivery_keeps_text_and_sets_wide_rows_aside(spark, scratch):
+    # Made-up rows with everything that is awkward in CSV.
+    rows = [{"show_id": "s1", "title": 'Say ""hi"", "you"', "description": "two\nlines, \\ and é "},
+            {"show_id": "s2", "title": "", "director": None, "rating": " 7 "}, {"show_id": "s2", "title": "", "rating": " 7 "},
+            {"show_id": "s3", "title": "x" * 201}, {"show_id": None, "title": "No id"}]
+    titles = _titles(spark, rows)
+    titles.write.csv(f"{scratch}/csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    table, rejected = jobs.load_csv_delivery(spark, f"{scratch}/csv")
+    assert table.schema == TITLES_SCHEMA and {r.title for r in rejected.collect()} == {"x" * 201, "No id"}
+    assert table.count() == 2
+    assert set(map(tuple, table.union(rejected).collect())) == set(map(tuple, titles.collect()))

@@ -1,4 +1,4 @@
-"""Goods sales reports over ``lineitem``, ``orders`` and ``part``."""
+"""Goods sales reports over ``lineitem``, ``orders``, ``part``, ``customer`` and ``nation``."""
 
 from __future__ import annotations
 
@@ -11,3 +11,8 @@ from tidewell.sources.tables import read_table
 def goods_top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Best-selling products of each product line and year, for range planning."""
     return plan.goods_top_products(*(read_table(spark, data_dir, t) for t in ("lineitem", "orders", "part")), k)
+
+
+def goods_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales, share and growth of every market, for the management of a maker selling abroad."""
+    return plan.goods_market_report(*(read_table(spark, data_dir, t) for t in ("lineitem", "orders", "customer", "nation")))

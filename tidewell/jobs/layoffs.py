@@ -128,5 +128,14 @@ def layoffs_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFra
     return plan.layoffs_monthly_running_total(_intended(spark, data_dir))
 
 
+def layoffs_company_waves(spark: SparkSession, data_dir: str, max_gap_days: int = 90) -> DataFrame:
+    return plan.layoffs_company_waves(_intended(spark, data_dir), max_gap_days)
+
+
 def layoffs_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.layoffs_company_name_clusters(_trimmed(spark, data_dir))
+
+
+def reported_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company name clusters of layoffs typed in by hand from news reports, which hold many misspellings."""
+    return plan.layoffs_company_name_clusters(plan.layoffs_trim_company(read_table(spark, data_dir, "layoffs_reported")))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewell.plans import restaurant as plan
 from tidewell.plans.restaurant import forecast
+from tidewell.session import run_dir
 from tidewell.sources.sinks import save_table
 from tidewell.sources.tables import read_table, table_path
-from tidewell.streaming.order_stream import read_lines, read_summary, run_order_stream, stream_dir
+from tidewell.streaming.order_stream import read_lines, read_summary, run_order_stream
 
 
 def _menu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,25 +161,24 @@ def restaurant_top_orders_drilldown(spark: SparkSession, data_dir: str, k: int =
     return stored.orderBy("order_id", "category")
 
 
-def _run_stream(spark: SparkSession, data_dir: str) -> str:
-    source = table_path(data_dir, "order_details")
-    out = stream_dir(spark, source)
-    run_order_stream(spark, source, out, menu_path=table_path(data_dir, "menu_items"))
+def _run_stream(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    out = out_dir or run_dir(spark, "order-stream")
+    run_order_stream(spark, table_path(data_dir, "order_details"), out, table_path(data_dir, "menu_items"))
     return out
 
 
-def order_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest ``order_details`` as a stream into the clean lines table and return that table.
 
-    The stream resumes from its checkpoint, so running the job again only processes files that
-    arrived since, and the table never holds a line twice.
+    With ``out_dir`` the stream goes on where the last run there stopped: it reads only files that
+    arrived since, and the table never holds a line twice. Otherwise it starts anew.
     """
-    return read_lines(spark, _run_stream(spark, data_dir))
+    return read_lines(spark, _run_stream(spark, data_dir, out_dir))
 
 
-def daily_order_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the order stream and return its running daily summary."""
-    return read_summary(spark, _run_stream(spark, data_dir))
+def daily_order_stream_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the order stream, as ``order_lines_stream_ingest`` does, and return its daily summary."""
+    return read_summary(spark, _run_stream(spark, data_dir, out_dir))
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:

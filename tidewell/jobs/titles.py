@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewell.operators import profile
+from tidewell.operators.repair import copy_differences, repaired_copy
 from tidewell.plans import titles as plan
 from tidewell.plans.titles import predict
+from tidewell.session import run_dir, stored
 from tidewell.sources.constraints import constraint_violations
-from tidewell.sources.sinks import save_table
+from tidewell.sources.csv import read_csv
+from tidewell.sources.sinks import recreate_table, save_table, snapshot_table, write_append
 from tidewell.sources.tables import TITLES_SCHEMA, TITLES_WIDTHS, read_table, table_path
 
 
@@ -185,6 +189,36 @@ def titles_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return save_table(raw.distinct(), "titles_raw", out_dir)
 
 
+def titles_load_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the lossy copy ``titles_loaded`` back in line with ``titles``; returns what was changed.
+
+    The repaired table is stored and compared with the source once more: a difference left is an error.
+    """
+    source, copy = _raw(spark, data_dir), read_table(spark, data_dir, "titles_loaded")
+    changes = save_table(copy_differences(source, copy, "show_id"), "titles_repairs", out_dir)
+    repaired = save_table(repaired_copy(source, copy, changes, "show_id"), "titles_repaired", out_dir)
+    if not copy_differences(source, repaired, "show_id").isEmpty():
+        raise RuntimeError("the repaired titles still differ from their source")
+    return changes
+
+
+def load_csv_delivery(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a catalogue delivered as CSV; returns the typed table and the quarantined rows.
+
+    Rows without an id, or with text wider than declared, go to quarantine whole. The others are
+    appended to a new typed table. Types are declared, never guessed, and a row delivered twice is
+    stored once. Every run has its own folder.
+    """
+    folder = run_dir(spark, "titles-delivery")
+    fits = F.col("show_id").isNotNull()
+    for column, width in TITLES_WIDTHS.items():
+        fits &= F.coalesce(F.char_length(column) <= width, F.lit(True))
+    delivered = stored(read_csv(spark, csv_path, TITLES_SCHEMA).distinct().withColumn("fits", fits), "titles-csv")
+    rejected = snapshot_table(delivered.where(~F.col("fits")).drop("fits"), f"{folder}/quarantine")
+    recreate_table(spark, f"{folder}/titles", TITLES_SCHEMA)
+    return write_append(delivered.where("fits"), f"{folder}/titles", TITLES_SCHEMA), rejected
+
+
 def titles_catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole catalogue job: write the bridges, the imputed country bridge and the stage table.
 
@@ -210,3 +244,8 @@ def title_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.title_country_predictor(plan.unique_titles(_raw(spark, data_dir)))
+
+
+def regional_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same prediction for the regional catalogue, whose people mostly work in one country."""
+    return predict.title_country_predictor(plan.unique_titles(read_table(spark, data_dir, "titles_regional")))

@@ -5,7 +5,7 @@ A sale is a row of ``lineitem``; its day is that of its order, and its product a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,34 @@ def goods_top_products(lineitem: DataFrame, orders: DataFrame, part: DataFrame,
     return (sold.join(products, "p_partkey").withColumn("position", F.row_number().over(best))
             .where(F.col("position") <= k)
             .select("line", "sales_year", "position", "p_partkey", "product_name", "units"))
+
+
+def goods_market_report(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Yearly sales of every market (the customer's nation), with share and growth.
+
+    ``share`` is the market's part of the year's sales, and ``growth`` the change against the year
+    before. Either is null if its divisor is missing or 0. Sales whose market or year is unknown
+    count under null, so units always add up to those of all sales. A null price or quantity
+    counts as 0, and so does a null discount.
+
+    Sales are summed per order before they meet the orders, and per customer and year before they
+    meet the customers, so no join handles single sales, and a busy customer is a few rows.
+    """
+    def or_zero(column: str) -> Column:
+        return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+
+    sums = [F.sum("net_sales").alias("net_sales"), F.sum("units").alias("units")]
+    per_order = (lineitem.select(F.col("l_orderkey").alias("o_orderkey"), or_zero("l_quantity").alias("units"),
+                                 (or_zero("l_extendedprice") * (1 - or_zero("l_discount"))).alias("net_sales"))
+                 .groupBy("o_orderkey").agg(*sums))
+    dated = orders.select("o_orderkey", F.col("o_custkey").alias("c_custkey"), F.year("o_orderdate").alias("sales_year"))
+    per_customer = per_order.join(dated, "o_orderkey", "left").groupBy("c_custkey", "sales_year").agg(*sums)
+    per_market = (per_customer.join(customer.select("c_custkey", F.col("c_nationkey").alias("n_nationkey")), "c_custkey", "left")
+                  .join(nation.select("n_nationkey", F.col("n_name").alias("market")), "n_nationkey", "left")
+                  .groupBy("market", "sales_year").agg(*sums))
+    by_year = Window.partitionBy("market").orderBy("sales_year")
+    before = F.when(F.lag("sales_year").over(by_year) == F.col("sales_year") - 1, F.lag("net_sales").over(by_year))
+    return per_market.select(
+        "market", "sales_year", "net_sales", "units",
+        F.try_divide("net_sales", F.sum("net_sales").over(Window.partitionBy("sales_year"))).alias("share"),
+        (F.try_divide(F.col("net_sales"), before) - 1).alias("growth"))

@@ -20,7 +20,7 @@ comments describe. Text keys compare ignoring case and trailing spaces throughou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.parse import LAYOFF_DATE_FORMATS, parse_date
@@ -200,6 +200,28 @@ def layoffs_monthly_running_total(clean: DataFrame) -> DataFrame:
     return running_total(monthly, "month", "monthly_total", "running_total", F.year("month"))
 
 
+def layoffs_company_waves(clean: DataFrame, max_gap_days: int = 90) -> DataFrame:
+    """Each company's layoffs in waves: who cut once, and who keeps cutting.
+
+    A layoff belongs to the wave of the company's previous one if at most ``max_gap_days`` lie
+    between them. Layoffs are first summed per company and day, so a company's series holds at
+    most one row per calendar day, however many layoffs it has.
+    """
+    dated = clean.where(F.col("company").isNotNull() & F.col("date").isNotNull())
+    daily = dated.groupBy(fold("company").alias("__k"), "date").agg(
+        F.min("company").alias("company"), F.count(F.lit(1)).alias("events"), F.sum(laid_off_count()).alias("laid_off"))
+    of_company = Window.partitionBy("__k")
+    in_order = of_company.orderBy("date")
+    starts = F.coalesce(F.date_diff("date", F.lag("date").over(in_order)) > max_gap_days, F.lit(True))
+    return (daily.withColumn("starts", starts.cast("int"))
+            .select("__k", "date", "events", "laid_off", F.min("company").over(of_company).alias("company"),
+                    F.sum("starts").over(in_order).cast("int").alias("wave"))
+            .groupBy("__k", "wave")
+            .agg(F.min("company").alias("company"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.sum("events").alias("events"), F.sum("laid_off").alias("total_laid_off"))
+            .select("company", "wave", "first_date", "last_date", "events", "total_laid_off"))
+
+
 def _missing(c: str) -> Column:
     return F.col(c).isNull() | (fold(c) == "null")
 

@@ -3,70 +3,85 @@
 Order lines arrive in files, some lines more than once (exact copies) and some days late. The job
 reads them with Structured Streaming and handles each micro-batch in ``foreachBatch``:
 
-1. Copies inside the batch are removed with a key-only ``distinct``.
-2. Lines already stored are removed by an anti-join against the lines table, restricted by a
-   semi-join to the batch's order dates. The table is partitioned by ``order_date`` and copies
-   share their date, so only those partitions are read. The stored table is the dedup state:
-   no streaming state grows with the data, and a copy is recognised however late it arrives.
-3. The batch's contribution to the daily summary (new distinct orders, lines, named items and
-   spend per day) is appended to a small delta log, tagged with the batch id.
-4. The new lines are appended to the lines table, one file per day per batch.
-
-The summary is the sum of the delta log after dropping repeated (batch, day) rows. The streaming
-checkpoint records which files each batch read; after a failure Spark replays the unfinished
-batch with the same files. If the failure came before step 4, the replay computes the same delta
-again (dropped as a repeat on read); if it came after, every line is already stored, so the replay
-adds nothing. Restarting any number of times gives the same tables, with no line lost or counted
-twice.
+1. Copies inside the batch are removed, and so are lines already stored. The stored table is the
+   dedup state: no streaming state grows with the data, and a copy is recognised however late it
+   arrives. Copies share their date, so only the days of the batch are read.
+2. The new lines go to a folder of their own, in subfolders by month and files sorted by day. So
+   whole months are skipped by name and other days by the files' statistics. Tasks take equal
+   ranges of day and line id, which spreads a large day over several of them.
+3. What these lines add to the daily summary (orders, lines, named items, spend) is stored likewise.
+4. One row in the table of commits makes both visible.
+
+Readers see only what a commit names. After a failure Spark replays the unfinished batch with the
+same files: without its commit the batch is written again under a new name, and what the failed
+attempt left is never read; with it there is nothing to do. So no line is lost or counted twice,
+whenever the job stops, and no stored file is ever changed.
 """
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.session import shared_dir
 from tidewell.sources.tables import MENU_SCHEMA, ORDER_DETAILS_SCHEMA
 
-LINE_COLUMNS = [f.name for f in ORDER_DETAILS_SCHEMA.fields]
-ORDER_DETAILS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_DETAILS_SCHEMA.fields)
-SUMMARY_COLUMNS = ["order_date", "orders", "lines", "items", "spend"]
-# Version of the stored layout (lines table, delta log, checkpoint). It is part of the output folder
-# name, so a stream never resumes from state written in another layout.
-LAYOUT_VERSION = 2
-
-
-def stream_dir(spark: SparkSession, source_path: str) -> str:
-    """Output folder of the stream reading ``source_path``, under the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(source_path).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "tidewell-streams", f"order-lines-v{LAYOUT_VERSION}-{digest}")
-
-
-def _ensure_table(spark: SparkSession, path: str, schema: str, partition_by: list[str]) -> None:
-    """Create an empty table at ``path`` unless one is there, so batches never test for it."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return
-    except Exception as exc:
-        text = str(exc)
-        if not any(m in text for m in ("PATH_NOT_FOUND", "does not exist")):
-            raise
-    writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def summary_delta(fresh: DataFrame, known_orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """Per order date, what newly stored lines add: orders not seen before, lines, items, spend."""
-    new_orders = (fresh.select("order_date", "order_id").distinct()
-                  .join(known_orders, ["order_date", "order_id"], "left_anti")
+STORED_LINE_SCHEMA = T.StructType([*ORDER_DETAILS_SCHEMA.fields, T.StructField("order_month", T.StringType())])
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("order_date", T.DateType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("items", T.LongType()),
+    T.StructField("spend", T.DecimalType(20, 2)),
+])
+COMMIT_SCHEMA = T.StructType([T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
+def _month_name(day: dt.date) -> str:
+    return f"{day:%Y-%m}"
+
+
+def _create_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
+    """Create the folder of a partitioned table; one that is there stays as it is."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
+
+
+def _commits(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(out_dir, "commits"))
+
+
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(T.StructType([*schema.fields, COMMIT_SCHEMA["attempt"]])).parquet(os.path.join(out_dir, table))
+    return rows.join(_commits(spark, out_dir), "attempt", "left_semi").select(*schema.fieldNames())
+
+
+def read_lines(spark: SparkSession, out_dir: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """All order lines ingested so far, each once; with ``days``, only those days are read."""
+    lines = _committed(spark, out_dir, "lines", STORED_LINE_SCHEMA)
+    if days is not None:
+        lines = lines.where(F.col("order_month").isin(sorted({_month_name(d) for d in days})) & F.col("order_date").isin(days))
+    return lines.select(*ORDER_DETAILS_SCHEMA.fieldNames())
+
+
+def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Orders, lines, named items and spend per day, over all lines ingested so far."""
+    return _committed(spark, out_dir, "daily", SUMMARY_SCHEMA).groupBy("order_date").agg(
+        F.sum("orders").alias("orders"), F.sum("lines").alias("lines"), F.sum("items").alias("items"),
+        F.sum("spend").cast("decimal(20,2)").alias("spend"))
+
+
+def summary_delta(fresh: DataFrame, known: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per order date, what new lines add: orders not among the ``known`` lines, lines, items, spend."""
+    order = ["order_date", "order_id"]
+    new_orders = (fresh.select(*order).distinct().join(known.select(*order), order, "left_anti")
                   .groupBy("order_date").agg(F.count(F.lit(1)).alias("orders")))
-    priced = fresh.join(menu.select("menu_item_id", "price"), fresh["item_id"] == F.col("menu_item_id"), "left")
+    priced = fresh.join(menu.select("menu_item_id", "price"), F.col("item_id") == F.col("menu_item_id"), "left")
     per_day = priced.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("item_id").alias("items"),
@@ -76,75 +91,60 @@ def summary_delta(fresh: DataFrame, known_orders: DataFrame, menu: DataFrame) ->
 
 
 class OrderLineSink:
-    """The ``foreachBatch`` handler: dedup against the stored lines, log the delta, append."""
+    """The ``foreachBatch`` handler: store a batch's new lines and their summary, then commit both."""
 
-    def __init__(self, lines_path: str, summary_path: str | None, menu_path: str | None):
-        self.lines_path = lines_path
-        self.summary_path = summary_path
+    def __init__(self, out_dir: str, menu_path: str):
+        self.out_dir = out_dir
         self.menu_path = menu_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = batch.select(*LINE_COLUMNS).distinct()
-        dates = arrived.select("order_date").distinct()
-        stored = (spark.read.schema(ORDER_DETAILS_SCHEMA).parquet(self.lines_path)
-                  .join(dates, "order_date", "left_semi")
-                  .select("order_date", "order_details_id", "order_id"))
-        fresh = arrived.join(stored.select("order_date", "order_details_id"),
-                             ["order_date", "order_details_id"], "left_anti").persist()
-        known_orders = stored.select("order_date", "order_id").distinct()
-        try:
-            if self.summary_path and self.menu_path:
-                menu = spark.read.schema(MENU_SCHEMA).parquet(self.menu_path)
-                delta = summary_delta(fresh, known_orders, menu).withColumn("batch_id", F.lit(batch_id))
-                delta.coalesce(1).write.mode("append").parquet(self.summary_path)
-            (fresh.repartition("order_date").write.mode("append")
-             .partitionBy("order_date").parquet(self.lines_path))
-        finally:
-            fresh.unpersist()
-
-
-def start_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str | None = None,
+        if not _commits(spark, self.out_dir).where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
+        lines_path, daily_path = (os.path.join(self.out_dir, t, f"attempt={attempt}") for t in ("lines", "daily"))
+
+        # At most one value per calendar day, so the list stays short.
+        days = [row.order_date for row in batch.select("order_date").distinct().collect()]
+        known = read_lines(spark, self.out_dir, days)
+        fresh = batch.select(*ORDER_DETAILS_SCHEMA.fieldNames()).distinct().join(
+            known.select("order_date", "order_details_id"), ["order_date", "order_details_id"], "left_anti")
+        (fresh.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+         .repartitionByRange("order_date", "order_details_id").sortWithinPartitions("order_month", "order_date")
+         .write.partitionBy("order_month").parquet(lines_path))
+
+        written = spark.read.schema(ORDER_DETAILS_SCHEMA).parquet(lines_path)
+        menu = spark.read.schema(MENU_SCHEMA).parquet(self.menu_path)
+        summary_delta(written, known, menu).write.parquet(daily_path)
+        (spark.createDataFrame([(attempt, batch_id)], COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").partitionBy("batch_id").parquet(os.path.join(self.out_dir, "commits")))
+
+
+def start_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest (and, given the menu, the summary) stream from ``source_path``.
+    """Start the stream from ``source_path``, a folder that receives files or a single file.
 
     ``available_now`` processes everything present and stops; otherwise the stream keeps running
-    and picks up new files as they land.
+    and picks up new files as they land. A stream started again with the same ``out_dir`` goes on
+    where it stopped. It reads every file once, so new lines must come in new files.
     """
+    _create_table(spark, os.path.join(out_dir, "lines"),
+                  T.StructType([*STORED_LINE_SCHEMA.fields, COMMIT_SCHEMA["attempt"]]), "attempt")
+    _create_table(spark, os.path.join(out_dir, "daily"),
+                  T.StructType([*SUMMARY_SCHEMA.fields, COMMIT_SCHEMA["attempt"]]), "attempt")
+    _create_table(spark, os.path.join(out_dir, "commits"), COMMIT_SCHEMA, "batch_id")
     reader = spark.readStream.schema(ORDER_DETAILS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source_path):
-        # A table stored as one file: watch its folder for that file name only.
-        folder, name = os.path.split(os.path.abspath(source_path))
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source_path)
-    _ensure_table(spark, os.path.join(out_dir, "lines"), ORDER_DETAILS_DDL, ["order_date"])
-    sink = OrderLineSink(os.path.join(out_dir, "lines"),
-                         os.path.join(out_dir, "daily_summary") if menu_path else None, menu_path)
-    writer = (stream.writeStream.foreachBatch(sink)
+    # Streams accept a single file only as a pattern; this one matches just the path itself.
+    source = source_path.rstrip("/")
+    writer = (reader.parquet(f"{source[:-1]}[{source[-1]}]").writeStream.foreachBatch(OrderLineSink(out_dir, menu_path))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def run_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str | None = None,
+def run_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Process every file present at ``source_path`` and stop."""
-    query = start_order_stream(spark, source_path, out_dir, menu_path, max_files_per_trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(ORDER_DETAILS_SCHEMA).parquet(os.path.join(out_dir, "lines")).select(*LINE_COLUMNS)
-
-
-def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The daily summary: the delta log with replayed (batch, day) rows dropped, summed per day."""
-    deltas = spark.read.parquet(os.path.join(out_dir, "daily_summary")).dropDuplicates(["batch_id", "order_date"])
-    return deltas.groupBy("order_date").agg(
-        F.sum("orders").alias("orders"), F.sum("lines").alias("lines"), F.sum("items").alias("items"),
-        F.sum("spend").cast("decimal(20,2)").alias("spend")).select(*SUMMARY_COLUMNS)
+    start_order_stream(spark, source_path, out_dir, menu_path, max_files_per_trigger).awaitTermination()
