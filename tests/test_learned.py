@@ -3,13 +3,15 @@ predictor on held-out titles, and the demand forecast on held-out days."""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import math
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.compare import duckdb_rows
+from tests.conftest import data_root
 from tidewell.jobs import restaurant as r_jobs
 from tidewell.jobs import titles as t_jobs
 from tidewell.plans import restaurant as r_plan
@@ -90,27 +92,36 @@ def test_demand_forecast_backtest_and_shape(spark, sf001):
     assert score.seasonal_mae <= score.last_day_mae * 1.25
 
 
-def test_top_countries_match_sorting_each_vector(spark):
+def test_top_countries_match_plain_naive_bayes(spark):
     # Small made-up titles; three countries, so every rank of k=3 is filled.
     rows = [("a", "France", ["word=wine", "word=paris"]), ("b", "France", ["word=wine"]),
             ("c", "Japan", ["word=tokyo", "word=sushi"]), ("d", "Japan", ["word=sushi"]),
             ("e", "Brazil", ["word=samba"]), ("f", "Brazil,Japan", ["word=samba", "word=sushi"])]
     train = predict.training_rows(spark.createDataFrame(rows, "show_id string, country string, tokens array<string>"))
-    model = predict.fit_country_model(train, num_features=64)
-    query = spark.createDataFrame([("x", None, ["word=wine"]), ("y", None, ["word=sushi", "word=samba"]),
-                                   ("z", None, []), ("w", None, ["word=unseen"])],
-                                  "show_id string, country string, tokens array<string>")
-    got = {(r.show_id, r.rank): (r.country, r.probability) for r in predict.top_countries(model, query, 3).collect()}
-    labels = model.stages[0].labels
-    scored = PipelineModel(stages=model.stages[1:]).transform(query).select("show_id", "probability").collect()
-    want = {}
-    for r in scored:
-        order = sorted(zip(r.probability.toArray(), labels), key=lambda pc: (-pc[0], pc[1]))[:3]
-        for rank, (prob, country) in enumerate(order, start=1):
-            want[(r.show_id, rank)] = (country, prob)
-    assert got.keys() == want.keys()
-    for key, (country, prob) in want.items():
-        assert got[key][0] == country and abs(got[key][1] - prob) < 1e-12
+    titles = {"x": ["word=wine"], "y": ["word=sushi", "word=samba"], "z": [], "w": ["word=unseen", "word=wine", "word=wine"]}
+    query = spark.createDataFrame(list(titles.items()), "show_id string, tokens array<string>")
+    labelled = [(c.lower(), t) for _, countries, t in rows for c in countries.split(",")]
+    known = {w for _, t in labelled for w in t}
+    for smoothing in (0.01, 1.0):
+        model = dataclasses.replace(predict.count_tokens(train), smoothing=smoothing)
+        got = {(r.show_id, r.rank): (r.country, r.probability) for r in predict.top_countries(model, query, 3).collect()}
+        assert len(got) == 3 * len(titles)
+        for show_id, tokens in titles.items():
+            score = {}
+            for country in ("brazil", "france", "japan"):
+                words = [w for c, t in labelled if c == country for w in t]
+                score[country] = sum(c == country for c, _ in labelled) * math.prod(
+                    (words.count(w) + smoothing) / (len(words) + smoothing * len(known)) for w in tokens if w in known)
+            order = sorted(score, key=lambda c: (-round(score[c], 12), c))
+            for rank, country in enumerate(order, start=1):
+                assert got[show_id, rank][0] == country
+                assert abs(got[show_id, rank][1] - score[country] / sum(score.values())) < 1e-9
+
+
+def test_country_predictor_learns_where_people_work(spark):
+    titles = spark.read.parquet(os.path.join(data_root(), "sf0.1", "titles_regional.parquet")).distinct()
+    score = predict.evaluate_country_predictor(titles).first()
+    assert score.top1_hit_rate > 0.8 > score.baseline_hit_rate + 0.5
 
 
 def test_demand_forecast_of_made_up_orders(spark):
@@ -125,3 +136,8 @@ def test_demand_forecast_of_made_up_orders(spark):
     assert found == {(c, d): v for d in ahead for c, v in (("weekly", 2 + 10 * (d.weekday() >= 5)), ("ended", 0), ("new", 1))}
     score = forecast.demand_forecast_backtest(lines.where("category = 'weekly'")).first()
     assert score.seasonal_mae < score.last_day_mae
+
+
+def test_country_predictor_without_labelled_titles(spark, sf0001):
+    titles = spark.read.parquet(os.path.join(sf0001, "titles.parquet"))
+    assert t_jobs.predict.title_country_predictor(titles.where("country IS NULL")).count() == 0

@@ -1,25 +1,25 @@
 """Predict the production countries of titles whose country is missing.
 
-A multinomial Naive Bayes model (Spark ML) learns from titles that list their countries. Each
+A multinomial Naive Bayes model learns from titles that list their countries. Each
 title becomes a bag of tokens: its directors, cast members and genres as whole names, and the
 words of its description. A title listing several countries contributes one training row per
-country. Token bags are hashed into a fixed number of features, so the model the driver holds is
-bounded by ``num_features`` times the number of countries, whatever the size of the catalogue;
-training is one distributed aggregation and scoring a map over the titles.
+country. The model is a table of token counts per country, which Spark joins to the tokens of the
+titles in question. So every name keeps counts of its own, however large the catalogue grows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass, replace
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import fold
+from tidewell.session import stored
 
-NUM_FEATURES = 1 << 15
+# From trusting every name to trusting only how common a country is.
+SMOOTHINGS = (0.01, 1.0, 1e4)
 
 
 def _names(col: str, prefix: str) -> Column:
@@ -30,7 +30,7 @@ def _names(col: str, prefix: str) -> Column:
 def title_tokens(titles: DataFrame) -> DataFrame:
     """``(show_id, tokens)``: name tokens of directors, cast and genres, and description words."""
     words = F.filter(F.split(F.lower(F.coalesce(F.col("description"), F.lit(""))), r"[^\p{L}\p{N}]+"),
-                     lambda t: F.length(t) > 2)
+                     lambda t: t != "")
     tokens = F.concat(_names("director", "director="), _names("cast", "cast="), _names("listed_in", "genre="),
                       F.transform(words, lambda t: F.concat(F.lit("word="), t)))
     return titles.select("show_id", "country", tokens.alias("tokens")).distinct()
@@ -44,32 +44,80 @@ def training_rows(tokens: DataFrame) -> DataFrame:
         F.col("country_label") != "")
 
 
-def fit_country_model(train: DataFrame, num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> PipelineModel:
-    indexer = StringIndexer(inputCol="country_label", outputCol="label", handleInvalid="skip")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    bayes = NaiveBayes(modelType="multinomial", smoothing=smoothing)
-    # The indexer and the model each pass over the rows; keep them cached (spilling to disk when
-    # large) so the tokenising and dedup run once.
-    train = train.persist()
-    try:
-        return Pipeline(stages=[indexer, hashing, bayes]).fit(train)
-    finally:
-        train.unpersist()
+@dataclass
+class CountryModel:
+    """``counts`` holds how often each token occurs with each country.
+
+    ``countries`` holds name, titles and tokens of each country, and ``vocabulary`` the number of
+    distinct tokens.
+    """
+
+    counts: DataFrame
+    countries: list[tuple[str, int, int]]
+    vocabulary: int
+    smoothing: float = SMOOTHINGS[0]
+
+
+def count_tokens(train: DataFrame) -> CountryModel:
+    """Count tokens per country. The driver receives two numbers per country, never tokens."""
+    counts = stored(train.select("country_label", F.explode("tokens").alias("token"))
+                    .groupBy("token", "country_label").agg(F.count(F.lit(1)).alias("n")), "country-tokens")
+    totals = counts.groupBy("country_label").agg(F.sum("n").alias("tokens"))
+    countries = (train.groupBy("country_label").agg(F.count(F.lit(1)).alias("titles")).join(totals, "country_label", "left")
+                 .orderBy("country_label").collect())
+    return CountryModel(counts, [(c.country_label, c.titles, c.tokens or 0) for c in countries],
+                        max(counts.select("token").distinct().count(), 1))
+
+
+def fit_country_model(train: DataFrame) -> CountryModel:
+    """Model of all training rows, with the smoothing that predicts a fifth of them best from the rest."""
+    held = _one_in(5, "smoothing")
+    trial, test = count_tokens(train.where(~held)), train.where(held)
+    hits = {s: _hits(replace(trial, smoothing=s), test).count() for s in SMOOTHINGS}
+    return replace(count_tokens(train), smoothing=max(SMOOTHINGS, key=lambda s: hits[s]))
+
+
+def _one_in(parts: int, purpose: str) -> Column:
+    return F.pmod(F.xxhash64("show_id", F.lit(purpose)), F.lit(parts)) == 0
+
+
+def _hits(model: CountryModel, labelled: DataFrame) -> DataFrame:
+    """Titles whose most probable country is one of those listed."""
+    best = top_countries(model, labelled.select("show_id", "tokens").distinct(), 1)
+    return best.join(labelled.select("show_id", F.col("country_label").alias("country")), ["show_id", "country"], "left_semi")
 
 
-def top_countries(model: PipelineModel, tokens: DataFrame, k: int = 3) -> DataFrame:
+def top_countries(model: CountryModel, tokens: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most probable countries per title: ``(show_id, rank, country, probability)``.
 
-    Ranking happens inside each row: the probability vector (one entry per country) becomes an
-    array of ``(-probability, country)`` structs, sorted and cut to ``k``, so ties go to the
-    smaller country name and no row per title and country is ever shuffled.
+    Tokens that the model has never seen say nothing. Ranking happens inside each row, over one
+    entry per country, and ties go to the smaller country name.
     """
-    labels = F.array(*[F.lit(label) for label in model.stages[0].labels])
-    scored = PipelineModel(stages=model.stages[1:]).transform(tokens)
-    ranked = F.transform(vector_to_array("probability"), lambda p, i: F.struct(
-        (-p).alias("neg"), F.element_at(labels, i + 1).alias("country"), p.alias("probability")))
-    best = scored.select("show_id", F.posexplode(F.slice(F.array_sort(ranked), 1, k)).alias("pos", "c"))
-    return best.select("show_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.country", "c.probability")
+    # Next to its weights, every known token has a weight of 1 under no country: their sum counts them.
+    weights = model.counts.select("token", "country_label", F.log(F.col("n") / model.smoothing + 1).alias("weight"))
+    weights = weights.unionByName(model.counts.select("token").distinct().select(
+        "token", F.lit("").alias("country_label"), F.lit(1.0).alias("weight")))
+    sums = (tokens.select("show_id", F.explode("tokens").alias("token")).join(weights, "token")
+            .groupBy("show_id", "country_label").agg(F.sum("weight").alias("weight"))
+            .groupBy("show_id").agg(F.map_from_entries(F.collect_list(F.struct("country_label", "weight"))).alias("sums")))
+
+    def sum_of(label: Column | str) -> Column:
+        return F.coalesce(F.try_element_at("sums", F.lit(label) if isinstance(label, str) else label), F.lit(0.0))
+
+    countries = F.array(*[
+        F.struct(F.lit(name).alias("country"), F.lit(log(titles)).alias("prior"),
+                 F.lit(log(of_country / model.smoothing + model.vocabulary)).alias("cost"))
+        for name, titles, of_country in model.countries]).cast("array<struct<country: string, prior: double, cost: double>>")
+    scores = F.transform(countries, lambda c: F.struct(
+        (sum_of("") * c["cost"] - c["prior"] - sum_of(c["country"])).alias("loss"), c["country"].alias("country")))
+    scored = tokens.select("show_id").distinct().join(sums, "show_id", "left").select(
+        "show_id", F.array_sort(scores).alias("ranked"))
+    likelihood = F.transform("ranked", lambda c: F.exp(F.get("ranked", F.lit(0))["loss"] - c["loss"]))
+    total = F.aggregate(likelihood, F.lit(0.0), lambda x, y: x + y)
+    best = scored.select("show_id", "ranked", total.alias("total")).select(
+        "show_id", "ranked", "total", F.posexplode(F.slice("ranked", 1, k)).alias("pos", "c"))
+    return best.select("show_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.country",
+                       (F.exp(F.get("ranked", F.lit(0))["loss"] - F.col("c.loss")) / F.col("total")).alias("probability"))
 
 
 def title_country_predictor(titles: DataFrame, k: int = 3) -> DataFrame:
@@ -88,11 +136,8 @@ def evaluate_country_predictor(titles: DataFrame, test_fraction_mod: int = 5) ->
     tokens = title_tokens(titles)
     rows = training_rows(tokens)
     held = F.pmod(F.xxhash64("show_id"), F.lit(test_fraction_mod)) == 0
-    model = fit_country_model(rows.where(~held))
-    test_titles = tokens.where(F.col("country").isNotNull() & held)
     truth = rows.where(held).select("show_id", F.col("country_label").alias("truth"))
-    best = top_countries(model, test_titles, 1).select("show_id", "country")
-    hits = best.join(truth, (best["show_id"] == truth["show_id"]) & (best["country"] == truth["truth"]), "left_semi")
+    hits = _hits(fit_country_model(rows.where(~held)), rows.where(held))
     common = (rows.where(~held).groupBy("country_label").count()
               .orderBy(F.desc("count"), "country_label").limit(1).select(F.col("country_label").alias("truth")))
     baseline_hits = truth.join(common, "truth", "left_semi").select("show_id").distinct()
