@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tidewell.jobs import layoffs as jobs
+from tidewell.operators.dedup import surplus_rows
 from tidewell.plans import layoffs as plan
 from tidewell.plans import reference_sql
 from tidewell.sources.sinks import write_replace
@@ -58,6 +60,12 @@ def test_partition_law_with_repeated_copies(spark):
     assert sorted(r.rn for r in surplus) == [2, 3, 4, 5]
 
 
+def test_surplus_ranks_of_a_row_with_very_many_copies(spark):
+    copies = spark.range(25_001).select(F.lit("a").alias("k"))
+    found = surplus_rows(copies, ["k"], []).agg(F.count("*"), F.count_distinct("rn"), F.min("rn"), F.max("rn")).first()
+    assert tuple(found) == (25_000, 25_000, 2, 25_001)
+
+
 def test_country_dots_only_for_united_states(spark):
     df = _rows(spark, [("A", None, None, None, None, None, None, "United States.."),
                        ("B", None, None, None, None, None, None, "Land Rep.")])

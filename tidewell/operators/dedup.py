@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.text import fold
 
 KeySpec = str | Column
+RANK_CHUNK = 10_000  # ranks of a repeated row that are held in one array
 
 
 def key_columns(keys: Sequence[KeySpec], folded: bool) -> list[Column]:
@@ -63,8 +64,10 @@ def surplus_rows(df: DataFrame, keys: Sequence[KeySpec], order: Sequence[Column]
     ranged = counted.withColumn("__last", F.sum("__copies").over(w))
     first_surplus = F.greatest(F.col("__last") - F.col("__copies") + 1, F.lit(2))
     ranged = ranged.where(F.col("__last") >= 2)
-    return (ranged
-            .withColumn(rank_col, F.explode(F.sequence(first_surplus, F.col("__last"))))
+    chunk = F.explode(F.sequence(first_surplus, F.col("__last"), F.lit(RANK_CHUNK).cast("bigint")))
+    ranks = F.sequence("__from", F.least(F.col("__from") + RANK_CHUNK - 1, "__last"))
+    return (ranged.withColumn("__from", chunk)
+            .withColumn(rank_col, F.explode(ranks))
             .select(*cols, F.col(rank_col).cast("int").alias(rank_col)))
 
 
