@@ -30,7 +30,8 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Sums of fractions depend on their order in the last of their 16 digits.
+        return None if math.isnan(v) else round(float(f"{v:.13g}"), 6)
     if isinstance(v, dt.datetime):
         return v.date() if v.time() == dt.time() else v
     return v

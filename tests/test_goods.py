@@ -20,8 +20,6 @@ def test_top_products_match_sql(spark, request, folder):
 def test_market_report_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     report = goods.goods_market_report(spark, data_dir)
-    # Sums of fractions depend on their order in the last digits.
-    sql = f"SELECT * REPLACE (round(net_sales) AS net_sales) FROM (\n{reference_sql('goods', 'goods_market_report')})"
-    assert assert_same(report.withColumn("net_sales", F.round("net_sales")), data_dir, sql) > 0
+    assert assert_same(report, data_dir, reference_sql("goods", "goods_market_report")) > 0
     sold = spark.read.parquet(f"{data_dir}/lineitem.parquet").agg(F.sum("l_quantity")).first()[0]
     assert report.agg(F.sum("units")).first()[0] == sold
