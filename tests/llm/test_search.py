@@ -69,6 +69,23 @@ def test_url_rules_and_models(spark):
     assert all(re.fullmatch("allow|block", r.verdict) for r in rows)
 
 
+def test_unlisted_hosts_are_judged_and_not_learned_as_good(spark):
+    # All hosts are made up. "cas1no" holds no unwanted term, and no rule vouches for it.
+    urls = [f"https://news{i % 7}.example.{('org', 'net')[i % 2]}/story/{i}" for i in range(300)]
+    urls += [f"http://{name}{i % 5}.example.net/win/{i}" for name in ("casino", "cas1no") for i in range(100)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in judge_urls(pages, {"org/": "allow"}, ["casino"]).collect():
+        assert r.verdict == ("allow" if r.host.startswith("news") else "block")
+    for r in judge_urls(pages, {}, ["casino"]).collect():
+        assert r.verdict == ("block" if r.host.startswith("casino") else "allow")
+
+
+def test_all_kinds_of_unwanted_hosts_are_blocked(spark, sf01):
+    unwanted = F.col("host").rlike("adult-x|ads-track|casino-win|cheap-pills|free-bets|spam-farm")
+    judged = jobs.url_verdicts(spark, sf01).where(F.col("rule").isNull() & (F.col("host") != ""))
+    assert {tuple(r) for r in judged.select(unwanted, "verdict").distinct().collect()} == {(True, "block"), (False, "allow")}
+
+
 def exact_neighbours(rows, k=5, every=50):
     ids, x = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
     unit = x / np.linalg.norm(x, axis=1)[:, None]

@@ -37,7 +37,7 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-UNWANTED_HOSTS = ("adult", "ads-", "bets", "casino", "pills", "porn")
+UNWANTED_HOSTS = ("adult", "ads-", "bets", "casino", "pills", "porn", "spam-")
 
 
 def held_out(key: Column) -> Column:

@@ -1,6 +1,7 @@
 """URL filter: explicit rules first, then two character language models.
 
-One variable-order Markov model is counted on accepted URLs and one on rejected URLs. The chance
+One variable-order Markov model is counted on accepted URLs and one on rejected URLs. URLs of
+which neither is known teach no model and are only judged. The chance
 of a character after the three before it is smoothed with the chance after two and after one, as
 far as the longer context is rare (Witten-Bell interpolation). A URL's score is the mean, over
 its characters, of the log of the accepted model's chance divided by the rejected one's. URLs
@@ -45,6 +46,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def _without_top_level(text: Column) -> Column:
+    """Host and path without the last label of the host.
+
+    Rules often vouch for a whole top-level domain. Its name would then tell which URLs were
+    accepted, and speak against every other domain.
+    """
+    return F.regexp_replace(text, r"^([^/]*)\.[^./]*", "$1")
+
+
 def _pieces(text: Column) -> Column:
     """Every character of a text (and its end) together with the three characters before it."""
     marked = F.concat(F.lit(_START * (ORDER - 1)), text, F.lit(_STOP))
@@ -76,12 +86,12 @@ def piece_scores(counts: DataFrame) -> DataFrame:
 def score_urls(urls: DataFrame) -> DataFrame:
     """Score every distinct ``text`` of ``urls``: ``(text, rejected, score)``.
 
-    ``urls`` holds ``text`` and ``rejected``, which says which of the two models a URL teaches.
-    Both models are counted over all rows. Higher scores look more like accepted URLs.
+    ``urls`` holds ``text`` and ``rejected``, which says which of the two models a URL teaches; null
+    for none. Both models are counted over all their rows. Higher scores look more like accepted URLs.
     """
     texts = urls.groupBy("text", "rejected").agg(F.count(F.lit(1)).alias("n"))
-    pieces = texts.select("text", "rejected", "n", F.explode(_pieces(F.col("text"))).alias("piece"))
-    counts = pieces.groupBy("piece").agg(F.sum(F.when(F.col("rejected"), 0).otherwise(F.col("n"))).alias("accepted"),
+    pieces = texts.select("text", "rejected", "n", F.explode(_pieces(_without_top_level(F.col("text")))).alias("piece"))
+    counts = pieces.groupBy("piece").agg(F.sum(F.when(~F.col("rejected"), F.col("n")).otherwise(0)).alias("accepted"),
                                          F.sum(F.when(F.col("rejected"), F.col("n")).otherwise(0)).alias("rejected"))
     return (pieces.select("text", "rejected", "piece").join(piece_scores(counts), "piece")
             .groupBy("text", "rejected").agg(F.avg("gain").alias("score")))
@@ -92,25 +102,31 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[str],
     """Verdict on every page's URL: ``key``, ``host``, ``path``, ``rule``, ``score`` and ``verdict``.
 
     ``rules`` maps a rule to ``allow`` or ``block``. The longest rule that fits decides. All other
-    URLs are judged by the models: those whose host holds one of the ``unwanted`` terms teach the
-    rejected model, all others the accepted one. The threshold lies halfway between the lowest
-    hundredth of the accepted URLs' scores and the highest hundredth of the rejected ones'.
+    URLs are judged by the models. Those whose host holds one of the ``unwanted`` terms teach the
+    rejected model. Of the others, only those teach the accepted one whose whole host a rule allows:
+    a host that nothing vouches for may be an unwanted one that no term covers.
+
+    The threshold lies halfway between the highest hundredth of the rejected URLs' scores and 0,
+    where both models fit equally well, or the lowest hundredth of the accepted ones' if that is
+    below 0. If either model has nothing to learn from, hosts with an unwanted term are blocked.
 
-    A URL without host and path has no score and is allowed. Nothing is blocked by the models if
-    no host holds an unwanted term. Repeated rows each get the same verdict.
+    A URL without host and path has no score and is allowed. Repeated rows each get the same verdict.
     """
     host, path = host_and_path(F.col(url))
     parts = pages.select(F.col(key).alias(key), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("text", F.concat("host", "path"))
-    rejected = F.lit(False)
+    unwanted_host = F.lit(False)
     for term in unwanted:
-        rejected = rejected | F.col("host").contains(term)
+        unwanted_host = unwanted_host | F.col("host").contains(term)
+    whole_hosts = [r for r in rules if not r.partition("/")[2]]
+    vouched = matching_rule(F.col("host"), F.lit("/"), whole_hosts).isin([r for r in whole_hosts if rules[r] == "allow"])
+    rejected = F.when(unwanted_host, True).when(vouched, False)
     scores = stored(score_urls(parts.where(F.col("text") != "").select("text", rejected.alias("rejected"))), "url-scores")
     low, high = scores.agg(F.percentile_approx(F.when(~F.col("rejected"), F.col("score")), 0.01, 10000),
                            F.percentile_approx(F.when(F.col("rejected"), F.col("score")), 0.99, 10000)).first()
-    threshold = None if low is None or high is None else (low + high) / 2
+    unlike = unwanted_host if low is None or high is None else F.col("score") < (min(low, 0.0) + high) / 2
     rule = matching_rule(F.col("host"), F.col("path"), list(rules))
     decided = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules.items()), F.lit(None).cast("string"))
-    learned = F.when(F.col("score") < F.lit(threshold).cast("double"), "block").otherwise("allow")
+    learned = F.when(unlike, "block").otherwise("allow")
     return (parts.join(scores.select("text", "score"), "text", "left").withColumn("rule", rule)
             .select(key, "host", "path", "rule", "score", F.coalesce(decided, learned).alias("verdict")))
