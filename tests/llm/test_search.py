@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.test_words import plain_words
 from tidewell.llm import jobs
-from tidewell.llm.decontamination import build_index, contaminated, without_benchmark_items
+from tidewell.llm.decontamination import build_index, contaminated, question_and_answer, without_benchmark_items
 from tidewell.llm.licenses import NOTICES, PHRASES, TemplateJoin, licenses_in, make_templates
 from tidewell.llm.neighbours import nearest_neighbours
 from tidewell.llm.urls import judge_urls
@@ -34,6 +34,26 @@ def test_both_parts_of_an_item_must_occur(spark):
     assert contaminated(docs, items.where("false")).count() == 0 and build_index([]).items == []
 
 
+def test_items_with_a_changed_word_or_without_a_short_end_are_found(spark):
+    # Made-up items: a short end, a short start, two parts of six to sixteen words, one sentence.
+    texts = ["Which of these rivers runs through the largest city of the northern province in late spring? The silver river.",
+             "Look closely. Seven grey herons crossed a frozen lake while both old fishermen counted nets beside their hut.",
+             "Why did the baker close his shop before noon on market day? Because all flour was sold to travelling soldiers.",
+             "Every lantern along this quay burns whale oil from barrels that arrive each autumn on northern ships"]
+    question, answer = question_and_answer(F.col("text"))
+    items = (spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+             .select("item_id", question.alias("question"), answer.alias("answer")))
+    filler = " ".join(f"word{i}" for i in range(200))
+    leaks = [(i, " ".join([*words[:at], "changed", *words[at + 1:]])) for i, t in enumerate(texts)
+             for words in [t.split()] for at in range(len(words))]
+    leaks.append((0, texts[0].partition("?")[0]))
+    docs = spark.createDataFrame([(n, f"{filler} {t} {filler}") for n, (_, t) in enumerate(leaks)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(n, i) for n, (i, _) in enumerate(leaks)}
+    scattered = " ".join(f"{w} {filler}" for w in texts[2].partition("?")[2].split())
+    apart = spark.createDataFrame([(1, f"{texts[2].partition('?')[0]} {filler} {scattered}")], "doc_id long, text string")
+    assert contaminated(apart, items).count() == 0
+
+
 def test_license_places_and_notices(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "MIT license, mit License; CC by"), (-4, "mit. " * 3 + "license"),

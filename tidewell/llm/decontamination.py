@@ -7,7 +7,8 @@ that can reach the threshold are opened and scored exactly (block-max pruning).
 divided by the item's score against itself, so 1 means that all of the item's terms occur.
 
 An item found this way counts only if the text really repeats it: enough of the word sequences
-of its question and of its answer must occur in the text.
+of its question and of its answer must occur in the text. One changed word breaks most sequences of
+a short part, so there the words count that stand close together in the text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tidewell.llm.words import Vocabulary, Words, hash_word_list, hash_words, sh
 SCORE = 0.7
 OVERLAP = 0.6
 SHINGLE = 5
+SHORT_PART = 16  # words up to which one changed word can leave less than OVERLAP of the sequences
 ITEMS_PER_INDEX = 4096
 _BLOCK_ITEMS = 4
 _K1, _B = 1.2, 0.75
@@ -97,15 +99,30 @@ def search(index: BenchmarkIndex, spans: Spans, score: float) -> dict[tuple[int,
 def repeated_share(part: np.ndarray, text: np.ndarray) -> float | None:
     """Share of a part's sequences of five words that occur in a text; None for a part without words.
 
-    A part of fewer words is a single sequence.
+    For a part of up to ``SHORT_PART`` words it is the share of its words that stand together in the
+    text, within a stretch as long as the part.
     """
     if not len(part):
         return None
-    size = min(SHINGLE, len(part))
-    own, all_of_text = (shingle_hashes(Words(w, np.array([0, len(w)]), w), size)[1] for w in (part, text))
+    if len(part) <= SHORT_PART:
+        return _words_together(part, text) / len(part)
+    own, all_of_text = (shingle_hashes(Words(w, np.array([0, len(w)]), w), SHINGLE)[1] for w in (part, text))
     return float(np.isin(own, all_of_text).mean())
 
 
+def _words_together(part: np.ndarray, text: np.ndarray) -> int:
+    """Most words of a part, each as often as it has them, in any stretch of its length in a text."""
+    at = np.flatnonzero(np.isin(text, part))
+    if not len(at):
+        return 0
+    end = np.searchsorted(at, at + len(part))  # stretches that start with a word of the part
+    together = np.zeros(len(at), np.int64)
+    for word, times in zip(*np.unique(part, return_counts=True)):
+        seen = np.concatenate([[0], np.cumsum(text[at] == word)])
+        together += np.minimum(seen[end] - seen[:-1], times)
+    return int(together.max())
+
+
 def _matches(index: BenchmarkIndex, texts: pa.Array, score: float, overlap: float) -> list[list[dict]]:
     out: list[list[dict]] = [[] for _ in range(len(texts))]
     for block in text_blocks(texts):
@@ -173,9 +190,13 @@ def without_benchmark_items(documents: DataFrame, items: DataFrame, text: str =
 def question_and_answer(text: Column) -> tuple[Column, Column]:
     """Split a benchmark item kept as one text: its last sentence is the answer, the rest the question.
 
-    An item of one sentence is all question, and its answer is null.
+    The item stays whole if either part has up to five words, or up to a fifth of the item's words: a
+    text without that part still repeats nearly the whole item. Such an item, like one of a single
+    sentence, is all question, and its answer is null.
     """
     pattern = r"(?s)^(.*[.?!]\s+)(\S.*)$"
-    split = text.rlike(pattern)
-    return (F.when(split, F.regexp_extract(text, pattern, 1)).otherwise(text),
-            F.when(split, F.regexp_extract(text, pattern, 2)))
+    last = F.regexp_extract(text, pattern, 2)
+    n_last, n_all = (F.regexp_count(t, F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) for t in (last, text))
+    shorter = F.least(n_last, n_all - n_last)
+    split = text.rlike(pattern) & (shorter > SHINGLE) & (shorter * 5 > n_all)
+    return F.when(split, F.regexp_extract(text, pattern, 1)).otherwise(text), F.when(split, last)
