@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.test_words import plain_words
 from tidewell.llm import jobs
-from tidewell.llm.decontamination import build_index, contaminated, question_and_answer, without_benchmark_items
+from tidewell.llm.decontamination import benchmark_indexes, build_index, contaminated, question_and_answer, without_benchmark_items
 from tidewell.llm.licenses import NOTICES, PHRASES, TemplateJoin, licenses_in, make_templates
 from tidewell.llm.neighbours import nearest_neighbours
 from tidewell.llm.urls import judge_urls
@@ -54,6 +54,18 @@ def test_items_with_a_changed_word_or_without_a_short_end_are_found(spark):
     assert contaminated(apart, items).count() == 0
 
 
+def test_impacts_do_not_depend_on_how_items_are_split(spark, sf001):
+    items = jobs.benchmark_items(spark, sf001).unionByName(spark.createDataFrame([(-1, None, "?")], ITEMS))
+
+    def impacts(size):
+        return {(i.items[item], int(i.vocabulary.hashes[term])): float(impact) for i in benchmark_indexes(items, size)
+                for term in range(len(i.vocabulary)) for item, impact in
+                zip(i.posting[i.term_first[term]:i.term_first[term + 1]], i.impact[i.term_first[term]:i.term_first[term + 1]])}
+
+    whole, split = impacts(10000), impacts(60)
+    assert whole.keys() == split.keys() and all(abs(whole[k] - split[k]) < 1e-6 for k in whole)
+
+
 def test_license_places_and_notices(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "MIT license, mit License; CC by"), (-4, "mit. " * 3 + "license"),

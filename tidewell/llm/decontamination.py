@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.passages import Spans, known_spans, passage_terms, with_next
 from tidewell.llm.words import Vocabulary, Words, hash_word_list, hash_words, shingle_hashes, text_blocks
+from tidewell.session import stored
 
 SCORE = 0.7
 OVERLAP = 0.6
@@ -51,10 +52,26 @@ class BenchmarkIndex:
     parts: list[tuple[np.ndarray, np.ndarray]]
 
 
-def build_index(items: list[tuple[int, str | None, str | None]]) -> BenchmarkIndex:
+@dataclass
+class BenchmarkStatistics:
+    """What impacts depend on besides the item itself, taken over all items of a benchmark.
+
+    ``items`` counts those with a word and ``mean_length`` is their mean number of words.
+    ``spread`` says how many items hold each of the ascending ``terms``.
+    """
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    spread: np.ndarray
+
+
+def build_index(items: list[tuple[int, str | None, str | None]],
+                whole: BenchmarkStatistics | None = None) -> BenchmarkIndex:
     """Index ``(id, question, answer)`` items; items without a word can't be found.
 
-    Items are ordered by length, so that a block holds items of similar impacts.
+    If ``items`` are only a part of the benchmark, ``whole`` describes all of it. Items are ordered
+    by length, so that a block holds items of similar impacts.
     """
     split = [(i, hash_word_list(q or ""), hash_word_list(a or "")) for i, q, a in items]
     split = sorted((x for x in split if len(x[1]) + len(x[2])), key=lambda x: (len(x[1]) + len(x[2]), x[0]))
@@ -65,9 +82,11 @@ def build_index(items: list[tuple[int, str | None, str | None]]) -> BenchmarkInd
     item = np.repeat(np.arange(len(words)), lengths)
     pair, times = np.unique(term * max(len(words), 1) + item, return_counts=True)
     term, item = pair // max(len(words), 1), pair % max(len(words), 1)
-    spread = np.bincount(term, minlength=len(known))
-    rarity = np.log(1 + (len(words) - spread + 0.5) / (spread + 0.5))
-    scale = _K1 * (1 - _B + _B * lengths / max(lengths.mean() if len(words) else 1, 1))
+    if whole is None:
+        whole = BenchmarkStatistics(len(words), lengths.mean() if len(words) else 1, known, np.bincount(term, minlength=len(known)))
+    spread = whole.spread[np.searchsorted(whole.terms, known)]
+    rarity = np.log(1 + (whole.items - spread + 0.5) / (spread + 0.5))
+    scale = _K1 * (1 - _B + _B * lengths / max(whole.mean_length, 1))
     impact = rarity[term] * times * (_K1 + 1) / (times + scale[item])
     impact = (impact / np.bincount(item, impact, len(words))[item]).astype(np.float32)
     peak = np.zeros((len(known), -(-len(words) // _BLOCK_ITEMS)), np.float32)
@@ -149,18 +168,40 @@ def benchmark_items_in(text: Column, index: BenchmarkIndex, score: float = SCORE
     return lookup(text)
 
 
+def _item_words(question: str, answer: str) -> Column:
+    """Hashes of all words of an item, as signed integers."""
+    @F.arrow_udf("array<bigint>")
+    def words(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        return pa.array([np.concatenate([hash_word_list(q.as_py() or ""), hash_word_list(a.as_py() or "")]).view(np.int64)
+                         for q, a in zip(questions, answers)], pa.list_(pa.int64()))
+
+    return words(question, answer)
+
+
 def benchmark_indexes(items: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> Iterator[BenchmarkIndex]:
     """Indexes over all items (``item_id``, ``question``, ``answer``; either part may be null).
 
     An index travels to every task, so its size is bounded: beyond ``items_per_index`` items the
-    benchmark is split by a hash of the id into several indexes, and term rarities are those of
-    the item's own index.
+    benchmark is split by a hash of the id into several indexes. Term rarities and the mean length
+    are always those of all items, so scores don't depend on the split.
     """
     known = items.select(F.col("item_id").cast("bigint").alias("item_id"), "question", "answer")
     parts = max(1, -(-known.count() // items_per_index))
+    if parts == 1:
+        yield build_index([tuple(r) for r in known.collect()])
+        return
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    words = stored(known.select("part", _item_words("question", "answer").alias("words")).where(F.size("words") > 0), "item-words")
+    n_items, mean_length = words.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    terms = words.select("part", F.explode(F.array_distinct("words")).alias("term"))
+    spread = stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("spread"), F.collect_set("part").alias("parts")), "item-terms")
     for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
-        yield build_index([tuple(r) for r in rows])
+        own = spread.where(F.array_contains("parts", F.lit(part).cast("bigint"))).select("term", "spread").toArrow()
+        term = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(term)
+        whole = BenchmarkStatistics(n_items, mean_length or 1, term[order], own["spread"].to_numpy()[order])
+        rows = known.where(F.col("part") == part).select("item_id", "question", "answer").collect()
+        yield build_index([tuple(r) for r in rows], whole)
 
 
 def contaminated(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
