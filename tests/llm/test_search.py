@@ -151,6 +151,14 @@ def test_neighbours_of_equal_and_odd_vectors(spark):
     assert nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    rows = [(i, [float(i % 7 + 1) * x for x in (1.0, 2.0, 3.0)] + [0.0]) for i in range(300, 0, -1)]
+    rows = [(i, [x * (1 + i) for x in v]) for i, v in rows]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id in (2, 200)"), 5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(2, i) for i in (1, 3, 4, 5, 6)] + [(200, i) for i in (1, 2, 3, 4, 5)]
+
+
 def test_few_vectors_far_apart_are_all_found(spark):
     rows = [(i, [float(j == i % 4) * (1 if i < 4 else -1) for j in range(4)]) for i in range(5)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

@@ -29,6 +29,8 @@ TABLES = 4
 DIRECTIONS = 8
 CELL_WIDTH = 3.0
 PROBES = 40
+TIE_DIGITS = 12  # cosines that agree in so many decimal places are ties
+TIE = 10.0 ** -TIE_DIGITS
 BUCKET_ROWS = 4096
 BUCKET_QUERIES = 1024
 
@@ -137,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
     """The ``k`` nearest rows of ``vectors`` found for every row of ``queries``, by largest cosine.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score`` (the exact cosine). A row with
-    the query's own id is no candidate. Ties go to the smaller id. Vectors that are null or zero,
+    the query's own id is no candidate. Ties, up to rounding, go to the smaller id. Vectors that are null or zero,
     hold a null or non-finite component, or have another length than most take no part. More
     ``probes`` or ``tables`` find more of the true neighbours and cost more comparisons.
 
@@ -197,6 +199,15 @@ def _best_of_buckets(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
         cosine = (q / q_norm[:, None]) @ (x / x_norm[:, None]).T
         most = min(k + 1, len(x))
         best = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
+        least = np.take_along_axis(cosine, best, axis=1).min(axis=1)
+        crowded = np.flatnonzero((cosine >= least[:, None] - TIE).sum(axis=1) > most)
+        if len(crowded):  # more ties for the last place than fit: the smallest ids take it
+            by_id = np.asarray(pc.sort_indices(pc.list_element(rows["ids"], 0)))
+            for i in crowded:
+                ordered = cosine[i, by_id]
+                above = by_id[ordered > least[i] + TIE]
+                tied = by_id[np.abs(ordered - least[i]) <= TIE]
+                best[i] = np.concatenate([above, tied])[:most]
         who = np.repeat(np.arange(len(q)), most)
         hit = best.ravel()
         score = np.einsum("ij,ij->i", q[who], x[hit]) / (q_norm[who] * x_norm[hit])
@@ -206,7 +217,7 @@ def _best_of_buckets(index: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     near = (left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j"))
             .applyInArrow(compare, f"query_id {id_type}, ids array<{id_type}>, score double"))
     merged = near.groupBy("query_id", "ids").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "id")
     return (merged.select("query_id", F.explode("ids").alias("id"), "score").where(F.col("id") != F.col("query_id"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
