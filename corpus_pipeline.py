@@ -7,6 +7,8 @@ to the shared folder and continues from there, so a failed stage never repeats t
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate class.
 
-    Documents without an id can't be compared and stay.
+    Different texts under one id are compared as documents of their own. Documents without an id
+    can't be compared and stay.
     """
-    first = near_duplicate_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The id leads, so versions are ordered by id; the hash only tells texts of one id apart.
+    text_hash = F.pmod(F.xxhash64("text"), F.lit(2**63 - 1)).cast("decimal(19,0)")
+    version = (F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(10**19)) + text_hash).cast("decimal(38,0)")
+    versions = docs.withColumn("version", version)
+    first = near_duplicate_classes(versions, "version").where(F.col("version") == F.col("class_id")).select("version")
+    kept = versions.join(first, "version", "left_semi").dropDuplicates(["version"]).drop("version")
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

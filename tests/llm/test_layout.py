@@ -93,6 +93,13 @@ def test_archive_round_trip(spark, odd, scratch):
         assert int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(body) - 4
 
 
+def test_every_text_of_a_repeated_id_keeps_a_document(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(40)) for name in ("left", "right"))
+    docs = spark.createDataFrame([(3, a), (9, a), (9, b), (12, b), (12, b), (None, a)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (3, a), (9, b)]
+
+
 def test_pipeline_keeps_whole_clean_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     kept = docs
