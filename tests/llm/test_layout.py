@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -93,6 +94,17 @@ def test_archive_round_trip(spark, odd, scratch):
         assert int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(body) - 4
 
 
+def test_archive_index_notices_a_wrong_length(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://a.example/", "some page")], "page_id long, url string, html string")
+    write_archive(pages, f"{scratch}/archive")
+    wrong = F.regexp_replace(F.col("header").cast("string"), "Content-Length: 9", "Content-Length: 8").cast("binary")
+    spark.read.parquet(f"{scratch}/archive/records").withColumn("header", wrong).write.parquet(f"{scratch}/wrong/records")
+    spark.read.parquet(f"{scratch}/archive/payloads").write.parquet(f"{scratch}/wrong/payloads")
+    assert [r.payload_bytes for r in read_index(spark, f"{scratch}/archive").collect()] == [9]
+    with pytest.raises(Exception, match="damaged record <urn:page:1>"):
+        read_index(spark, f"{scratch}/wrong").collect()
+
+
 def test_every_text_of_a_repeated_id_keeps_a_document(spark):
     a, b = (" ".join(f"{name}{i}" for i in range(40)) for name in ("left", "right"))
     docs = spark.createDataFrame([(3, a), (9, a), (9, b), (12, b), (12, b), (None, a)], "doc_id long, text string")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.session import stored
+
 _END = "\r\n"
 _BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
@@ -89,15 +91,32 @@ def _field(header: Column, name: str) -> Column:
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """What each record says and holds, read back from the stored bytes.
+    """What each record says and holds, taken from the full records.
 
     Returns ``key``, ``url``, ``record_type``, ``refers_to`` (id of the response that a revisit
-    points to), and ``payload_bytes`` and ``payload_digest`` of the full payload.
+    points to), and ``payload_bytes`` and ``payload_digest`` of the full payload. A revisit has
+    those of its response. A record whose length or payload doesn't fit its header fails the job.
     """
-    sizes = _verified(spark, folder).select("digest", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-                                            sha1_base32(F.col("payload")).alias("payload_digest"))
-    header = F.col("header")
-    return spark.read.parquet(f"{folder}/records").join(sizes, "digest").select(
-        "key", _field(header, "WARC-Target-URI").alias("url"), _field(header, "WARC-Type").alias("record_type"),
-        F.regexp_extract(_field(header, "WARC-Refers-To"), "<urn:page:(.*)>", 1).alias("refers_to"),
-        "payload_bytes", "payload_digest")
+    records = read_records(spark, folder).withColumn(
+        "header", F.concat(F.substring_index(F.col("record").cast("string"), _END * 2, 1), F.lit(_END)))
+    header, start = F.col("header"), F.octet_length("header") + len(_END)
+    length = _field(header, "Content-Length").cast("int")
+    parsed = records.select(
+        "key", _field(header, "WARC-Type").alias("record_type"), _field(header, "WARC-Record-ID").alias("record_id"),
+        _field(header, "WARC-Target-URI").alias("url"), _field(header, "WARC-Refers-To").alias("response_id"),
+        _field(header, "WARC-Payload-Digest").alias("digest"), length.cast("bigint").alias("length"),
+        (F.octet_length("record") == start + length + 2 * len(_END)).alias("fits"),
+        F.concat(F.lit("sha1:"), sha1_base32(F.substring("record", start + 1, length))).alias("found"))
+    whole = F.col("fits") & ((F.col("record_type") == "revisit") | (F.col("found") == F.col("digest")))
+    damaged = F.raise_error(F.concat(F.lit("damaged record "), F.coalesce("record_id", F.lit("without id")))).cast("bigint")
+    index = stored(parsed.withColumn("length", F.when(whole, F.col("length")).otherwise(damaged)).drop("fits", "found"),
+                   "archive-index")
+    own = F.col("record_type") == "response"
+    # Pages with equal keys share a record id, so the digest tells their responses apart.
+    responses = (index.where(own).select(F.col("record_id").alias("response_id"), "digest", F.col("length").alias("payload_bytes"))
+                 .distinct())
+    listed = index.where(own).withColumn("payload_bytes", F.col("length")).unionByName(
+        index.where(~own).join(responses, ["response_id", "digest"]), allowMissingColumns=True)
+    return listed.select(
+        "key", "url", "record_type", F.regexp_extract("response_id", "<urn:page:(.*)>", 1).alias("refers_to"),
+        "payload_bytes", F.substring_index("digest", ":", -1).alias("payload_digest"))
