@@ -9,6 +9,7 @@ predictions show how well a model does on texts it has not seen.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tidewell.llm.decontamination import contaminated, question_and_answer
 from tidewell.llm.duplicates import near_duplicate_classes
 from tidewell.llm.language import fit_language_model, language_of
 from tidewell.llm.licenses import TemplateJoin, licenses_in, make_templates, word_frequencies
+from tidewell.llm.manifest import build_manifest, folded, hashed_fields, prove
 from tidewell.llm.neighbours import nearest_neighbours
 from tidewell.llm.packing import pack_documents
 from tidewell.llm.quality import fit_quality_model, quality_of
@@ -135,3 +137,22 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("places.label")), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the dataset's root, after lower-casing the text of some of them.
+
+    The change stands for tampering: a document fails the check exactly if its text did change.
+    """
+    text = F.col("text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    narrow = docs.select("doc_id", "lang", hashed_fields([*fields, text]).alias("leaf"),
+                         F.when(changed, hashed_fields([*fields, lowered])).alias("tampered"))
+    manifest = build_manifest(narrow, F.col("leaf"), F.col("lang"), [F.col("doc_id")])
+    return (prove(manifest)
+            .select("row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
+                    folded(F.coalesce("row.tampered", "leaf"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
