@@ -1,7 +1,6 @@
 """Merkle manifest against a plain tree built in Python. Rows are made up unless they are of a test table."""
 
 import hashlib
-import zlib
 
 from pyspark.sql import functions as F
 
@@ -44,20 +43,20 @@ def plain_manifest(leaves: list[tuple[str | None, int, str]]) -> dict[int, tuple
             for (key, _), proof in zip(own, proofs)}
 
 
-def test_every_document_has_its_proof(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet").collect()
-    leaves = {r.doc_id: leaf_of(r.doc_id, r.source, r.lang, r.n_chars, r.text) for r in docs}
-    known = plain_manifest([(r.lang, r.doc_id, leaves[r.doc_id]) for r in docs])
-    texts = {r.doc_id: r.text for r in docs}
-    found = jobs.manifest_proofs(spark, odd).collect()
-    assert len(found) == len(docs)
+def test_documents_pass_unless_their_text_changed(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    received = F.when(F.col("doc_id") % 3 == 0, F.upper("text")).otherwise(F.col("text"))
+    rows = docs.withColumn("received", received).withColumn("leaf", F.lit("clash"))
+    leaves = {r.doc_id: leaf_of(r.doc_id, r.source, r.lang, r.n_chars, r.text) for r in docs.collect()}
+    known = plain_manifest([(r.lang, r.doc_id, leaves[r.doc_id]) for r in docs.collect()])
+    same = {r.doc_id: r.text == r.received for r in rows.collect()}
+    found = jobs.verified_documents(rows).collect()
+    assert len(found) == len(leaves)
     for r in found:
         subroot, root, proof = known[r.doc_id]
         assert (r.leaf, r.subroot, r.root) == (leaves[r.doc_id], subroot, root)
         assert r.proof_sha256 == sha("".join("".join(siblings) for _, siblings in proof))
-        text = texts[r.doc_id] or ""
-        changed = zlib.crc32(str(r.doc_id).encode()) % 3 == 0 and any("A" <= c <= "Z" for c in text)
-        assert r.verified == (r.folded_root == root) == (not changed)
+        assert r.verified == (r.folded_root == root) == same[r.doc_id]
 
 
 def test_proofs_of_a_few_rows_of_large_groups(spark):

@@ -2,19 +2,19 @@
 
 They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). A quarter of the documents is held out: models never learn from them, so their
+embedding). Jobs on other rows take DataFrames. A quarter of the documents is held out: models never learn from them, so their
 predictions show how well a model does on texts it has not seen.
 """
 
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.archive import read_index, write_archive
+from tidewell.llm.conversations import conversation_digests, repair_plans, repaired_conversations
 from tidewell.llm.decontamination import contaminated, question_and_answer
 from tidewell.llm.duplicates import near_duplicate_classes
 from tidewell.llm.language import fit_language_model, language_of
@@ -25,7 +25,7 @@ from tidewell.llm.packing import pack_documents
 from tidewell.llm.quality import fit_quality_model, quality_of
 from tidewell.llm.sharding import byte_balanced_shards
 from tidewell.llm.urls import judge_urls
-from tidewell.session import run_dir
+from tidewell.session import run_dir, stored
 from tidewell.sources.tables import read_table
 
 SHARDS = 24
@@ -139,20 +139,35 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"), "score")
 
 
-def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove every document against the dataset's root, after lower-casing the text of some of them.
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Prove every document, and check the text that was ``received`` for it against the dataset's root.
 
-    The change stands for tampering: a document fails the check exactly if its text did change.
+    ``documents`` holds the columns of the table and ``received``. The digests are those of the
+    original row, its group (its language), the dataset and the proof. ``folded_root`` follows from
+    the received text; it equals the root exactly if that text is the original one.
     """
-    text = F.col("text")
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
-    narrow = docs.select("doc_id", "lang", hashed_fields([*fields, text]).alias("leaf"),
-                         F.when(changed, hashed_fields([*fields, lowered])).alias("tampered"))
+    same = F.col("received").eqNullSafe(F.col("text"))
+    narrow = documents.select("doc_id", "lang", hashed_fields([*fields, F.col("text")]).alias("leaf"),
+                              F.when(~same, hashed_fields([*fields, F.col("received")])).alias("other_leaf"))
     manifest = build_manifest(narrow, F.col("leaf"), F.col("lang"), [F.col("doc_id")])
     return (prove(manifest)
             .select("row.doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
-                    folded(F.coalesce("row.tampered", "leaf"), F.col("proof")).alias("folded_root"))
+                    folded(F.coalesce("row.other_leaf", "leaf"), F.col("proof")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and repaired text of all ``conversations`` (``conv_id``).
+
+    Those without any of the ``rows`` have no fault and nothing to repair.
+    """
+    plans = stored(repair_plans(rows), "repair-plans")
+    digests = conversation_digests(repaired_conversations(rows, plans)).withColumnRenamed("conv_id", "repaired")
+    known = plans.withColumnRenamed("conv_id", "planned")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversations.join(known, F.col("conv_id").eqNullSafe(F.col("planned")) & F.col("edits").isNotNull(), "left")
+            .join(digests, F.col("conv_id").eqNullSafe(F.col("repaired")) & F.col("sha256").isNotNull(), "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts],
+                    F.coalesce("edits", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
