@@ -21,6 +21,7 @@ from tidewell.llm.language import fit_language_model, language_of
 from tidewell.llm.licenses import TemplateJoin, licenses_in, make_templates, word_frequencies
 from tidewell.llm.manifest import build_manifest, folded, hashed_fields, prove
 from tidewell.llm.neighbours import nearest_neighbours
+from tidewell.llm.overlap import linked_documents
 from tidewell.llm.packing import pack_documents
 from tidewell.llm.quality import fit_quality_model, quality_of
 from tidewell.llm.sharding import byte_balanced_shards
@@ -81,6 +82,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by nearly equal sets of three-word runs."""
+    return linked_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
 def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])

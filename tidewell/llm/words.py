@@ -25,6 +25,13 @@ for _b in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]:
 for _b in range(0x41, 0x5B):
     _WORD_BYTE[_b] = _b + 32
 
+# The same for words that end only at white space. Byte 0 belongs to a word, so it takes the value
+# of the space, which no word holds.
+SPACED_WORD_BYTE = np.arange(256, dtype=np.uint8)
+SPACED_WORD_BYTE[0x41:0x5B] += 32
+SPACED_WORD_BYTE[0] = 0x20
+SPACED_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = 0
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUE[0] = 0
@@ -104,9 +111,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def hash_words(block: TextBlock) -> Words:
-    """Hash every word of a block."""
-    low = _WORD_BYTE[block.data]
+def hash_words(block: TextBlock, word_byte: np.ndarray = _WORD_BYTE) -> Words:
+    """Hash every word of a block; ``word_byte`` gives each byte's value in a word, 0 between words."""
+    low = word_byte[block.data]
     n = len(low)
     if n == 0:
         none = np.zeros(0, np.uint64)
