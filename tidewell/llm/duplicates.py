@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.llm.hotkeys import attach
 from tidewell.llm.words import TextBlock, hash_words, mix, shingle_hashes, text_blocks
 from tidewell.operators.graph import forest_roots
 from tidewell.session import stored
@@ -163,7 +164,8 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = stored(rows.where(F.col("id").isNotNull()).select(
         "id", F.unhex(F.md5("text")).alias("digest"), _bands_of(F.col("text"), bands, band_rows).alias("bands")), "signatures")
-    firsts = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("first"))
+    firsts = stored(signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
     buckets = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
                .select("id", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).where(F.col("a") < F.col("b"))
@@ -176,11 +178,15 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     links = stored(_links_in_clusters(texts.join(clusters, "id"), threshold), "links")
     classes = join_linked(members.select("id", F.col("id").alias("root")), links)
 
-    of_text = firsts.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
-        "digest", F.coalesce("root", "first").alias("class_id"))
-    known = signed.select("id", "digest").join(of_text, "digest", "left").groupBy("id").agg(F.min("class_id").alias("class_id"))
-    return (rows.select("id").join(known, "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")))
+    of_text = stored(firsts.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
+        "digest", "copies", F.coalesce("root", "first").alias("class_id")), "text-classes")
+    known = attach(signed.select("id", "digest"), of_text, "digest", "copies").select("id", "class_id").unionByName(
+        signed.where(F.col("digest").isNull()).select("id", F.col("id").alias("class_id")))
+    # Rows of one key are gathered to agree on a class, and then spread again.
+    agreed = known.groupBy("id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).cast("int").alias("times"))
+    found = agreed.select("id", "class_id", F.explode(F.array_repeat(F.lit(0), F.col("times")))).drop("col")
+    return (found.unionByName(rows.where(F.col("id").isNull()).select("id", F.col("id").alias("class_id")))
+            .select(F.col("id").alias(key), "class_id"))
 
 
 def _links_in_clusters(texts: DataFrame, threshold: float) -> DataFrame:
