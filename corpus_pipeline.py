@@ -45,10 +45,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     # The id leads, so versions are ordered by id; the hash only tells texts of one id apart.
     text_hash = F.pmod(F.xxhash64("text"), F.lit(2**63 - 1)).cast("decimal(19,0)")
     version = (F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(10**19)) + text_hash).cast("decimal(38,0)")
-    versions = docs.withColumn("version", version)
-    first = near_duplicate_classes(versions, "version").where(F.col("version") == F.col("class_id")).select("version")
-    kept = versions.join(first, "version", "left_semi").dropDuplicates(["version"]).drop("version")
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    classes = near_duplicate_classes(docs.select(version.alias("id"), "text"), "id")
+    # Only ids are grouped here. The documents are read once more and lose the few rows listed.
+    listed = stored(classes.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("times")).where("id <> class_id OR times > 1"), "surplus")
+    surplus = listed.select("id")
+    repeated = listed.where("id = class_id").select("id")
+    once = docs.join(surplus, version == surplus["id"], "left_anti")
+    first_copies = docs.join(repeated, version == repeated["id"], "left_semi").groupBy(version).agg(F.min_by(F.struct("*"), F.lit(0)).alias("row"))
+    return once.unionByName(first_copies.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
