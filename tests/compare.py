@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("titles", "titles_loaded", "layoffs", "menu_items", "order_details", "lineitem", "orders", "part", "customer", "nation")
+TABLES = ("titles", "titles_loaded", "layoffs", "menu_items", "order_details", "lineitem", "orders", "part", "customer", "nation", "events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

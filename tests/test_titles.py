@@ -24,6 +24,7 @@ EXACT = [
     "titles_column_list", "titles_profile_max_lengths", "titles_profile_null_counts",
     "titles_null_mask", "titles_constraint_violations", "titles_load_reconcile",
     "titles_load_damaged_text", "titles_load", "titles_load_repair", "titles_catalogue_build",
+    "title_recommendations",
 ]
 MAY_BE_EMPTY = {"title_lookup", "title_duplicate_ids", "titles_constraint_violations"}
 ORDERED = {"top_director_per_year": "date_year", "title_shared_names": "title",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewell.operators import dependencies
 from tidewell.plans import layoffs as plan
 from tidewell.session import run_dir
 from tidewell.sources.sinks import save_table, snapshot_table
@@ -139,3 +140,8 @@ def layoffs_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFra
 def reported_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company name clusters of layoffs typed in by hand from news reports, which hold many misspellings."""
     return plan.layoffs_company_name_clusters(plan.layoffs_trim_company(read_table(spark, data_dir, "layoffs_reported")))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str, max_columns: int = 3, max_broken: float = 0.05) -> DataFrame:
+    """Layoff columns that decide another one: which gaps other rows can fill, and how many rows break the rule."""
+    return dependencies.column_dependencies(read_table(spark, data_dir, "layoffs"), max_columns, max_broken)

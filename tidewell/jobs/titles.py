@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import profile
 from tidewell.operators.repair import copy_differences, repaired_copy
 from tidewell.plans import titles as plan
-from tidewell.plans.titles import predict
+from tidewell.plans.titles import predict, recommend
 from tidewell.session import run_dir, stored
 from tidewell.sources.constraints import constraint_violations
 from tidewell.sources.csv import read_csv
@@ -249,3 +249,8 @@ def title_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same prediction for the regional catalogue, whose people mostly work in one country."""
     return predict.title_country_predictor(plan.unique_titles(read_table(spark, data_dir, "titles_regional")))
+
+
+def title_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` titles that have most people in common with each title, to suggest what to watch next."""
+    return recommend.title_recommendations(read_table(spark, data_dir, "titles"), k)

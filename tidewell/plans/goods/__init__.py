@@ -5,9 +5,13 @@ A sale is a row of ``lineitem``; its day is that of its order, and its product a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_BITS = 14  # logarithm of the number of counters
+
 
 def goods_top_products(lineitem: DataFrame, orders: DataFrame, part: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of each product line and year, by units sold.
@@ -58,3 +62,37 @@ def goods_market_report(lineitem: DataFrame, orders: DataFrame, customer: DataFr
         "market", "sales_year", "net_sales", "units",
         F.try_divide("net_sales", F.sum("net_sales").over(Window.partitionBy("sales_year"))).alias("share"),
         (F.try_divide(F.col("net_sales"), before) - 1).alias("growth"))
+
+
+def monthly_reach(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """A sketch of the customers of every market and month: ``market``, ``month`` and ``sketch``.
+
+    Sketches can be merged, so this small table answers how many different customers any span of
+    months reached, without the orders. Orders without a customer or a date are left out, and
+    those of an unknown market count under null.
+    """
+    buyers = (orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+              .select(F.col("o_custkey").alias("c_custkey"), F.trunc("o_orderdate", "month").alias("month")).distinct())
+    return (buyers.join(customer.select("c_custkey", F.col("c_nationkey").alias("n_nationkey")), "c_custkey", "left")
+            .join(nation.select("n_nationkey", F.col("n_name").alias("market")), "n_nationkey", "left")
+            .groupBy("market", "month").agg(F.hll_sketch_agg(F.col("c_custkey").cast("bigint"), SKETCH_BITS).alias("sketch")))
+
+
+def reach_of_spans(monthly: DataFrame, spans: Sequence[int] = (1, 3, 12)) -> DataFrame:
+    """Different customers of every market, and of all together, over spans of months.
+
+    ``monthly`` holds the sketches of ``monthly_reach``. A span covers ``months`` months up to
+    ``last_month``, which goes from the first to the last month with orders. Numbers are estimates
+    with a standard error below one percent; small ones are exact.
+    """
+    final_month = monthly.agg(F.max("month")).first()[0]
+    # A month counts for every span that ends in it or up to ``months - 1`` months later.
+    covering = F.explode(F.array(*[F.struct(F.lit(n).alias("months"), F.lit(later).alias("later")) for n in spans for later in range(n)]))
+    of_span = (monthly.select("market", "month", "sketch", covering.alias("span"))
+               .withColumn("last_month", F.add_months("month", F.col("span.later")))
+               .where(F.col("last_month") <= F.lit(final_month).cast("date")))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
+    span = ["last_month", F.col("span.months").alias("months")]
+    per_market = of_span.groupBy("market", *span).agg(merged).withColumn("all_markets", F.lit(False))
+    together = of_span.groupBy(*span).agg(merged).withColumn("all_markets", F.lit(True)).withColumn("market", F.lit(None).cast("string"))
+    return per_market.unionByName(together).select("all_markets", "market", "last_month", "months", "customers")

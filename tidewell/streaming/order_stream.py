@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.sources.tables import MENU_SCHEMA, ORDER_DETAILS_SCHEMA
+from tidewell.streaming.commits import commit, committed, create_commits, create_table, is_committed, start_stream
 
 STORED_LINE_SCHEMA = T.StructType([*ORDER_DETAILS_SCHEMA.fields, T.StructField("order_month", T.StringType())])
 SUMMARY_SCHEMA = T.StructType([
@@ -40,30 +41,15 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("items", T.LongType()),
     T.StructField("spend", T.DecimalType(20, 2)),
 ])
-COMMIT_SCHEMA = T.StructType([T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 def _month_name(day: dt.date) -> str:
     return f"{day:%Y-%m}"
 
 
-def _create_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
-    """Create the folder of a partitioned table; one that is there stays as it is."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
-
-
-def _commits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(out_dir, "commits"))
-
-
-def _committed(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
-    rows = spark.read.schema(T.StructType([*schema.fields, COMMIT_SCHEMA["attempt"]])).parquet(os.path.join(out_dir, table))
-    return rows.join(_commits(spark, out_dir), "attempt", "left_semi").select(*schema.fieldNames())
-
-
 def read_lines(spark: SparkSession, out_dir: str, days: Sequence[dt.date] | None = None) -> DataFrame:
     """All order lines ingested so far, each once; with ``days``, only those days are read."""
-    lines = _committed(spark, out_dir, "lines", STORED_LINE_SCHEMA)
+    lines = committed(spark, out_dir, "lines", STORED_LINE_SCHEMA)
     if days is not None:
         lines = lines.where(F.col("order_month").isin(sorted({_month_name(d) for d in days})) & F.col("order_date").isin(days))
     return lines.select(*ORDER_DETAILS_SCHEMA.fieldNames())
@@ -71,7 +57,7 @@ def read_lines(spark: SparkSession, out_dir: str, days: Sequence[dt.date] | None
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Orders, lines, named items and spend per day, over all lines ingested so far."""
-    return _committed(spark, out_dir, "daily", SUMMARY_SCHEMA).groupBy("order_date").agg(
+    return committed(spark, out_dir, "daily", SUMMARY_SCHEMA).groupBy("order_date").agg(
         F.sum("orders").alias("orders"), F.sum("lines").alias("lines"), F.sum("items").alias("items"),
         F.sum("spend").cast("decimal(20,2)").alias("spend"))
 
@@ -99,7 +85,7 @@ class OrderLineSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not _commits(spark, self.out_dir).where(F.col("batch_id") == batch_id).isEmpty():
+        if is_committed(spark, self.out_dir, batch_id):
             return
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
         lines_path, daily_path = (os.path.join(self.out_dir, t, f"attempt={attempt}") for t in ("lines", "daily"))
@@ -116,8 +102,7 @@ class OrderLineSink:
         written = spark.read.schema(ORDER_DETAILS_SCHEMA).parquet(lines_path)
         menu = spark.read.schema(MENU_SCHEMA).parquet(self.menu_path)
         summary_delta(written, known, menu).write.parquet(daily_path)
-        (spark.createDataFrame([(attempt, batch_id)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").partitionBy("batch_id").parquet(os.path.join(self.out_dir, "commits")))
+        commit(spark, self.out_dir, attempt, batch_id)
 
 
 def start_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str,
@@ -128,20 +113,11 @@ def start_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu
     and picks up new files as they land. A stream started again with the same ``out_dir`` goes on
     where it stopped. It reads every file once, so new lines must come in new files.
     """
-    _create_table(spark, os.path.join(out_dir, "lines"),
-                  T.StructType([*STORED_LINE_SCHEMA.fields, COMMIT_SCHEMA["attempt"]]), "attempt")
-    _create_table(spark, os.path.join(out_dir, "daily"),
-                  T.StructType([*SUMMARY_SCHEMA.fields, COMMIT_SCHEMA["attempt"]]), "attempt")
-    _create_table(spark, os.path.join(out_dir, "commits"), COMMIT_SCHEMA, "batch_id")
-    reader = spark.readStream.schema(ORDER_DETAILS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Streams accept a single file only as a pattern; this one matches just the path itself.
-    source = source_path.rstrip("/")
-    writer = (reader.parquet(f"{source[:-1]}[{source[-1]}]").writeStream.foreachBatch(OrderLineSink(out_dir, menu_path))
-              .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    create_table(spark, out_dir, "lines", STORED_LINE_SCHEMA)
+    create_table(spark, out_dir, "daily", SUMMARY_SCHEMA)
+    create_commits(spark, out_dir)
+    return start_stream(spark, source_path, ORDER_DETAILS_SCHEMA, OrderLineSink(out_dir, menu_path), out_dir,
+                        max_files_per_trigger, available_now)
 
 
 def run_order_stream(spark: SparkSession, source_path: str, out_dir: str, menu_path: str,
