@@ -45,13 +45,13 @@ def test_every_odd_document_has_a_place(spark, odd):
 def test_packed_tokens_are_those_of_the_text(spark, sf001):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    odd = [(-1, None), (-2, ""), (-3, "  a\n\n b\t<|endoftext|> 'll 12345 é漢字 　x"), (-4, "word " * 5000), (-4, "twice")]
+    odd = [(-1, None), (-2, ""), (-3, "  a\n\n b\t<|endoftext|> 'll 12345 é漢字 　x"), (-4, "word " * 5000),
+           (-5, f"a{' ' * 1_000_000}b"), (-6, "\n" * 60_000)]
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(300).union(
-        spark.createDataFrame(odd[:4], "doc_id long, text string"))
+        spark.createDataFrame(odd, "doc_id long, text string"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in pack_documents(docs.withColumn("start", F.lit("clash")), f"{folder}/byte_bpe_50k.tiktoken").collect():
+    for r in pack_documents(docs.withColumn("start", F.lit("clash")), f"{folder}/byte_bpe_50k.json", f"{folder}/byte_bpe_50k.tiktoken").collect():
         ids = np.frombuffer(r.ids, "<u4")
         pieces[r.doc_id].append((r.start, ids, r.doc_tokens))
         sequences[r.sequence_id].append((r.offset, len(ids)))

@@ -3,14 +3,18 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.test_words import plain_words
 from tidewell.llm import jobs
-from tidewell.llm.decontamination import benchmark_indexes, build_index, contaminated, question_and_answer, without_benchmark_items
+from tidewell.llm.decontamination import benchmark_indexes, build_index, contaminated, question_and_answer, search, without_benchmark_items
 from tidewell.llm.licenses import NOTICES, PHRASES, TemplateJoin, licenses_in, make_templates
 from tidewell.llm.neighbours import nearest_neighbours
+from tidewell.llm.passages import known_spans, passage_terms
 from tidewell.llm.urls import judge_urls
+from tidewell.llm.words import hash_words, text_blocks
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -54,6 +58,36 @@ def test_items_with_a_changed_word_or_without_a_short_end_are_found(spark):
     assert contaminated(apart, items).count() == 0
 
 
+def test_equal_shares_of_changed_words_count_alike_at_any_length(spark):
+    # Made-up items of 10 to 40 words; a fifth of the words is changed in one text and half in another.
+    lengths = range(10, 41, 5)
+    words = {n: [f"item{n}word{i}" for i in range(n)] for n in lengths}
+    items = spark.createDataFrame([(n, " ".join(w), None) for n, w in words.items()], ITEMS)
+    docs = spark.createDataFrame([(f"{n}-{every}", " ".join("new" if i % every == 1 else w for i, w in enumerate(words[n])))
+                                  for n in lengths for every in (2, 5)], "doc_id string, text string")
+    assert {r.doc_id for r in contaminated(docs, items).collect()} == {f"{n}-5" for n in lengths}
+
+
+def test_search_finds_what_scoring_every_item_finds(spark, sf001):
+    items = [tuple(r) for r in jobs.benchmark_items(spark, sf001).collect()]
+    index = build_index(items)
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()] + [" ".join(q for _, q, _ in items)]
+    matrix = np.zeros((len(index.items), len(index.vocabulary)))
+    for term in range(len(index.vocabulary)):
+        own = slice(index.term_first[term], index.term_first[term + 1])
+        matrix[index.posting[own], term] = index.impact[own]
+    for block in text_blocks(pa.array(texts)):
+        spans, _, _ = known_spans(hash_words(block), index.vocabulary, index.span)
+        expected = {}
+        for i in range(len(spans.span)):
+            scores = matrix[:, passage_terms(spans, i)].sum(1)
+            for item in np.flatnonzero(scores >= 0.3):
+                key = (int(spans.row[i]), int(item))
+                expected[key] = max(expected.get(key, 0), scores[item])
+        found = search(index, spans, 0.3)
+        assert expected and found.keys() >= expected.keys() and all(expected.get(k, 0.3) == pytest.approx(v, abs=1e-3) for k, v in found.items())
+
+
 def test_impacts_do_not_depend_on_how_items_are_split(spark, sf001):
     items = jobs.benchmark_items(spark, sf001).unionByName(spark.createDataFrame([(-1, None, "?")], ITEMS))
 

@@ -1,14 +1,14 @@
 """Finds training texts that contain benchmark items.
 
 The benchmark items form a BM25 inverted index, and every passage of every text is a query.
-Items stand in blocks, and the index keeps the highest impact of every term in every block. The
-sum of these over a passage's terms bounds the score of each item in the block, so only blocks
-that can reach the threshold are opened and scored exactly (block-max pruning). Scores are
+Items stand in blocks, and the index lists for every term the blocks that hold it, with its highest
+impact there. A passage whose terms' highest impacts anywhere add up to less than the threshold is
+skipped. For the others, the impacts listed for a block bound the score of each item in it, and only
+blocks that can reach the threshold are opened and scored exactly (block-max pruning). Scores are
 divided by the item's score against itself, so 1 means that all of the item's terms occur.
 
-An item found this way counts only if the text really repeats it: enough of the word sequences
-of its question and of its answer must occur in the text. One changed word breaks most sequences of
-a short part, so there the words count that stand close together in the text.
+An item found this way counts only if the text really repeats it: enough words of its question,
+and enough of its answer, must stand together in the text, within a stretch as long as that part.
 """
 
 from __future__ import annotations
@@ -22,15 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.passages import Spans, known_spans, passage_terms, with_next
-from tidewell.llm.words import Vocabulary, Words, hash_word_list, hash_words, shingle_hashes, text_blocks
+from tidewell.llm.words import Vocabulary, hash_word_list, hash_words, text_blocks
 from tidewell.session import stored
 
 SCORE = 0.7
 OVERLAP = 0.6
-SHINGLE = 5
-SHORT_PART = 16  # words up to which one changed word can leave less than OVERLAP of the sequences
+SHORT_END = 5  # words up to which a last sentence is no answer of its own
 ITEMS_PER_INDEX = 4096
 _BLOCK_ITEMS = 4
+_SPANS_AT_ONCE = 1024
 _K1, _B = 1.2, 0.75
 
 
@@ -38,8 +38,9 @@ _K1, _B = 1.2, 0.75
 class BenchmarkIndex:
     """Postings of term ``t`` are ``term_first[t]`` up to ``term_first[t + 1]``.
 
-    ``peak`` holds the highest impact of each term in each block of items, and ``parts`` the
-    words of each item's question and answer.
+    ``peak`` holds the term's highest impact in each block of items that has it; those of term ``t``
+    are ``peak_first[t]`` up to ``peak_first[t + 1]``. ``parts`` are the words of each item's
+    question and answer.
     """
 
     items: list[int]
@@ -48,6 +49,8 @@ class BenchmarkIndex:
     term_first: np.ndarray
     posting: np.ndarray
     impact: np.ndarray
+    peak_first: np.ndarray
+    peak_block: np.ndarray
     peak: np.ndarray
     parts: list[tuple[np.ndarray, np.ndarray]]
 
@@ -89,20 +92,51 @@ def build_index(items: list[tuple[int, str | None, str | None]],
     scale = _K1 * (1 - _B + _B * lengths / max(whole.mean_length, 1))
     impact = rarity[term] * times * (_K1 + 1) / (times + scale[item])
     impact = (impact / np.bincount(item, impact, len(words))[item]).astype(np.float32)
-    peak = np.zeros((len(known), -(-len(words) // _BLOCK_ITEMS)), np.float32)
-    np.maximum.at(peak, (term, item // _BLOCK_ITEMS), impact)
+    blocks = max(-(-len(words) // _BLOCK_ITEMS), 1)
+    place, at = np.unique(term * blocks + item // _BLOCK_ITEMS, return_inverse=True)
+    peak = np.zeros(len(place), np.float32)
+    np.maximum.at(peak, at, impact)
     return BenchmarkIndex([x[0] for x in split], Vocabulary(known), int(lengths.max(initial=1)),
-                          np.searchsorted(term, np.arange(len(known) + 1)), item, impact, peak,
+                          np.searchsorted(term, np.arange(len(known) + 1)), item, impact,
+                          np.searchsorted(place, np.arange(len(known) + 1) * blocks), place % blocks, peak,
                           [x[1:] for x in split])
 
 
+def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one after the other."""
+    ends = np.cumsum(length)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)
+
+
+def _open_blocks(index: BenchmarkIndex, spans: Spans, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and the blocks of items whose scores may reach ``least`` there."""
+    highest = np.maximum.reduceat(index.peak, index.peak_first[:-1])
+    hopeful = with_next(spans, np.add.reduceat(highest[spans.term], spans.first[:-1])) >= least
+    needed = hopeful | np.concatenate([[False], hopeful[:-1]])
+    blocks = int(index.peak_block.max()) + 1
+    found = []
+    for start in range(0, len(hopeful), _SPANS_AT_ONCE):
+        end = min(start + _SPANS_AT_ONCE + 1, len(hopeful))  # the last one only completes the passage before it
+        own = np.flatnonzero(needed[start:end]) + start
+        length = np.diff(spans.first)[own]
+        terms = spans.term[_ranges(spans.first[own], length)]
+        listed = np.diff(index.peak_first)[terms]
+        at = _ranges(index.peak_first[terms], listed)
+        row = np.repeat(np.repeat(own - start, length), listed)
+        bound = np.bincount(row * blocks + index.peak_block[at], index.peak[at], (end - start) * blocks).reshape(-1, blocks)
+        joined = np.flatnonzero(np.diff(spans.span[start:end]) == 1)
+        bound[joined] += bound[joined + 1]
+        passage, block = np.nonzero(bound[:_SPANS_AT_ONCE] >= least)
+        found.append((passage + start, block))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
 def search(index: BenchmarkIndex, spans: Spans, score: float) -> dict[tuple[int, int], float]:
     """Best passage score of every (text row, item) pair that reaches ``score``."""
     found: dict[tuple[int, int], float] = {}
     if not len(spans.span):
         return found
-    bound = with_next(spans, np.add.reduceat(index.peak[spans.term], spans.first[:-1], axis=0))
-    passage, block = np.nonzero(bound >= score - 1e-4)
+    passage, block = _open_blocks(index, spans, score - 1e-4)
     for i in np.unique(passage):
         terms = passage_terms(spans, i)
         at = np.concatenate([np.arange(index.term_first[t], index.term_first[t + 1]) for t in terms])
@@ -116,17 +150,8 @@ def search(index: BenchmarkIndex, spans: Spans, score: float) -> dict[tuple[int,
 
 
 def repeated_share(part: np.ndarray, text: np.ndarray) -> float | None:
-    """Share of a part's sequences of five words that occur in a text; None for a part without words.
-
-    For a part of up to ``SHORT_PART`` words it is the share of its words that stand together in the
-    text, within a stretch as long as the part.
-    """
-    if not len(part):
-        return None
-    if len(part) <= SHORT_PART:
-        return _words_together(part, text) / len(part)
-    own, all_of_text = (shingle_hashes(Words(w, np.array([0, len(w)]), w), SHINGLE)[1] for w in (part, text))
-    return float(np.isin(own, all_of_text).mean())
+    """Share of a part's words that stand together in a text; None for a part without words."""
+    return _words_together(part, text) / len(part) if len(part) else None
 
 
 def _words_together(part: np.ndarray, text: np.ndarray) -> int:
@@ -239,5 +264,5 @@ def question_and_answer(text: Column) -> tuple[Column, Column]:
     last = F.regexp_extract(text, pattern, 2)
     n_last, n_all = (F.regexp_count(t, F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) for t in (last, text))
     shorter = F.least(n_last, n_all - n_last)
-    split = text.rlike(pattern) & (shorter > SHINGLE) & (shorter * 5 > n_all)
+    split = text.rlike(pattern) & (shorter > SHORT_END) & (shorter * 5 > n_all)
     return F.when(split, F.regexp_extract(text, pattern, 1)).otherwise(text), F.when(split, last)

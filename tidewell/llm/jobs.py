@@ -95,8 +95,8 @@ def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_pieces(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Packed pieces of all documents, with a checksum in place of the token ids."""
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(documents, ranks).select(
+    name = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(documents, f"{name}.json", f"{name}.tiktoken").select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 0
 MOST_OPEN = 4096
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACES = 50_000
+_SPACES = re.compile(rf"\s{{{_LONG_SPACES}}}")
 
 # (document number, first token, token ids)
 Piece = tuple[int, int, np.ndarray]
@@ -103,16 +106,31 @@ class Packer:
                 self.counts[level] += 1
 
 
-def load_encoder(path: str):
-    """Byte-level BPE encoder from a file of token ranks (one base64 token and its id per line)."""
+def load_encoder(tokenizer_path: str, ranks_path: str) -> Callable[[str], list[int]]:
+    """Byte-level BPE encoder: the token ids of a text by the tokenizer file at ``tokenizer_path``.
+
+    ``ranks_path`` holds the same vocabulary as ranks (one base64 token and its id per line), which
+    encodes most texts much faster. It knows no added tokens and fails on very long runs of white
+    space, so texts with either go to the tokenizer itself.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
+    with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(os.path.basename(ranks_path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = Tokenizer.from_file(tokenizer_path)
+    added = [token.content for token in exact.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or (len(text) > _LONG_SPACES and _SPACES.search(text)):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
-def pack_documents(documents: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
+def pack_documents(documents: DataFrame, tokenizer_path: str, ranks_path: str, key: str = "doc_id", text: str = "text",
                    size: int = SEQUENCE_TOKENS, most_open: int = MOST_OPEN) -> DataFrame:
     """Token pieces of all documents, laid out in sequences of at most ``size`` tokens.
 
@@ -121,13 +139,13 @@ def pack_documents(documents: DataFrame, ranks_path: str, key: str = "doc_id", t
     ``ids`` (the tokens as little-endian unsigned 32-bit integers), ``doc_tokens`` (length of its
     document), ``sequence_id`` and ``offset`` (its place there, without gaps from 0).
 
-    Each task packs its own documents, so nothing is shuffled. ``ranks_path`` must be readable on
-    every worker. Documents with equal keys are packed separately.
+    Each task packs its own documents, so nothing is shuffled. Both files (see ``load_encoder``) must
+    be readable on every worker. Documents with equal keys are packed separately.
     """
     key_type = documents.schema[key].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(ranks_path)
+        encode = load_encoder(tokenizer_path, ranks_path)
         packer = Packer(size, most_open)
         known: dict[int, tuple] = {}  # key, tokens and tokens still to be written, of documents not yet done
         state = {"next": 0, "task": 0}
@@ -157,7 +175,7 @@ def pack_documents(documents: DataFrame, ranks_path: str, key: str = "doc_id", t
             if batch.num_rows:
                 state["task"] = batch.column(2)[0].as_py()
             for name, content in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = encoder.encode_ordinary(content.as_py() or "")
+                tokens = encode(content.as_py() or "")
                 tokens.append(END_OF_TEXT)
                 ids = np.array(tokens, "<u4")
                 known[number] = (name.as_py(), len(ids), len(ids))
