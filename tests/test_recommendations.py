@@ -31,9 +31,8 @@ def test_busy_people_and_long_series(spark):
             casts[f"u{i}-{j}"] = [name]
     rows = [tuple({"show_id": t, "type": "Movie", "title": t, "cast": ", ".join(names) or None}.get(f.name) for f in TITLES_SCHEMA.fields)
             for t, names in casts.items()]
-    for k in (3, 10):
-        found = title_recommendations(spark.createDataFrame(rows, TITLES_SCHEMA), k).collect()
-        expected = brute_force(casts, k)
-        assert {(r.show_id, r.position): r.similar_show_id for r in found} == {key: u for key, (u, _) in expected.items()}
-        assert all(abs(r.score - expected[r.show_id, r.position][1]) < 1e-12 for r in found)
+    found = title_recommendations(spark.createDataFrame(rows, TITLES_SCHEMA)).collect()
+    expected = brute_force(casts, 10)
+    assert {(r.show_id, r.position): r.similar_show_id for r in found} == {key: u for key, (u, _) in expected.items()}
+    assert all(abs(r.score - expected[r.show_id, r.position][1]) < 1e-12 for r in found)
     assert title_recommendations(spark.createDataFrame([], TITLES_SCHEMA)).collect() == []

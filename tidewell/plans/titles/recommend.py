@@ -61,12 +61,15 @@ def title_recommendations(titles: DataFrame, k: int = 10) -> DataFrame:
         heads = stored(members.select("group", "size", "show_id").withColumn("place", in_list).where(F.col("place") <= k + 1)
                        .groupBy("group").agg(F.collect_list("show_id").alias("head"), F.max(F.struct("size", "show_id")).alias("head_end"))
                        .where(F.size("head") > 1), "list-heads")
-        found = (members.where("searching").select("show_id", "group").join(heads, "group").select("show_id", F.explode("head").alias("similar_show_id"))
+        found = (members.where("searching").select("show_id", "group").join(heads, "group")
+                 .select("show_id", F.explode("head").alias("similar_show_id"))
                  .where("show_id <> similar_show_id").distinct())
         scored = (found.join(people, "show_id").join(other, "similar_show_id")
                   .select("show_id", "similar_show_id", (shared / (F.col("size") + F.col("other_size") - shared)).alias("score")))
         best = stored(_best(scored if best is None else scored.union(best.select(*scored.columns)).distinct(), k), "best-so-far")
-        members = _grown(members, heads.where(F.size("head") > k), best.where(F.col("position") == k).select("show_id", F.col("score").alias("to_beat"), F.col("similar_show_id").alias("last_found")))
+        last_ones = best.where(F.col("position") == k).select(
+            "show_id", F.col("score").alias("to_beat"), F.col("similar_show_id").alias("last_found"))
+        members = _grown(members, heads.where(F.size("head") > k), last_ones)
 
 
 def _grown(members: DataFrame, open_heads: DataFrame, kth: DataFrame) -> DataFrame:
