@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.hotkeys import attach
+from tidewell.llm.hotkeys import attach, may_be_among
 from tidewell.llm.words import TextBlock, hash_words, mix, shingle_hashes, text_blocks
 from tidewell.operators.graph import forest_roots
 from tidewell.session import stored
@@ -173,8 +173,9 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
                         "candidates")
     members = stored(candidates.select(F.col("b").alias("id")).distinct(), "candidate-ids")
     clusters = join_linked(members.select("id", F.col("id").alias("root")), candidates.where(F.col("a") < F.col("b")))
-    # The list of ids is narrow, so Spark can broadcast it longest, and only candidates' texts move.
-    texts = rows.join(members, "id", "left_semi")
+    # Only texts that may be candidates move, however long the list is.
+    texts = may_be_among(rows, F.col("id"), members, "id").where("may_be_listed").select("id", "text")
+    texts = texts.join(members.hint("shuffle_hash"), "id", "left_semi")
     links = stored(_links_in_clusters(texts.join(clusters, "id"), threshold), "links")
     classes = join_linked(members.select("id", F.col("id").alias("root")), links)
 
