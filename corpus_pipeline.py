@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.decontamination import without_benchmark_items
 from tidewell.llm.duplicates import near_duplicate_classes
+from tidewell.llm.hotkeys import may_be_among
 from tidewell.llm.jobs import GOOD_QUALITY, benchmark_items, held_out, token_pieces
 from tidewell.llm.language import fit_language_model, language_of
 from tidewell.llm.quality import fit_quality_model, quality_of
@@ -46,14 +47,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     text_hash = F.pmod(F.xxhash64("text"), F.lit(2**63 - 1)).cast("decimal(19,0)")
     version = (F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(10**19)) + text_hash).cast("decimal(38,0)")
     classes = near_duplicate_classes(docs.select(version.alias("id"), "text"), "id")
-    # Only ids are grouped here. The documents are read once more and lose the few rows listed.
     listed = stored(classes.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("times")).where("id <> class_id OR times > 1"), "surplus")
-    surplus = listed.select("id")
-    repeated = listed.where("id = class_id").select("id")
-    once = docs.join(surplus, version == surplus["id"], "left_anti")
-    first_copies = docs.join(repeated, version == repeated["id"], "left_semi").groupBy(version).agg(F.min_by(F.struct("*"), F.lit(0)).alias("row"))
-    return once.unionByName(first_copies.select("row.*"))
+    # Only ids are grouped. Of the documents, those that may be on the list move, and the others stay in place.
+    known = may_be_among(docs.select(F.struct("*").alias("doc"), version.alias("version")), F.col("version"), listed, "id")
+    moved = known.where("may_be_listed")
+    kept = known.where("NOT may_be_listed").select("doc.*").unionByName(
+        moved.join(listed.hint("shuffle_hash"), F.col("version") == F.col("id"), "left_anti").select("doc.*"))
+    repeated = listed.where("id = class_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(moved.join(repeated, F.col("version") == F.col("id"), "left_semi")
+                            .groupBy("version").agg(F.first("doc").alias("doc")).select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
