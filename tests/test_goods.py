@@ -59,3 +59,9 @@ def test_stored_sketches_answer_other_spans(spark, sf001):
     ever = reach_of_spans(monthly, [months]).where("all_markets").orderBy(F.desc("last_month")).first().customers
     assert abs(ever - buyers) <= 0.05 * buyers
     assert reach_of_spans(monthly.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_supplier_choices_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_same(goods.supplier_choices(spark, data_dir), data_dir, reference_sql("goods", "supplier_choices")) > 0

@@ -28,3 +28,8 @@ def goods_customer_reach(spark: SparkSession, data_dir: str, spans: Sequence[int
     """
     monthly = plan.monthly_reach(*(read_table(spark, data_dir, t) for t in ("orders", "customer", "nation")))
     return plan.reach_of_spans(save_table(monthly, "monthly_reach", out_dir), spans)
+
+
+def supplier_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers of each product line that no other beats on price, speed and returns at once, to choose from."""
+    return plan.supplier_choices(*(read_table(spark, data_dir, t) for t in ("lineitem", "orders", "part")))

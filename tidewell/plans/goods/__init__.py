@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,3 +98,42 @@ def reach_of_spans(monthly: DataFrame, spans: Sequence[int] = (1, 3, 12)) -> Dat
     per_market = of_span.groupBy("market", *span).agg(merged).withColumn("all_markets", F.lit(False))
     together = of_span.groupBy(*span).agg(merged).withColumn("all_markets", F.lit(True)).withColumn("market", F.lit(None).cast("string"))
     return per_market.unionByName(together).select("all_markets", "market", "last_month", "months", "customers")
+
+
+def supplier_choices(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
+    """Each product line's suppliers that no other beats on price, days to ship and returns at once.
+
+    ``unit_price`` is all revenue by all units, ``days_to_ship`` the mean time from order to
+    shipment, and ``return_share`` the share of returned sales; sales that lack a value don't count
+    for it. Suppliers without one of the three are left out, and equal ones stay together. Sales are
+    summed per supplier and line first. Then every line goes through the suppliers by price: one is
+    beaten only by a supplier before it, so each task first drops those beaten among its own.
+    """
+    days = F.datediff("l_shipdate", "o_orderdate").cast("double")
+    both = F.col("l_extendedprice").isNotNull() & F.col("l_quantity").isNotNull()
+    price, units = (F.sum(F.when(both, F.col(c).cast("double"))) for c in ("l_extendedprice", "l_quantity"))
+    dated = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate")
+    products = part.where("p_partkey IS NOT NULL").select(F.col("p_partkey").alias("l_partkey"), F.col("p_type").alias("line"))
+    rated = (lineitem.where("l_suppkey IS NOT NULL").join(dated, "l_orderkey", "left").join(products, "l_partkey")
+             .groupBy("line", "l_suppkey").agg(
+                 F.try_divide(price, units).alias("unit_price"), F.avg(days).alias("days_to_ship"),
+                 F.avg((F.col("l_returnflag") == "R").cast("double")).alias("return_share"))
+             .where("unit_price IS NOT NULL AND days_to_ship IS NOT NULL AND return_share IS NOT NULL"))
+    return unbeaten(unbeaten(rated.withColumn("part", F.pmod(F.xxhash64("l_suppkey"), F.lit(64))), ["line", "part"]), ["line"]).drop("part")
+
+
+def unbeaten(rated: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Rows that no other row of the same group beats in unit price, days to ship and return share."""
+    def keep(group: pa.Table) -> pa.Table:
+        values = np.column_stack([group[c].to_numpy() for c in ("unit_price", "days_to_ship", "return_share")])
+        order = np.lexsort(values.T[::-1])
+        best = np.empty((0, 3))
+        kept = []
+        for i in order:  # whoever beats a row comes before it
+            row = values[i]
+            if not ((best <= row).all(1) & (best < row).any(1)).any():
+                kept.append(i)
+                best = np.vstack([best, row])
+        return group.take(pa.array(kept, pa.int64()))
+
+    return rated.groupBy(*within).applyInArrow(keep, rated.schema)
