@@ -97,6 +97,9 @@ def test_archive_round_trip(spark, odd, scratch):
 def test_archive_index_notices_a_wrong_length(spark, scratch):
     pages = spark.createDataFrame([(1, "http://a.example/", "some page")], "page_id long, url string, html string")
     write_archive(pages, f"{scratch}/archive")
+    headers = [r.header.decode() for r in spark.read.parquet(f"{scratch}/archive/records").select("header").collect()]
+    assert all("\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n" in h for h in headers)
+    assert all(("\r\nContent-Type: text/html\r\n" in h) == ("WARC-Type: response" in h) for h in headers)
     wrong = F.regexp_replace(F.col("header").cast("string"), "Content-Length: 9", "Content-Length: 8").cast("binary")
     spark.read.parquet(f"{scratch}/archive/records").withColumn("header", wrong).write.parquet(f"{scratch}/wrong/records")
     spark.read.parquet(f"{scratch}/archive/payloads").write.parquet(f"{scratch}/wrong/payloads")

@@ -39,11 +39,13 @@ def _record_id(key: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), key.cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
+def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
+                  date: str = "1970-01-01T00:00:00Z", content_type: str = "text/html") -> None:
     """Store one record per page in a new ``folder``.
 
     A null payload is stored as an empty one. A null URL leaves the target out of the header, and
-    line breaks in a URL are percent-encoded. Pages with equal keys are records of equal ids.
+    line breaks in a URL are percent-encoded. Pages with equal keys are records of equal ids. All
+    records bear the same ``date``; it is no clock time, so that archiving again gives equal records.
     """
     target = F.regexp_replace(F.regexp_replace(F.col(url), "\r", "%0D"), "\n", "%0A")
     content = F.coalesce(F.col(payload), F.lit("")).cast("binary")
@@ -59,10 +61,12 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     header = _header(
         WARC_Type=F.when(stored, "response").otherwise("revisit"),
         WARC_Record_ID=_record_id(F.col("key")),
+        WARC_Date=F.lit(date),
         WARC_Target_URI=F.col("url"),
         WARC_Payload_Digest=F.concat(F.lit("sha1:"), F.col("sha1")),
         WARC_Refers_To=F.when(~stored, _record_id(F.col("newest"))),
         WARC_Profile=F.when(~stored, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+        Content_Type=F.when(stored, content_type),
         Content_Length=F.when(stored, F.col("size")).otherwise(0).cast("string"))
     (described.join(newest, "digest").select("key", "digest", header.cast("binary").alias("header"))
      .write.parquet(f"{folder}/records"))
