@@ -32,7 +32,9 @@ WITH bought AS (
   FROM orders LEFT JOIN customer ON c_custkey = o_custkey LEFT JOIN nation ON n_nationkey = c_nationkey
   WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 ),
-ends AS (SELECT CAST(unnest(generate_series((SELECT min(bought_in) FROM bought), (SELECT max(bought_in) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS last_month),
+ends AS (
+  SELECT CAST(unnest(generate_series((SELECT min(bought_in) FROM bought), (SELECT max(bought_in) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS last_month
+),
 spans AS (SELECT unnest([1, 3, 12]) AS n)
 SELECT false, market, last_month, n, count(DISTINCT buyer) FROM bought, ends, spans
 WHERE bought_in BETWEEN last_month - to_months(n - 1) AND last_month GROUP BY ALL

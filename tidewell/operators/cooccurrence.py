@@ -38,6 +38,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.session import stored
+
 # Members per block; a run's count matrix has at most about twice this many rows and columns.
 DEFAULT_BLOCK_SIZE = 1024
 # Member pairs expanded at once inside a task; larger runs are summed in chunks of whole groups.
@@ -133,10 +135,9 @@ def pair_cooccurrence(incidence: DataFrame, group: str, member: str, min_groups:
     pairs = (incidence.where(F.col(group).isNotNull() & F.col(member).isNotNull())
              .select(F.col(group).cast("long").alias("g"), F.col(member).cast("long").alias("m"))
              .distinct())
-    frequent = (pairs.groupBy("m").count().where(F.col("count") >= threshold).select("m")).persist()
+    frequent = stored(pairs.groupBy("m").count().where(F.col("count") >= threshold).select("m"), "frequent-members")
     n_frequent = frequent.count()
     if n_frequent == 0:
-        frequent.unpersist()
         return incidence.sparkSession.createDataFrame([], _PARTIAL_SCHEMA)
     n_blocks = max(1, math.ceil(n_frequent / block_size))
     kept = pairs.join(frequent, "m", "left_semi").withColumn(
