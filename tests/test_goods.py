@@ -67,3 +67,11 @@ def test_stored_sketches_answer_other_spans(spark, sf001):
 def test_supplier_choices_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(goods.supplier_choices(spark, data_dir), data_dir, reference_sql("goods", "supplier_choices")) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_customer_cohorts_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    cohorts = goods.goods_customer_cohorts(spark, data_dir)
+    assert assert_same(cohorts, data_dir, reference_sql("goods", "goods_customer_cohorts")) > 0
+    assert cohorts.where("cohort_year = sales_year AND retention <> 1").count() == 0

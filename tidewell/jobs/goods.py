@@ -33,3 +33,8 @@ def goods_customer_reach(spark: SparkSession, data_dir: str, spans: Sequence[int
 def supplier_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers of each product line that no other beats on price, speed and returns at once, to choose from."""
     return plan.supplier_choices(*(read_table(spark, data_dir, t) for t in ("lineitem", "orders", "part")))
+
+
+def goods_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers won in each year, how many keep buying in later years, and how much."""
+    return plan.goods_customer_cohorts(*(read_table(spark, data_dir, t) for t in ("lineitem", "orders")))

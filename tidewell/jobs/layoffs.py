@@ -133,6 +133,11 @@ def layoffs_company_waves(spark: SparkSession, data_dir: str, max_gap_days: int
     return plan.layoffs_company_waves(_intended(spark, data_dir), max_gap_days)
 
 
+def layoffs_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which an industry's level of layoffs changed, with the level before and after."""
+    return plan.layoffs_level_shifts(_intended(spark, data_dir))
+
+
 def layoffs_company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.layoffs_company_name_clusters(_trimmed(spark, data_dir))
 

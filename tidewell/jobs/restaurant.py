@@ -79,6 +79,11 @@ def item_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 10)
     return plan.item_pair_affinity(_details(spark, data_dir), min_orders)
 
 
+def dish_bundles(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
+    """Three or more dishes that guests order together, to offer them as menus."""
+    return plan.dish_bundles(_details(spark, data_dir), min_orders)
+
+
 def large_order_count(spark: SparkSession, data_dir: str, threshold: int = 12) -> DataFrame:
     return plan.large_order_count(_details(spark, data_dir), threshold)
 

@@ -238,6 +238,11 @@ def director_collaboration_components(spark: SparkSession, data_dir: str) -> Dat
     return plan.director_collaboration_components(plan.title_directors(_raw(spark, data_dir)))
 
 
+def director_reach(spark: SparkSession, data_dir: str, jump: float = 0.15) -> DataFrame:
+    """Directors by how central they are among the people they direct with."""
+    return plan.director_reach(plan.title_directors(_raw(spark, data_dir)), jump)
+
+
 def title_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.title_fuzzy_duplicates(_raw(spark, data_dir))
 

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 14  # logarithm of the number of counters
 
 
+def or_zero(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+
+
+def net_sales() -> Column:
+    """Price less discount of a sale; a null price makes it 0, a null discount takes nothing off."""
+    return or_zero("l_extendedprice") * (1 - or_zero("l_discount"))
+
+
 def goods_top_products(lineitem: DataFrame, orders: DataFrame, part: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling products of each product line and year, by units sold.
 
@@ -46,12 +55,9 @@ def goods_market_report(lineitem: DataFrame, orders: DataFrame, customer: DataFr
     Sales are summed per order before they meet the orders, and per customer and year before they
     meet the customers, so no join handles single sales, and a busy customer is a few rows.
     """
-    def or_zero(column: str) -> Column:
-        return F.coalesce(F.col(column).cast("double"), F.lit(0.0))
-
     sums = [F.sum("net_sales").alias("net_sales"), F.sum("units").alias("units")]
     per_order = (lineitem.select(F.col("l_orderkey").alias("o_orderkey"), or_zero("l_quantity").alias("units"),
-                                 (or_zero("l_extendedprice") * (1 - or_zero("l_discount"))).alias("net_sales"))
+                                 net_sales().alias("net_sales"))
                  .groupBy("o_orderkey").agg(*sums))
     dated = orders.select("o_orderkey", F.col("o_custkey").alias("c_custkey"), F.year("o_orderdate").alias("sales_year"))
     per_customer = per_order.join(dated, "o_orderkey", "left").groupBy("c_custkey", "sales_year").agg(*sums)
@@ -66,6 +72,30 @@ def goods_market_report(lineitem: DataFrame, orders: DataFrame, customer: DataFr
         (F.try_divide(F.col("net_sales"), before) - 1).alias("growth"))
 
 
+def goods_customer_cohorts(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many of the customers won in one year order again in each later year, and for how much.
+
+    A customer belongs to the year of its first order. ``retention`` is the share of that year's new
+    customers who order in ``sales_year``. Orders without a customer or date are left out, and an
+    order without sales counts as an order with 0 sales.
+
+    Sales are summed per order, then per customer and year. From there on, a busy customer is only
+    one row a year.
+    """
+    amounts = (lineitem.select(F.col("l_orderkey").alias("o_orderkey"), net_sales().alias("net_sales"))
+               .groupBy("o_orderkey").agg(F.sum("net_sales").alias("net_sales")))
+    yearly = (orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+              .select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("sales_year"))
+              .join(amounts, "o_orderkey", "left").groupBy("o_custkey", "sales_year")
+              .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("net_sales"), F.lit(0.0)).alias("net_sales")))
+    first_year = F.min("sales_year").over(Window.partitionBy("o_custkey"))
+    cohorts = (yearly.withColumn("cohort_year", first_year).groupBy("cohort_year", "sales_year")
+               .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("net_sales").alias("net_sales")))
+    # All customers of a cohort order in its first year.
+    won = F.first("customers").over(Window.partitionBy("cohort_year").orderBy("sales_year"))
+    return cohorts.select("cohort_year", "sales_year", "customers", (F.col("customers") / won).alias("retention"), "orders", "net_sales")
+
+
 def monthly_reach(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """A sketch of the customers of every market and month: ``market``, ``month`` and ``sketch``.
 

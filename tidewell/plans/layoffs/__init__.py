@@ -20,6 +20,8 @@ comments describe. Text keys compare ignoring case and trailing spaces throughou
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from tidewell.operators.rows import (
     sentinel_to_null,
     update_where,
 )
+from tidewell.operators.segments import level_periods
+from tidewell.session import stored
 from tidewell.sources.tables import LAYOFFS_COLUMNS
 
 DEDUP_KEY = ("company", "location", "industry", "total_laid_off", "date", "stage", "country",
@@ -222,6 +226,32 @@ def layoffs_company_waves(clean: DataFrame, max_gap_days: int = 90) -> DataFrame
             .select("company", "wave", "first_date", "last_date", "events", "total_laid_off"))
 
 
+def layoffs_level_shifts(clean: DataFrame) -> DataFrame:
+    """Periods in which an industry's monthly layoffs keep to one level, and the mean of each.
+
+    Every industry has a value for each month from the first to the last of the whole table, 0
+    where nobody was laid off; a missing industry is one of its own. Layoffs are summed per month
+    before an industry's months meet in one task, so their number is that of the calendar.
+    """
+    month = (F.year("date") * 12 + F.month("date") - 1).alias("month")
+    monthly = stored(clean.where(F.col("date").isNotNull()).groupBy(fold("industry").alias("key"), month)
+                     .agg(F.min("industry").alias("industry"), F.coalesce(F.sum(laid_off_count()), F.lit(0)).cast("double").alias("laid_off")))
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+
+    def periods(rows: pd.DataFrame) -> pd.DataFrame:
+        series = np.zeros(last - first + 1)
+        series[rows["month"] - first] = rows["laid_off"]
+        industry = rows["industry"].min() if rows["industry"].notna().any() else None
+        return pd.DataFrame([(industry, first + start, first + end - 1, series[start:end].mean()) for start, end in level_periods(series)],
+                            columns=["industry", "from_month", "to_month", "mean_laid_off"])
+
+    found = monthly.groupBy("key").applyInPandas(
+        periods, "industry string, from_month int, to_month int, mean_laid_off double")
+    first_day = [F.make_date(F.floor(F.col(c) / 12).cast("int"), (F.col(c) % 12 + 1).cast("int"), F.lit(1)).alias(name)
+                 for c, name in (("from_month", "first_month"), ("to_month", "last_month"))]
+    return found.select("industry", *first_day, "mean_laid_off")
+
+
 def _missing(c: str) -> Column:
     return F.col(c).isNull() | (fold(c) == "null")
 

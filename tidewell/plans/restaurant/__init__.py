@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.text import folded_equals
 from tidewell.operators.cooccurrence import pair_cooccurrence
+from tidewell.operators.itemsets import closed_sets
 from tidewell.operators.reports import folded_group, running_total, top_k
 
 LINE_COLUMNS = ("order_details_id", "order_id", "order_date", "order_time", "item_id")
@@ -253,3 +254,14 @@ def item_pair_affinity(order_details: DataFrame, min_orders: int = 10) -> DataFr
     lines = unique_lines(order_details, ("order_id", "item_id"))
     return (pair_cooccurrence(lines, "order_id", "item_id", min_orders)
             .select("item_a", "item_b", F.col("together").alias("orders_together")))
+
+
+def dish_bundles(order_details: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Sets of three or more dishes that at least ``min_orders`` orders hold together.
+
+    A set is left out if a further dish can be added to it without losing an order. A dish counts
+    once per order, and lines without a dish are left out.
+    """
+    sets = closed_sets(order_details.select("order_id", "item_id"), "order_id", "item_id", min_orders)
+    return sets.select(F.array_join(F.col("members").cast("array<string>"), ",").alias("dishes"),
+                       F.size("members").alias("size"), F.col("together").alias("orders_together"))

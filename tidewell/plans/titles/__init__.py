@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.parse import CATALOGUE_DATE_FORMATS, parse_date
 from tidewell.functions.text import fold, folded_equals, folded_isin, replace_text
+from tidewell.operators.centrality import walk_shares
 from tidewell.operators.dedup import duplicate_keys, keep_first
 from tidewell.operators.fuzzy import cluster_names
 from tidewell.operators.graph import connected_components
@@ -293,6 +294,18 @@ def director_collaboration_components(directors: DataFrame) -> DataFrame:
     return out.select("director", "component", "component_size")
 
 
+def director_reach(directors: DataFrame, jump: float = 0.15) -> DataFrame:
+    """How central each director is among those who direct together; ``reach`` adds up to 1.
+
+    It is the share of steps that an endless walk spends at a director. The walk goes from director
+    to director over shared titles, and with chance ``jump`` to any director of the catalogue.
+    """
+    named = directors.where(fold("director") != "").select(fold("director").alias("director_key"), "show_id", "director")
+    spellings = named.groupBy("director_key").agg(F.min("director").alias("director"))
+    return (walk_shares(named, "director_key", "show_id", jump).join(spellings, "director_key")
+            .select("director", F.col("share").alias("reach")))
+
+
 def title_fuzzy_duplicates(titles: DataFrame) -> DataFrame:
     """Titles of the same type that probably name the same work under different spellings.
 
