@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.test_words import plain_words
 from tidewell.llm import jobs
 from tidewell.llm.decontamination import benchmark_indexes, build_index, contaminated, question_and_answer, search, without_benchmark_items
-from tidewell.llm.licenses import NOTICES, PHRASES, TemplateJoin, licenses_in, make_templates
+from tidewell.llm.licenses import CONTAINMENT, NOTICES, PHRASES, TemplateJoin, licenses_in, make_templates
 from tidewell.llm.neighbours import nearest_neighbours
 from tidewell.llm.passages import known_spans, passage_terms
 from tidewell.llm.urls import judge_urls
@@ -118,6 +118,40 @@ def test_license_places_and_notices(spark, sf001):
     assert found[-3] == ["cc-by", "mit"] and found[-4] == ["mit"] and found[-5] == ["bsd"] and found[-1] == []
 
 
+def words_shared_in_order(a, b):
+    longest = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, longest[j] = longest[j], before + 1 if x == y else max(longest[j], longest[j - 1])
+    return longest[-1]
+
+
+def test_notices_equal_comparing_every_run_of_words():
+    """Notices with changed, missing, added and shuffled words, made up for the test."""
+    rng = np.random.default_rng(3)
+    texts = ["The book by Ann was licensed under old rules. Its cc list held 4 names, 0 letters and an nc stamp."]
+    for notice in NOTICES:
+        words = plain_words(notice)
+        for changed in range(6):
+            new = words.copy()
+            for i in rng.integers(0, len(words), changed):
+                new[i:i + 1] = [["other"], [], [new[i % len(new)], "the"]][rng.integers(0, 3)]
+            texts.append(" ".join([*["of", "the", "software"] * changed, *new, "and", "conditions"]))
+        texts.append(" ".join(rng.permutation(words)))
+    longer = {**NOTICES, " ".join(f"word{i} the software" for i in range(60)): "long"}
+    for notices in (NOTICES, longer):
+        found = [r["found"] for _, r in TemplateJoin(make_templates({}, notices), {}).scan(pa.array(texts))]
+        for text, got in zip(texts, found, strict=True):
+            words, expected = plain_words(text), {}
+            for k, notice in enumerate(map(plain_words, notices)):
+                share = max(words_shared_in_order(words[i:i + len(notice)], notice) for i in range(len(words))) / len(notice)
+                if share >= CONTAINMENT - 1e-9:
+                    expected[k] = share
+            assert got == pytest.approx(expected)
+    assert found[0] == {} and sum(map(bool, found)) > len(NOTICES)
+
+
 def test_url_rules_and_models(spark):
     good = [(i, f"https://news{i % 7}.example.net/story/{i}") for i in range(300)]
     bad = [(1000 + i, f"http://casino{i % 5}.example.net/win/{i}") for i in range(100)]

@@ -6,8 +6,10 @@ words in that order (prefix filter). A passage with too few known words cannot r
 (length filter), nor can one whose words from the first match onwards are too few (positional
 filter). Only the pairs left are compared in full, so no passage above the threshold is missed.
 
-Short phrases such as "mit license" are templates that must occur completely. They are then
-checked word by word, and every place is counted.
+Sets ignore order and passages are longer than most templates, so the pairs left are checked word
+by word. A notice must have its words in order, up to the same share, within a run of words as long
+as the notice itself. So other templates never change whether one is found. Short phrases such as
+"mit license" must stand there exactly, and every place is counted.
 """
 
 from __future__ import annotations
@@ -93,8 +95,9 @@ class TemplateJoin:
         self.vocabulary = Vocabulary(np.array(every, np.uint64))
         self.ordered = [np.array([rank[int(h)] for h in t.words]) for t in templates]
         self.sets = [np.unique(o) for o in self.ordered]
-        self.needed = [len(s) if t.phrase else max(1, int(np.ceil(containment * len(s) - 1e-9)))
-                       for s, t in zip(self.sets, self.templates, strict=True)]
+        # Words that must stand in order, and the distinct ones that are left if all others are missing.
+        self.in_order = [len(t.words) if t.phrase else max(1, int(np.ceil(containment * len(t.words) - 1e-9))) for t in templates]
+        self.needed = [max(1, len(s) - len(o) + n) for s, o, n in zip(self.sets, self.ordered, self.in_order, strict=True)]
         self.prefix = np.zeros((max(len(every), 1), max(len(self.templates), 1)), np.float32)
         for k, (words, needed) in enumerate(zip(self.sets, self.needed, strict=True)):
             self.prefix[words[:len(words) - needed + 1], k] = 1
@@ -109,29 +112,44 @@ class TemplateJoin:
             if len(spans.span):
                 hits = with_next(spans, np.add.reduceat(self.prefix[spans.term], spans.first[:-1], axis=0))
                 for i, k in zip(*np.nonzero(hits), strict=True):
-                    share = self._containment(passage_terms(spans, i), k)
-                    if share:
-                        found = rows[spans.row[i]]["found"]
-                        found[int(k)] = max(found.get(int(k), 0.0), share)
+                    found = rows[spans.row[i]]["found"]
+                    if int(k) not in found and self._contained(passage_terms(spans, i), k):
+                        found[int(k)] = 0.0
             for row, result in enumerate(rows):
-                for k in [k for k in result["found"] if self.templates[k].phrase]:
-                    first, last = np.searchsorted(at, words.first[row:row + 2])
-                    places = self._places(at[first:last] - words.first[row], term[first:last], self.ordered[k])
-                    result["places"] += [(int(p), self.templates[k].label) for p in places]
-                    if not len(places):
+                first, last = np.searchsorted(at, words.first[row:row + 2])
+                known = at[first:last] - words.first[row], term[first:last]
+                for k in list(result["found"]):
+                    if self.templates[k].phrase:
+                        places = self._places(*known, self.ordered[k])
+                        result["places"] += [(int(p), self.templates[k].label) for p in places]
+                        share = float(len(places) > 0)
+                    else:
+                        share = self._notice(*known, k)
+                    if share:
+                        result["found"][k] = share
+                    else:
                         del result["found"][k]
                 yield block.first_row + row, result
 
-    def _containment(self, terms: np.ndarray, k: int) -> float:
-        """Share of template ``k`` in a passage, 0 if below the threshold."""
+    def _contained(self, terms: np.ndarray, k: int) -> bool:
+        """Whether a passage holds enough words of template ``k``, in any order."""
         wanted, needed = self.sets[k], self.needed[k]
         if len(terms) < needed:
-            return 0.0
+            return False
         first = wanted[np.isin(wanted, terms)][0]
         if len(terms) - np.searchsorted(terms, first) < needed:
-            return 0.0
-        common = len(np.intersect1d(terms, wanted, assume_unique=True))
-        return common / len(wanted) if common >= needed else 0.0
+            return False
+        return len(np.intersect1d(terms, wanted, assume_unique=True)) >= needed
+
+    def _notice(self, at: np.ndarray, term: np.ndarray, k: int) -> float:
+        """Largest share of notice ``k`` that stands in order in a run of its length, 0 if below the threshold."""
+        notice, needed = self.ordered[k], self.in_order[k]
+        own = np.isin(term, self.sets[k])
+        at, term = at[own], term[own]
+        end = np.searchsorted(at, at + len(notice))
+        runs = {tuple(term[i:end[i]]) for i in np.flatnonzero(end - np.arange(len(at)) >= needed)}
+        most = max((words_in_order(run, notice) for run in runs), default=0)
+        return most / len(notice) if most >= needed else 0.0
 
     @staticmethod
     def _places(at: np.ndarray, term: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -145,12 +163,29 @@ class TemplateJoin:
         return at[:n][ok]
 
 
+def words_in_order(run: Sequence[int], notice: Sequence[int]) -> int:
+    """Length of the longest sequence of words that both hold in the same order.
+
+    One bit per word of the notice is cleared once that many words have been matched up to there,
+    so each word of the run costs a few operations on whole numbers.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(notice):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(notice)) - 1
+    open_bits = every
+    for word in run:
+        matched = open_bits & places.get(word, 0)
+        open_bits = ((open_bits + matched) | (open_bits - matched)) & every
+    return len(notice) - open_bits.bit_count()
+
+
 def licenses_in(text: Column, join: TemplateJoin) -> Column:
     """Struct of licence findings for a text column; a null text is an empty one.
 
     ``n_words``: words of the text. ``places``: start word and label of every exact phrase.
     ``labels``: distinct labels of all phrases and notices found, sorted. ``score``: the largest
-    share of a template found, 0 if none reaches the threshold.
+    share of a template found in order, 0 if none reaches the threshold.
     """
     place = pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))
     kind = pa.struct([("n_words", pa.int64()), ("places", place), ("labels", pa.list_(pa.string())),
