@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidewell.jobs import layoffs as layoff_jobs
 from tidewell.jobs import titles as title_jobs
 from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names
@@ -63,6 +65,8 @@ def test_one_typo_links_and_two_do_not(spark):
 
 def test_titles_that_occur_once_are_compared(spark):
     rows = [("s1", "Movie", "The Silent Harbour"), ("s2", "Movie", "The Silent Harbor"), ("s3", "TV Show", "The Silent Harbor"),
-            ("s4", "Movie", "Another Film 2"), ("s5", "Movie", "Another Film 3")]
-    found = title_fuzzy_duplicates(spark.createDataFrame(rows, "show_id string, type string, title string")).collect()
-    assert sorted(r.show_id for r in found) == ["s1", "s2"]
+            ("s4", "Movie", "Another Film 2"), ("s5", "Movie", "Another Film 3"),
+            ("s6", "Movie", "Harbour Lights II"), ("s7", "Movie", "Harbour Lights III")]
+    titles = spark.createDataFrame(rows, "show_id string, type string, title string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("director", "cast")], F.lit(2001).alias("release_year"))
+    assert sorted(r.show_id for r in title_fuzzy_duplicates(titles).collect()) == ["s1", "s2"]

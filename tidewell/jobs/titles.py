@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import profile
 from tidewell.operators.repair import copy_differences, repaired_copy
 from tidewell.plans import titles as plan
-from tidewell.plans.titles import predict, recommend
+from tidewell.plans.titles import predict, recommend, works
 from tidewell.session import run_dir, stored
 from tidewell.sources.constraints import constraint_violations
 from tidewell.sources.csv import read_csv
@@ -259,3 +259,14 @@ def regional_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` titles that have most people in common with each title, to suggest what to watch next."""
     return recommend.title_recommendations(read_table(spark, data_dir, "titles"), k)
+
+
+def catalogues_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge three services' catalogues into one that has each work once, and tells who carries it.
+
+    Stores the works, and the entries with the work that each belongs to.
+    """
+    catalogues = {service: read_table(spark, data_dir, table)
+                  for service, table in (("titles", "titles"), ("regional", "titles_regional"), ("compiled", "titles_compiled"))}
+    entries = save_table(works.catalogue_entries(catalogues), "catalogue_entries", out_dir)
+    return save_table(works.merged_works(entries), "catalogue_works", out_dir)

@@ -28,10 +28,11 @@ from tidewell.functions.parse import CATALOGUE_DATE_FORMATS, parse_date
 from tidewell.functions.text import fold, folded_equals, folded_isin, replace_text
 from tidewell.operators.centrality import walk_shares
 from tidewell.operators.dedup import duplicate_keys, keep_first
-from tidewell.operators.fuzzy import cluster_names
 from tidewell.operators.graph import connected_components
 from tidewell.operators.lists import split_to_bridge
 from tidewell.operators.reports import folded_group, int_mean, top_per_group
+from tidewell.plans.titles.works import same_works
+from tidewell.session import stored
 
 STAGE_COLUMNS = ("show_id", "type", "title", "date_added", "release_year", "rating", "duration", "description")
 DEFAULT_GENRES = ("Comedies", "Horror Movies")
@@ -307,26 +308,21 @@ def director_reach(directors: DataFrame, jump: float = 0.15) -> DataFrame:
 
 
 def title_fuzzy_duplicates(titles: DataFrame) -> DataFrame:
-    """Titles of the same type that probably name the same work under different spellings.
+    """Titles that probably name the same work under different spellings.
 
-    Titles cluster when their normal forms match (case, punctuation, accents, spacing), or when one
-    spelling is one typo away from one at least as common (see ``operators.fuzzy``): most titles occur
-    only once, so a typo can't be told by its rarity. Listed: every title of a cluster that holds at
-    least two spellings that the exact deduplication (case and trailing spaces) keeps apart, with
-    the cluster's most common spelling and its size in titles.
+    Title, people and year decide what is the same work (see ``plans.titles.works``), so sequels and
+    namesakes stay apart. Listed: every title of a work that has at least two spellings which the
+    exact deduplication (case and trailing spaces) keeps apart, with the work's most common spelling
+    and its number of titles.
     """
-    # A NULL type is its own group; the sentinel keeps it joinable.
-    rows = (unique_titles(titles.select("show_id", "type", "title"))
-            .withColumn("type_key", F.coalesce(fold("type"), F.lit("\u0000"))))
-    counts = rows.groupBy("type_key", "title").agg(F.count(F.lit(1)).alias("__ids"))
-    clusters = cluster_names(counts, ["type_key"], "title", "__ids", typo_ratio=1)
-    members = rows.join(clusters.select("type_key", "title", "cluster"), ["type_key", "title"])
-    spellings = members.groupBy("type_key", "cluster", fold("title").alias("__t")).agg(
+    rows = titles.select(F.col("show_id").alias("entry"), "type", "title", "director", "cast", "release_year").distinct()
+    members = stored(rows.join(same_works(rows), "entry").where(F.col("title").isNotNull()).select(
+        F.col("entry").alias("show_id"), "type", "title", "work"))
+    spellings = members.groupBy("work", fold("title").alias("__t")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("title").alias("__spelling"))
-    summary = spellings.groupBy("type_key", "cluster").agg(
+    summary = spellings.groupBy("work").agg(
         F.count(F.lit(1)).alias("__variants"),
         F.sum("__n").alias("cluster_size"),
         F.min(F.struct((-F.col("__n")).alias("n"), F.col("__spelling").alias("s")))["s"].alias("cluster_title"))
-    chosen = summary.where(F.col("__variants") >= 2)
-    out = members.join(chosen, ["type_key", "cluster"])
+    out = members.join(summary.where(F.col("__variants") >= 2), "work")
     return out.select("show_id", "type", "title", "cluster_title", "cluster_size").orderBy("cluster_title", "show_id")
