@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.graph import forest_roots
+from tidewell.session import stored
 
 # Accented lower-case letters and the plain letters they fold to, position by position.
 ACCENTED = "àáâãäåāăąçćčďèéêëēėęěìíîïīįłñńňòóôõöøōőŕřśšşťùúûüūůűųýÿźżž"
@@ -85,28 +86,28 @@ def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weig
     keyed = base.withColumn("name_key", fingerprint(F.col(name_col), noise_words))
     scope = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0002")) for k in key_cols],
                         F.lit(""))
-    forms = (keyed.where(F.col("name_key") != "").groupBy(*key_cols, "name_key")
-             .agg(F.sum(weight_col).alias("__w"))
-             .withColumn("__m", F.concat(scope, F.col("name_key"))))
+    forms = keyed.where(F.col("name_key") != "").groupBy(*key_cols, "name_key").agg(F.sum(weight_col).alias("__w"))
+    # The higher number is the more frequent form, so links and maxima need no text.
+    forms = stored(forms.orderBy("__w", -F.length("name_key"), scope, "name_key")
+                   .withColumn("__n", F.monotonically_increasing_id()), "name-forms")
     digits = F.regexp_replace("name_key", r"[^\p{N}]", "")
-    rank = F.struct(F.col("__w").alias("w"), (-F.length("name_key")).alias("l"), F.col("__m").alias("m"))
     needed = F.when(F.length("name_key") < SHORT_NAME, F.greatest(F.lit(typo_ratio), F.lit(SHORT_NAME_RATIO))).otherwise(typo_ratio)
-    variants = forms.select("__m", rank.alias("__own"), (F.col("__w") * needed).alias("__least"),
-                            F.concat(scope, digits, F.lit("\u0003")).alias("__scope"),
-                            F.explode(typo_keys(F.col("name_key"))).alias("__t"))
-    variants = variants.select("__m", "__own", "__least", F.concat("__scope", "__t.key").alias("__key"), "__t.whole")
+    variants = (forms.select("__n", scope.alias("__scope"), digits.alias("__digits"), F.explode(typo_keys(F.col("name_key"))).alias("__t"))
+                .select("__n", F.xxhash64("__scope", "__digits", "__t.key").alias("__key"), "__t.whole"))
     anchors = variants.groupBy("__key").agg(
-        F.max(F.when(F.col("whole"), F.col("__own"))).alias("__whole"),
-        F.max(F.when(~F.col("whole"), F.col("__own"))).alias("__cut"),
-        F.max(F.when(F.col("whole").isNull(), F.col("__own"))).alias("__same_length"))
+        F.max(F.when(F.col("whole"), F.col("__n"))).alias("__whole"),
+        F.max(F.when(~F.col("whole"), F.col("__n"))).alias("__cut"),
+        F.max(F.when(F.col("whole").isNull(), F.col("__n"))).alias("__same_length"))
     anchor = (F.when(F.col("whole").isNull(), F.col("__same_length")).when(F.col("whole"), F.col("__cut"))
               .otherwise(F.col("__whole")))
-    offers = (variants.join(anchors, "__key").withColumn("__a", anchor)
-              .where((F.col("__own") < F.col("__a")) & (F.col("__least") <= F.col("__a.w")))
-              .groupBy("__m").agg(F.max("__a").alias("__best")))
-    parents = forms.select("__m").join(offers.select("__m", F.col("__best.m").alias("__up")), "__m", "left")
-    roots = forest_roots(parents, "__m", "__up")
-    root_keys = forms.select(F.col("__m").alias("root"), F.col("name_key").alias("cluster"))
-    linked = forms.join(roots, "__m").join(root_keys, "root").select(*key_cols, "name_key", "cluster")
+    offers = (variants.join(anchors, "__key").withColumn("__a", anchor).where(F.col("__n") < F.col("__a"))
+              .groupBy("__n").agg(F.max("__a").alias("__up")))
+    # If the most frequent anchor is not frequent enough, no other is. Equal hashes of other names fall out here, too.
+    above = forms.select(F.col("__n").alias("__up"), F.col("__w").alias("__up_w"), F.col("name_key").alias("__up_name"))
+    links = (offers.join(forms.select("__n", "name_key", (F.col("__w") * needed).alias("__least")), "__n").join(above, "__up")
+             .where((F.col("__least") <= F.col("__up_w")) & (F.levenshtein("name_key", "__up_name") <= 2)).select("__n", "__up"))
+    roots = forest_roots(forms.select("__n").join(links, "__n", "left"), "__n", "__up")
+    root_keys = forms.select(F.col("__n").alias("root"), F.col("name_key").alias("cluster"))
+    linked = forms.join(roots, "__n").join(root_keys, "root").select(*key_cols, "name_key", "cluster")
     out = keyed.join(linked, [*key_cols, "name_key"], "left")
     return out.select(*key_cols, name_col, "name_key", F.coalesce("cluster", "name_key").alias("cluster"))
