@@ -122,7 +122,7 @@ def top_countries(model: CountryModel, tokens: DataFrame, k: int = 3) -> DataFra
 
 def title_country_predictor(titles: DataFrame, k: int = 3) -> DataFrame:
     """Top-``k`` predicted countries for every title without a country."""
-    tokens = title_tokens(titles)
+    tokens = stored(title_tokens(titles), "title-tokens")
     model = fit_country_model(training_rows(tokens))
     return top_countries(model, tokens.where(F.col("country").isNull()), k)
 
@@ -133,7 +133,7 @@ def evaluate_country_predictor(titles: DataFrame, test_fraction_mod: int = 5) ->
     One row: test titles, the share whose top prediction is one of their listed countries, and
     the same share for always predicting the most common training country.
     """
-    tokens = title_tokens(titles)
+    tokens = stored(title_tokens(titles), "title-tokens")
     rows = training_rows(tokens)
     held = F.pmod(F.xxhash64("show_id"), F.lit(test_fraction_mod)) == 0
     truth = rows.where(held).select("show_id", F.col("country_label").alias("truth"))
