@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewell.jobs import layoffs as layoff_jobs
 from tidewell.jobs import titles as title_jobs
-from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names
+from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names, typo_anchors, typo_keys
 from tidewell.plans.titles import title_fuzzy_duplicates
 
 
@@ -70,3 +70,12 @@ def test_titles_that_occur_once_are_compared(spark):
     titles = spark.createDataFrame(rows, "show_id string, type string, title string").select(
         "*", *[F.lit(None).cast("string").alias(c) for c in ("director", "cast")], F.lit(2001).alias("release_year"))
     assert sorted(r.show_id for r in title_fuzzy_duplicates(titles).collect()) == ["s1", "s2"]
+
+
+def test_typo_keys_move_once_and_never_to_the_driver(spark):
+    names = spark.createDataFrame([(1, "harbor"), (2, "harbour"), (3, "garden")], "__n long, name string")
+    variants = names.select("__n", F.explode(typo_keys(F.col("name"))).alias("t")).select("__n", F.col("t.key").alias("__key"), "t.whole")
+    anchors = typo_anchors(variants)
+    plan = anchors._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in anchors.collect()] == [(1, 2)]

@@ -9,7 +9,7 @@ Two stages, both expressed as grouping:
 2. Typo links. A typo is one character added, missing or replaced, or two neighbours swapped, and
    never changes a number. Every normal form is listed under all keys that such an edit leaves
    unchanged, so two forms share a key exactly if one typo separates them. Under each key a form
-   links to the most frequent one it can be a typo of, found by an aggregate, so no pair of names
+   links to the most frequent one it can be a typo of, found by a maximum, so no pair of names
    is ever formed. That one must be ``typo_ratio`` times as frequent, and more for short names,
    where one letter often makes another name. Each form keeps its most frequent anchor, and
    anchors always rank higher, so the links form a forest. Its roots are found by pointer jumping.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.graph import forest_roots
@@ -74,6 +74,24 @@ def typo_keys(name: Column) -> Column:
         F.transform(F.filter(places, lambda i: i < n), lambda i: entry("~", swapped(i), None)))
 
 
+def typo_anchors(variants: DataFrame) -> DataFrame:
+    """The highest number above its own that every name can be a typo of: ``(__n, __up)``.
+
+    ``variants`` has a name's number ``__n`` under each ``__key``, with ``whole`` as in
+    :func:`typo_keys`. Each key's names meet once in a window. A join would work out and move all
+    keys twice. Or Spark would broadcast them, since the table of names they come from is short.
+    """
+    together = Window.partitionBy("__key")
+
+    def highest(which: Column) -> Column:
+        return F.max(F.when(which, F.col("__n"))).over(together)
+
+    whole = F.col("whole")
+    anchor = F.when(whole.isNull(), highest(whole.isNull())).when(whole, highest(~whole)).otherwise(highest(whole))
+    return (variants.select("__n", anchor.alias("__a")).where(F.col("__n") < F.col("__a"))
+            .groupBy("__n").agg(F.max("__a").alias("__up")))
+
+
 def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weight_col: str,
                   noise_words: Sequence[str] = (), typo_ratio: int = 3) -> DataFrame:
     """Cluster label for every distinct ``(key_cols, name)`` of ``names``.
@@ -94,14 +112,7 @@ def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weig
     needed = F.when(F.length("name_key") < SHORT_NAME, F.greatest(F.lit(typo_ratio), F.lit(SHORT_NAME_RATIO))).otherwise(typo_ratio)
     variants = (forms.select("__n", scope.alias("__scope"), digits.alias("__digits"), F.explode(typo_keys(F.col("name_key"))).alias("__t"))
                 .select("__n", F.xxhash64("__scope", "__digits", "__t.key").alias("__key"), "__t.whole"))
-    anchors = variants.groupBy("__key").agg(
-        F.max(F.when(F.col("whole"), F.col("__n"))).alias("__whole"),
-        F.max(F.when(~F.col("whole"), F.col("__n"))).alias("__cut"),
-        F.max(F.when(F.col("whole").isNull(), F.col("__n"))).alias("__same_length"))
-    anchor = (F.when(F.col("whole").isNull(), F.col("__same_length")).when(F.col("whole"), F.col("__cut"))
-              .otherwise(F.col("__whole")))
-    offers = (variants.join(anchors, "__key").withColumn("__a", anchor).where(F.col("__n") < F.col("__a"))
-              .groupBy("__n").agg(F.max("__a").alias("__up")))
+    offers = typo_anchors(variants)
     # If the most frequent anchor is not frequent enough, no other is. Equal hashes of other names fall out here, too.
     above = forms.select(F.col("__n").alias("__up"), F.col("__w").alias("__up_w"), F.col("name_key").alias("__up_name"))
     links = (offers.join(forms.select("__n", "name_key", (F.col("__w") * needed).alias("__least")), "__n").join(above, "__up")
