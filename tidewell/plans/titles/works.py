@@ -35,9 +35,14 @@ def work_title(title: Column) -> Column:
     numbers = F.array(*[F.lit(r) for r in ROMAN_NUMBERS])
     words = F.transform(F.split(fingerprint(plain), " "), lambda w: F.when(
         F.array_contains(numbers, w), (F.array_position(numbers, w) + 1).cast("string")).otherwise(w))
-    first = F.when((F.size(words) > 1) & F.array_contains(articles, F.element_at(words, 1)), 2).otherwise(1)
-    last = F.size(words) - F.when((F.size(words) > first) & F.array_contains(articles, F.element_at(words, -1)), 1).otherwise(0)
-    return F.array_join(F.slice(words, first, last - first + 1), " ")
+
+    def inner(words: Column) -> Column:
+        first = F.when((F.size(words) > 1) & F.array_contains(articles, F.element_at(words, 1)), 2).otherwise(1)
+        last = F.size(words) - F.when((F.size(words) > first) & F.array_contains(articles, F.element_at(words, -1)), 1).otherwise(0)
+        return F.array_join(F.slice(words, first, last - first + 1), " ")
+
+    # As the only element of an array, the words are worked out once, however often they are used.
+    return F.get(F.transform(F.array(words), inner), F.lit(0))
 
 
 def same_works(entries: DataFrame) -> DataFrame:
@@ -47,10 +52,10 @@ def same_works(entries: DataFrame) -> DataFrame:
     ``release_year``. An entry whose title says nothing is a work of its own.
     """
     people = F.filter(F.split(F.concat_ws(",", "director", "cast"), ","), lambda p: F.trim(p) != "")
-    told = entries.select(
+    told = stored(entries.select(
         "entry", F.coalesce(fold("type"), F.lit("\u0000")).alias("kind"), work_title(F.col("title")).alias("form"),
         F.when(F.col("release_year").isNotNull(), F.col("release_year").cast("int")).alias("year"),
-        F.array_distinct(F.transform(people, lambda p: fingerprint(p))).alias("people")).where("form <> ''")
+        F.array_distinct(F.transform(people, lambda p: fingerprint(p))).alias("people")), "told-entries").where("form <> ''")
     forms = told.groupBy("kind", "form").agg(F.count(F.lit(1)).alias("n"))
     spelt = cluster_names(forms, ["kind"], "form", "n", typo_ratio=1).select("kind", "form", F.col("cluster").alias("name"))
     named = stored(told.join(spelt, ["kind", "form"]), "named-entries")
