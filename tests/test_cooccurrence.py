@@ -59,3 +59,10 @@ def test_small_batches_keep_groups_whole(spark):
         assert got == brute_force(rows, 1)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_small_groups_are_not_copied_to_every_block(spark):
+    # With a block for every member, the copies would be nine million rows.
+    df = spark.range(3000).selectExpr("id div 2 AS g", "id AS m")
+    got = pair_cooccurrence(df, "g", "m", 1, block_size=1)
+    assert sorted(tuple(r) for r in got.collect()) == [(m, m + 1, 1) for m in range(0, 3000, 2)]

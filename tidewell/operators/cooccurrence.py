@@ -15,7 +15,8 @@ Plan, and why it holds at scale:
    ``min_groups`` (a pair's count is at most either member's count), so they are dropped
    first. This pruning is exact.
 3. The remaining members are split by hash into ``n`` blocks of about ``block_size`` members.
-   Block pair (I, J), I <= J, owns the pairs with one member in I and one in J, so each incidence
+   A group of at most ``n`` members has fewer pairs than the copies that blocks would need, so its
+   pairs are counted where the group lies. Only larger groups go through the blocks. Block pair (I, J), I <= J, owns the pairs with one member in I and one in J, so each incidence
    row is sent to the ``n`` block pairs that hold its own block. With one block (small menus)
    nothing is duplicated.
 4. Rows are hash-partitioned on (block pair, group) and sorted within partitions, so every
@@ -35,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.session import stored
@@ -45,9 +46,27 @@ DEFAULT_BLOCK_SIZE = 1024
 # Member pairs expanded at once inside a task; larger runs are summed in chunks of whole groups.
 _MAX_CELLS = 1 << 22
 
+# Block number of groups that are counted without blocks.
+_IN_PLACE = -1
+
 _PARTIAL_SCHEMA = "item_a long, item_b long, together long"
 
 
+def _small_group_counts(groups: np.ndarray, members: np.ndarray) -> pd.DataFrame:
+    """Pair counts of whole groups, sorted by group, that have few members each."""
+    order = np.lexsort((members, groups))
+    groups, members = groups[order], members[order]
+    firsts, seconds = [members[:0]], [members[:0]]
+    for apart in range(1, len(groups)):
+        same = groups[apart:] == groups[:-apart]
+        if not same.any():
+            break
+        firsts.append(members[:-apart][same])
+        seconds.append(members[apart:][same])
+    pairs = pd.DataFrame({"item_a": np.concatenate(firsts), "item_b": np.concatenate(seconds)})
+    return pairs.groupby(["item_a", "item_b"], sort=False).size().reset_index(name="together")
+
+
 def _gram_counts(groups: np.ndarray, members: np.ndarray, blocks: np.ndarray,
                  block_i: np.ndarray, block_j: np.ndarray) -> pd.DataFrame:
     """Pair counts of one run of whole groups that all belong to a single block pair.
@@ -101,7 +120,7 @@ def _partition_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         change = np.flatnonzero((np.diff(bi) != 0) | (np.diff(bj) != 0)) + 1
         for part in np.split(np.arange(len(df)), change):
             sub = df.iloc[part]
-            out = _gram_counts(sub["g"].to_numpy(), sub["m"].to_numpy(), sub["blk"].to_numpy(),
+            out = _small_group_counts(sub["g"].to_numpy(), sub["m"].to_numpy()) if sub["bi"].iloc[0] == _IN_PLACE else _gram_counts(sub["g"].to_numpy(), sub["m"].to_numpy(), sub["blk"].to_numpy(),
                                sub["bi"].to_numpy(), sub["bj"].to_numpy())
             if len(out):
                 yield out
@@ -132,26 +151,33 @@ def pair_cooccurrence(incidence: DataFrame, group: str, member: str, min_groups:
     ``item_a``, ``item_b`` and ``together`` (the number of distinct groups holding both).
     """
     threshold = max(1, int(min_groups))
-    pairs = (incidence.where(F.col(group).isNotNull() & F.col(member).isNotNull())
-             .select(F.col(group).cast("long").alias("g"), F.col(member).cast("long").alias("m"))
-             .distinct())
-    frequent = stored(pairs.groupBy("m").count().where(F.col("count") >= threshold).select("m"), "frequent-members")
+    rows = (incidence.where(F.col(group).isNotNull() & F.col(member).isNotNull())
+            .select(F.col(group).cast("long").alias("g"), F.col(member).cast("long").alias("m")))
+    # Repeated rows can only keep a member that is not needed, and so the count needs no distinct rows.
+    frequent = stored(rows.groupBy("m").count().where(F.col("count") >= threshold).select("m"), "frequent-members")
     n_frequent = frequent.count()
     if n_frequent == 0:
         return incidence.sparkSession.createDataFrame([], _PARTIAL_SCHEMA)
     n_blocks = max(1, math.ceil(n_frequent / block_size))
-    kept = pairs.join(frequent, "m", "left_semi").withColumn(
+    kept = rows.join(frequent, "m", "left_semi").distinct().withColumn(
         "blk", F.pmod(F.xxhash64("m"), F.lit(n_blocks)))
+    small = None
     if n_blocks == 1:
         routed = kept.withColumn("bi", F.lit(0).cast("long")).withColumn("bj", F.lit(0).cast("long"))
     else:
+        sized = kept.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("g")))
+        in_place = F.lit(_IN_PLACE).cast("long")
+        small = (sized.where(F.col("size").between(2, n_blocks))
+                 .select(in_place.alias("bi"), in_place.alias("bj"), "g", "m", in_place.alias("blk"))
+                 .sortWithinPartitions("g").mapInPandas(_partition_counts, _PARTIAL_SCHEMA))
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))
-        routed = (kept.withColumn("o", other)
+        routed = (sized.where(F.col("size") > n_blocks).withColumn("o", other)
                   .withColumn("bi", F.least("blk", "o")).withColumn("bj", F.greatest("blk", "o"))
                   .drop("o"))
     partial = (routed.select("bi", "bj", "g", "m", "blk")
                .repartition("bi", "bj", "g")
                .sortWithinPartitions("bi", "bj", "g")
                .mapInPandas(_partition_counts, _PARTIAL_SCHEMA))
+    partial = partial.unionByName(small) if small else partial
     return (partial.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
             .where(F.col("together") >= threshold))

@@ -247,12 +247,11 @@ def approx_order_spend_quantiles(lines: DataFrame, accuracy: int = 10000) -> Dat
 def item_pair_affinity(order_details: DataFrame, min_orders: int = 10) -> DataFrame:
     """Pairs of dishes (item_a < item_b) found together in at least ``min_orders`` distinct orders.
 
-    A dish twice in one order counts once; lines without a dish are left out. The counts come
-    from the order-by-dish incidence multiplied by itself in blocks, so no pair list is ever
-    built per order and a very large order costs no more than its own lines.
+    A dish twice in one order counts once; lines without a dish are left out. Orders
+    with few dishes list their pairs. For larger ones the order-by-dish incidence is multiplied by
+    itself in blocks, so no pair list is ever built for a very large order.
     """
-    lines = unique_lines(order_details, ("order_id", "item_id"))
-    return (pair_cooccurrence(lines, "order_id", "item_id", min_orders)
+    return (pair_cooccurrence(order_details.select("order_id", "item_id"), "order_id", "item_id", min_orders)
             .select("item_a", "item_b", F.col("together").alias("orders_together")))
 
 
