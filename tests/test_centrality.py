@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tidewell.jobs import titles as jobs
+from tidewell.operators import centrality
 from tidewell.operators.centrality import walk_shares
+from tidewell.session import stored
 
 
 def stepped_shares(rows, jump):
@@ -49,3 +51,18 @@ def test_director_reach(spark, request, folder):
     found = {r.director.rstrip(" ").lower(): r.reach for r in jobs.director_reach(spark, data_dir).collect()}
     assert sum(found.values()) == pytest.approx(1, abs=1e-5)
     assert found == pytest.approx(stepped_shares(rows, 0.15), rel=1e-5)
+
+
+def test_rounds_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def kept(df, *name):
+        if "__target" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, *name)
+
+    monkeypatch.setattr(centrality, "stored", kept)
+    links = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2)], "person string, title long")
+    shares = {r.person: r.share for r in centrality.walk_shares(links, "person", "title", jump=0.9).collect()}
+    assert sum(shares.values()) == pytest.approx(1, abs=1e-4) and shares["b"] > shares["a"]
+    assert plans and not any("Broadcast" in p for p in plans)

@@ -41,12 +41,13 @@ def walk_shares(incidence: DataFrame, member: str, group: str, jump: float = 0.1
     # Members that always jump pass on all they get, so every member gets the same amount by jumps.
     by_jump = jump / (n_members - stay * (n_members - n_linked)) if n_members else 0.0
     weight = 1.0
+    # The merge joins keep the levels of all rounds off the driver, which would have to broadcast them.
     while n_linked:
-        sums = (links.join(levels.select("__id", "__level"), "__id").groupBy("__group", "__others")
+        sums = (links.join(levels.select("__id", "__level").hint("merge"), "__id").groupBy("__group", "__others")
                 .agg((F.sum("__level") / F.col("__others")).alias("__sum")).drop("__others"))
-        got = links.join(sums, "__group").groupBy("__id").agg(F.sum("__sum").alias("__got"))
+        got = links.join(sums.hint("merge"), "__group").groupBy("__id").agg(F.sum("__sum").alias("__got"))
         target = (by_jump + stay * (F.col("__got") - F.col("__own") * F.col("__level"))) / F.col("__groups")
-        levels = stored(levels.join(got, "__id").withColumn("__target", target).select(
+        levels = stored(levels.join(got.hint("merge"), "__id").withColumn("__target", target).select(
             "__id", "__groups", "__own", "__target", F.abs(F.col("__target") - F.col("__level")).alias("__gap"),
             (weight * (F.col("__target") - F.col("__before")) + F.col("__before")).alias("__next"),
             F.col("__level").alias("__before")).withColumnRenamed("__next", "__level"))
