@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same
 from tidewell.jobs import restaurant as jobs
 from tidewell.plans import reference_sql
+from tidewell.plans import restaurant as plan
 
 EXACT = [
     "menu_listing", "menu_item_count", "menu_price_range", "category_item_count",
@@ -27,3 +28,15 @@ def test_matches_sql(spark, request, folder, name):
     df = getattr(jobs, name)(spark, data_dir)
     n = assert_same(df, data_dir, reference_sql("restaurant", name), ORDERED.get(name))
     assert n > 0 or name in {"large_order_count"}
+
+
+def test_many_lines_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(plan, "LINES_PER_TASK", 100)
+    details = spark.read.parquet(f"{sf0001}/order_details.parquet")
+    tasks = -(-details.count() // 100)
+    for dealt_by in ("order_details_id", "order_id"):
+        lines = plan.unique_lines(details, dealt_by=dealt_by)
+        assert tasks > 8 and f", {tasks})" in lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.count() == details.distinct().count()
+    for name in ("top_orders_by_spend", "hourly_category_demand"):
+        assert assert_same(getattr(jobs, name)(spark, sf0001), sf0001, reference_sql("restaurant", name)) > 0

@@ -107,7 +107,7 @@ def most_and_least_ordered_items(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_orders_by_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
-                             line_columns=["order_id", "item_id"], menu_columns=["price"])
+                             line_columns=["order_id", "item_id"], menu_columns=["price"], dealt_by="order_id")
     return plan.top_orders_by_spend(lines, k)
 
 

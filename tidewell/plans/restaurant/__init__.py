@@ -29,25 +29,34 @@ from tidewell.operators.reports import folded_group, running_total, top_k
 
 LINE_COLUMNS = ("order_details_id", "order_id", "order_date", "order_time", "item_id")
 MENU_COLUMNS = ("menu_item_id", "item_name", "category", "price")
+# Lines that one task keeps in memory to find repeated ones.
+LINES_PER_TASK = 1_000_000
 # Order ids the original analysis drilled into, used as the default drill-down list.
 DEFAULT_DRILLDOWN_ORDERS = (440, 2075, 1957, 330, 2675)
 
 
-def unique_lines(order_details: DataFrame, columns: Sequence[str] = LINE_COLUMNS[1:]) -> DataFrame:
+def unique_lines(order_details: DataFrame, columns: Sequence[str] = LINE_COLUMNS[1:],
+                 dealt_by: str = "order_details_id") -> DataFrame:
     """One row per ``order_details_id`` with the requested columns.
 
     Repeated deliveries are exact copies, so a key-only ``distinct`` over the id and the needed
-    columns removes them with a plain hash aggregate and reads only those columns.
+    columns removes them with a plain hash aggregate and reads only those columns. Many lines are
+    first dealt to as many tasks as they need, so that a task's memory doesn't grow with the table.
+    ``dealt_by`` is one of the columns; a later grouping by it needs no further shuffle.
     """
     cols = ["order_details_id"] + [c for c in columns if c != "order_details_id"]
-    return order_details.select(*cols).distinct()
+    lines = order_details.select(*cols)
+    tasks = -(-order_details.count() // LINES_PER_TASK)
+    if tasks > 1:
+        lines = lines.repartition(max(tasks, int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))), dealt_by)
+    return lines.distinct()
 
 
 def order_lines(order_details: DataFrame, menu_items: DataFrame,
                 line_columns: Sequence[str] = LINE_COLUMNS[1:],
-                menu_columns: Sequence[str] = MENU_COLUMNS) -> DataFrame:
+                menu_columns: Sequence[str] = MENU_COLUMNS, dealt_by: str = "order_details_id") -> DataFrame:
     """Every distinct order line with its dish's menu row; unmatched lines keep NULL menu columns."""
-    lines = unique_lines(order_details, line_columns)
+    lines = unique_lines(order_details, line_columns, dealt_by)
     menu = menu_items.select(*dict.fromkeys(["menu_item_id", *menu_columns]))
     joined = lines.join(menu, lines["item_id"] == menu["menu_item_id"], "left")
     return joined.select(*lines.columns, *[menu[c] for c in menu_columns])
