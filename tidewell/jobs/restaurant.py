@@ -147,7 +147,8 @@ def approx_distinct_orders_per_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_order_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
-                             line_columns=["order_id", "order_date", "item_id"], menu_columns=["price"])
+                             line_columns=["order_id", "order_date", "item_id"], menu_columns=["price"],
+                            dealt_by="order_id")
     return plan.approx_order_spend_quantiles(lines)
 
 
