@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from tidewell.jobs import layoffs as layoff_jobs
 from tidewell.jobs import titles as title_jobs
+from tidewell.operators import fuzzy, graph
 from tidewell.operators.fuzzy import COMPANY_SUFFIXES, cluster_names, typo_anchors, typo_keys
+from tidewell.plans.layoffs import layoffs_company_name_clusters
 from tidewell.plans.titles import title_fuzzy_duplicates
+from tidewell.session import stored
 
 
 def _clusters(spark, rows):
@@ -79,3 +82,19 @@ def test_typo_keys_move_once_and_never_to_the_driver(spark):
     plan = anchors._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Broadcast" not in plan
     assert [tuple(r) for r in anchors.collect()] == [(1, 2)]
+
+
+def test_company_names_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, *name)
+
+    monkeypatch.setattr(fuzzy, "stored", noted)
+    monkeypatch.setattr(graph, "stored", noted)
+    rows = spark.createDataFrame([("Northwind",)] * 9 + [("Nortwhind",), ("Globex",)], "company string")
+    out = layoffs_company_name_clusters(rows)
+    plans.append(out._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
+    assert {r.company: r.canonical_company for r in out.collect()} == {"Northwind": "Northwind", "Nortwhind": "Northwind", "Globex": "Globex"}

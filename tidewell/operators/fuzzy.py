@@ -115,10 +115,12 @@ def cluster_names(names: DataFrame, key_cols: Sequence[str], name_col: str, weig
     offers = typo_anchors(variants)
     # If the most frequent anchor is not frequent enough, no other is. Equal hashes of other names fall out here, too.
     above = forms.select(F.col("__n").alias("__up"), F.col("__w").alias("__up_w"), F.col("name_key").alias("__up_name"))
-    links = (offers.join(forms.select("__n", "name_key", (F.col("__w") * needed).alias("__least")), "__n").join(above, "__up")
+    # Files of names are small, but in memory they are not. Merge joins keep them off the driver, where a broadcast would build them.
+    links = (offers.join(forms.select("__n", "name_key", (F.col("__w") * needed).alias("__least")).hint("merge"), "__n")
+             .join(above.hint("merge"), "__up")
              .where((F.col("__least") <= F.col("__up_w")) & (F.levenshtein("name_key", "__up_name") <= 2)).select("__n", "__up"))
-    roots = forest_roots(forms.select("__n").join(links, "__n", "left"), "__n", "__up")
+    roots = forest_roots(forms.select("__n").join(links.hint("merge"), "__n", "left"), "__n", "__up")
     root_keys = forms.select(F.col("__n").alias("root"), F.col("name_key").alias("cluster"))
-    linked = forms.join(roots, "__n").join(root_keys, "root").select(*key_cols, "name_key", "cluster")
-    out = keyed.join(linked, [*key_cols, "name_key"], "left")
+    linked = forms.join(roots.hint("merge"), "__n").join(root_keys.hint("merge"), "root").select(*key_cols, "name_key", "cluster")
+    out = keyed.join(linked.hint("merge"), [*key_cols, "name_key"], "left")
     return out.select(*key_cols, name_col, "name_key", F.coalesce("cluster", "name_key").alias("cluster"))

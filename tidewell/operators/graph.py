@@ -62,14 +62,15 @@ def forest_roots(parents: DataFrame, node: str, parent: str, max_rounds: int = 6
     ``parent`` is NULL at a root, and parent links must not form a cycle. Each round every node
     replaces its parent by its parent's parent (pointer jumping), one self-join per round, which
     halves every remaining path, so a path of length d is resolved in about log2(d) rounds.
-    A parent with very many children is one row on the build side of the join, so a hot parent
-    costs no more than a cold one once AQE splits the skewed side.
+    A parent with very many children is one row on the other side of the join, so a hot parent
+    costs no more than a cold one once AQE splits the skewed side. The join is a merge join, since
+    a broadcast would build all nodes in the driver's memory.
     """
     pointers = stored(parents.select(F.col(node).alias("__n"),
                                            F.coalesce(F.col(parent), F.col(node)).alias("__p")))
     for _ in range(max_rounds):
         up = pointers.select(F.col("__n").alias("__pn"), F.col("__p").alias("__pp"))
-        jumped = stored(pointers.join(up, pointers["__p"] == up["__pn"], "left")
+        jumped = stored(pointers.join(up.hint("merge"), pointers["__p"] == up["__pn"], "left")
                               .select("__n", F.coalesce("__pp", "__p").alias("__p"), F.col("__p").alias("__old")))
         changed = jumped.where(F.col("__p") != F.col("__old")).limit(1).count()
         pointers = jumped.drop("__old")

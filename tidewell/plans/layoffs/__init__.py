@@ -270,14 +270,14 @@ def layoffs_company_name_clusters(df: DataFrame) -> DataFrame:
     spelling, ties to the smallest. One row per distinct spelling; ``changed`` marks spellings
     that canonicalisation would rewrite.
     """
-    spellings = (df.where(F.col("company").isNotNull()).groupBy("company")
-                 .agg(F.count(F.lit(1)).alias("rows")))
+    spellings = stored(df.where(F.col("company").isNotNull()).groupBy("company")
+                       .agg(F.count(F.lit(1)).alias("rows")), "spellings")
     clusters = cluster_names(spellings, [], "company", "rows", COMPANY_SUFFIXES)
-    with_rows = clusters.join(spellings, "company")
+    with_rows = clusters.join(spellings.hint("merge"), "company")
     best = with_rows.groupBy("cluster").agg(
         F.min(F.struct((-F.col("rows")).alias("r"), F.col("company").alias("c")))["c"].alias("canonical_company"),
         F.count(F.lit(1)).alias("cluster_spellings"),
         F.sum("rows").alias("cluster_rows"))
-    out = with_rows.join(best, "cluster")
+    out = with_rows.join(best.hint("merge"), "cluster")
     return out.select("company", "canonical_company", "rows", "cluster_rows", "cluster_spellings",
                       (F.col("company") != F.col("canonical_company")).alias("changed"))
