@@ -93,8 +93,8 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str, keys=(), line_columns=(),
-            menu_columns=("item_name", "category")) -> DataFrame:
-    return plan.item_line_counts(_details(spark, data_dir), _menu(spark, data_dir), keys, line_columns, menu_columns)
+            menu_columns=("item_name", "category"), dealt_by="order_details_id") -> DataFrame:
+    return plan.item_line_counts(_details(spark, data_dir), _menu(spark, data_dir), keys, line_columns, menu_columns, dealt_by)
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,8 @@ def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hourly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = _counts(spark, data_dir, keys=[F.col("order_date"), plan.order_hour()],
-                      line_columns=["order_date", "order_time"], menu_columns=["category"])
+                      line_columns=["order_date", "order_time"], menu_columns=["category"],
+                      dealt_by=["order_date", "item_id"])
     return plan.hourly_category_demand(counted)
 
 

@@ -36,19 +36,20 @@ DEFAULT_DRILLDOWN_ORDERS = (440, 2075, 1957, 330, 2675)
 
 
 def unique_lines(order_details: DataFrame, columns: Sequence[str] = LINE_COLUMNS[1:],
-                 dealt_by: str = "order_details_id") -> DataFrame:
+                 dealt_by: str | Sequence[str] = "order_details_id") -> DataFrame:
     """One row per ``order_details_id`` with the requested columns.
 
     Repeated deliveries are exact copies, so a key-only ``distinct`` over the id and the needed
     columns removes them with a plain hash aggregate and reads only those columns. Many lines are
     first dealt to as many tasks as they need, so that a task's memory doesn't grow with the table.
-    ``dealt_by`` is one of the columns; a later grouping by it needs no further shuffle.
+    ``dealt_by`` names one or more of the columns; a later grouping by them needs no further shuffle.
     """
     cols = ["order_details_id"] + [c for c in columns if c != "order_details_id"]
     lines = order_details.select(*cols)
     tasks = -(-order_details.count() // LINES_PER_TASK)
     if tasks > 1:
-        lines = lines.repartition(max(tasks, int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))), dealt_by)
+        lines = lines.repartition(max(tasks, int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+                                  *([dealt_by] if isinstance(dealt_by, str) else dealt_by))
     return lines.distinct()
 
 
@@ -126,18 +127,23 @@ def large_order_count(order_details: DataFrame, threshold: int = 12) -> DataFram
 # Reports over the enriched lines
 
 def item_line_counts(order_details: DataFrame, menu_items: DataFrame, keys: Sequence[Column] = (),
-                     line_columns: Sequence[str] = (), menu_columns: Sequence[str] = ("item_name", "category")) -> DataFrame:
+                     line_columns: Sequence[str] = (), menu_columns: Sequence[str] = ("item_name", "category"),
+                     dealt_by: str | Sequence[str] = "order_details_id") -> DataFrame:
     """Distinct lines counted per item id and ``keys``, with the dish's menu columns attached.
 
     ``keys`` are expressions over ``line_columns``. The count (``line_count``) is taken before the
     join to the menu. Every line of an item id matches the same menu row (menu ids are unique), so
     summing ``line_count`` or ``price * line_count`` afterwards gives exactly what counting or
     summing the joined lines gives. Lines with a NULL or unknown item id keep NULL menu columns.
+
+    With many dishes and keys there are nearly as many counts as lines. If ``dealt_by`` holds only
+    columns that are keys themselves or the item id, the tasks that find repeated lines count them,
+    too. The join then keeps only the menu in memory and sorts nothing.
     """
-    lines = unique_lines(order_details, [*line_columns, "item_id"])
+    lines = unique_lines(order_details, [*line_columns, "item_id"], dealt_by)
     counted = lines.groupBy(*keys, "item_id").agg(F.count(F.lit(1)).alias("line_count"))
     menu = menu_items.select(*dict.fromkeys(["menu_item_id", *menu_columns]))
-    joined = counted.join(menu, counted["item_id"] == menu["menu_item_id"], "left")
+    joined = counted.join(menu.hint("shuffle_hash"), counted["item_id"] == menu["menu_item_id"], "left")
     return joined.select(*[counted[c] for c in counted.columns], *[menu[c] for c in menu_columns])
 
 
@@ -230,9 +236,13 @@ def order_hour(order_time: str = "order_time") -> Column:
 
 
 def hourly_category_demand(counted: DataFrame) -> DataFrame:
-    """Named lines per order date, hour and category; ``counted`` is keyed by date and hour."""
+    """Named lines per order date, hour and category; ``counted`` is keyed by date and hour.
+
+    Choosing the smallest spelling sorts its input, so lines are first summed per exact spelling.
+    """
     named = counted.where(F.col("item_id").isNotNull())
-    out = folded_group(named, ["category"], [F.sum("line_count").alias("items")],
+    spelled = named.groupBy("order_date", "order_hour", "category").agg(F.sum("line_count").alias("line_count"))
+    out = folded_group(spelled, ["category"], [F.sum("line_count").alias("items")],
                        plain=["order_date", "order_hour"])
     return out.select("order_date", "order_hour", "category", "items")
 
