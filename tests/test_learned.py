@@ -138,6 +138,24 @@ def test_demand_forecast_of_made_up_orders(spark):
     assert score.seasonal_mae < score.last_day_mae
 
 
+def test_demand_reports_never_sort_order_lines(spark, sf001, monkeypatch):
+    plans = []
+    stored = forecast.stored
+
+    def noted(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, *name)
+
+    monkeypatch.setattr(forecast, "stored", noted)
+    monkeypatch.setattr(r_plan, "LINES_PER_TASK", 10_000)
+    r_jobs.daily_demand_forecast(spark, sf001)
+    plans.append(r_jobs.hourly_category_demand(spark, sf001)._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 2
+    for plan in plans:
+        of_lines = plan[plan.index("HashAggregate"):]  # from the sums per spelling down to the scan
+        assert "Sort" not in of_lines and "ShuffledHashJoin" in of_lines and "REPARTITION_BY_NUM" in of_lines
+
+
 def test_country_predictor_without_labelled_titles(spark, sf0001):
     titles = spark.read.parquet(os.path.join(sf0001, "titles.parquet"))
     assert t_jobs.predict.title_country_predictor(titles.where("country IS NULL")).count() == 0

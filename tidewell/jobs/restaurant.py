@@ -189,6 +189,6 @@ def daily_order_stream_summary(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
-    lines = plan.order_lines(_details(spark, data_dir), _menu(spark, data_dir),
-                             line_columns=["order_date", "item_id"], menu_columns=["category"])
-    return forecast.daily_demand_forecast(lines, horizon)
+    counted = _counts(spark, data_dir, keys=[F.col("order_date")], line_columns=["order_date"],
+                      menu_columns=["category"], dealt_by=["order_date", "item_id"])
+    return forecast.daily_demand_forecast(counted, horizon)

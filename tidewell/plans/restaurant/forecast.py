@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.reports import folded_group
+from tidewell.session import stored
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -27,9 +28,16 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
-    """``(category, order_date, items)`` with zero-filled days since each cuisine's first one."""
+    """``(category, order_date, items)`` with zero-filled days since each cuisine's first one.
+
+    ``lines`` has one row per order line, or counts of equal lines in ``line_count``.
+    """
     named = lines.where(F.col("item_id").isNotNull())
-    observed = folded_group(named, ["category"], [F.count(F.lit(1)).alias("items")], plain=["order_date"])
+    items = F.sum("line_count") if "line_count" in lines.columns else F.count(F.lit(1))
+    # Choosing the smallest spelling sorts its input, so lines are first counted per exact spelling.
+    spelled = named.groupBy("order_date", "category").agg(items.alias("items"))
+    # The calendar, its last day and the forecast all read these few rows.
+    observed = stored(folded_group(spelled, ["category"], [F.sum("items").alias("items")], plain=["order_date"]), "daily-demand")
     spans = observed.groupBy("category").agg(F.min("order_date").alias("first"))
     spans = spans.withColumn("last", observed.agg(F.max("order_date").alias("last")).scalar())
     calendar = spans.select("category", F.explode(F.sequence("first", "last")).alias("order_date"))
