@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tidewell.jobs import layoffs
+from tidewell.operators import dependencies
 from tidewell.operators.dependencies import column_dependencies
 
 
@@ -47,3 +48,28 @@ def test_rules_of_small_tables(spark):
         assert found == pytest.approx(brute_force(table.columns, rows, 2, max_broken))
     assert column_dependencies(table.where("false")).collect() == []
     assert column_dependencies(table.select("a")).collect() == []
+
+
+@pytest.mark.parametrize("portion", [1, 7, 1000])
+def test_portions_of_rows_never_show_more_exceptions_than_there_are(spark, monkeypatch, portion):
+    monkeypatch.setattr(dependencies, "PORTION_ROWS", portion)
+    rng = random.Random(5)
+    rows = [(rng.randrange(4), rng.randrange(3)) for _ in range(200)]
+    table = spark.createDataFrame(rows, "c0 long, c1 long").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", portion)
+    try:
+        found = dependencies._exceptions(table, ["c0", "c1"], [((0,), 1), ((1,), 0)])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    shares = brute_force("ab", rows, 1, 1.0)
+    exact = {((0,), 1): round(shares["a", "b"] * len(rows)), ((1,), 0): round(shares["b", "a"] * len(rows))}
+    assert all(found[rule] <= exact[rule] for rule in exact)
+    assert portion < 1000 or found == exact
+
+
+def test_hopeless_rules_are_not_counted_exactly(spark, monkeypatch):
+    counted, rows_kept = [], dependencies._rows_kept
+    monkeypatch.setattr(dependencies, "_rows_kept", lambda rows, cells, rules: counted.extend(rules) or rows_kept(rows, cells, rules))
+    table = spark.createDataFrame([(i % 50, i % 50 // 2, i % 7) for i in range(2000)], "a int, b int, c int")
+    assert [(r.determinant, r.dependent) for r in column_dependencies(table).collect()] == [("a", "b")]
+    assert counted == [((0,), 1)]
