@@ -118,6 +118,21 @@ def test_top_countries_match_plain_naive_bayes(spark):
                 assert abs(got[show_id, rank][1] - score[country] / sum(score.values())) < 1e-9
 
 
+def test_common_words_are_not_joined_to_their_counts(spark, monkeypatch):
+    # Made-up titles: one word is in all of them, every name in one or two.
+    rows = [(f"s{i}", ("France", "Japan", "Brazil,Japan")[i % 3], ["word=the", "word=the", f"cast={i % 20}"]) for i in range(30)]
+    titles = spark.createDataFrame(rows, "show_id string, country string, tokens array<string>")
+    found = []
+    for common_counts, common in ((0, []), (10, ["word=the"]), (100_000, None)):
+        monkeypatch.setattr(predict, "COMMON_COUNTS", common_counts)
+        model = predict.count_tokens(predict.training_rows(titles))
+        assert common is None or model.common == common
+        assert model.rare.count() + len(model.common) == model.vocabulary == 21
+        found.append([(r.show_id, r.rank, r.country, round(r.probability, 9))
+                      for r in predict.top_countries(model, titles, 2).orderBy("show_id", "rank").collect()])
+    assert len(found[0]) == 60 and found[0] == found[1] == found[2]
+
+
 def test_country_predictor_learns_where_people_work(spark):
     titles = spark.read.parquet(os.path.join(data_root(), "sf0.1", "titles_regional.parquet")).distinct()
     score = predict.evaluate_country_predictor(titles).first()

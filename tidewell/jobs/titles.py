@@ -248,12 +248,12 @@ def title_fuzzy_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict.title_country_predictor(plan.unique_titles(_raw(spark, data_dir)))
+    return predict.title_country_predictor(_raw(spark, data_dir))
 
 
 def regional_country_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same prediction for the regional catalogue, whose people mostly work in one country."""
-    return predict.title_country_predictor(plan.unique_titles(read_table(spark, data_dir, "titles_regional")))
+    return predict.title_country_predictor(read_table(spark, data_dir, "titles_regional"))
 
 
 def title_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
